@@ -170,6 +170,44 @@ def write_parsed_events(lines: DataFrame, out: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def event_stats_incremental_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-name statistics kept current by merging one ingest day at a time.
+
+    Lines are parsed once into a table partitioned by ingest day (rejected
+    lines go to a per-day quarantine).  The statistics store is log-structured:
+    each merged day is one partition holding that day's count and total per
+    name, written with partition overwrite, so re-merging a day leaves the
+    store unchanged and the set of partitions is the record of merged days.
+    The current table sums the partitions; ``last_day`` is the latest day that
+    contributed to a name.
+    """
+    out = out_dir or new_run_dir(spark, "event-merge")
+    write_parsed_events(read_table(spark, tables_dir, "event_lines"), f"{out}/parsed")
+    merge_event_days(spark.read.parquet(f"{out}/parsed/accepted"), f"{out}/store")
+    return event_stats_table(spark, f"{out}/store")
+
+
+def merge_event_days(accepted_lines: DataFrame, store: str) -> None:
+    """Upsert the per-name count and total of each ingest day present in
+    ``accepted_lines`` into ``store`` (one partition per day)."""
+    spark = accepted_lines.sparkSession
+    daily = accepted_lines.groupBy("ingest_day", "event").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        daily.write.mode("overwrite").partitionBy("ingest_day").parquet(store)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def event_stats_table(spark: SparkSession, store: str) -> DataFrame:
+    """The current statistics: sums over every merged day."""
+    return spark.read.parquet(store).groupBy("event").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("ingest_day").alias("last_day")
+    ).select("event", "n", "total", (F.col("total") / F.col("n")).alias("avg_value"), "last_day")
+
+
 # Reference SQL (DuckDB) over the raw table ``event_lines``, used by the tests.
 # The shared prefix parses lines exactly as ``parse_event_lines`` does.
 _PARSED_LINES_SQL = r"""
@@ -252,3 +290,22 @@ SELECT line_id, (ingested_at AT TIME ZONE 'UTC')::DATE AS ingest_day, raw_event,
        event_time AT TIME ZONE 'UTC' AS event_time
 FROM v WHERE reason IS NULL
 """
+
+EVENT_STATS_INCREMENTAL_MERGE_SQL = _PARSED_LINES_SQL + """
+SELECT event, count(*) AS n, sum(value) AS total, sum(value) / count(*) AS avg_value,
+       max((ingested_at AT TIME ZONE 'UTC')::DATE) AS last_day
+FROM v WHERE reason IS NULL GROUP BY event
+"""
+
+EVENT_STATS_STREAMING_SQL = _PARSED_LINES_SQL + """
+SELECT event, count(*) AS n, sum(value) AS total, sum(value) / count(*) AS avg_value
+FROM v WHERE reason IS NULL GROUP BY event
+"""
+
+EVENT_HOURLY_WINDOWS_STREAMING_SQL = _PARSED_LINES_SQL + """
+SELECT event, time_bucket(INTERVAL 1 HOUR, event_time) AT TIME ZONE 'UTC' AS window_start,
+       count(*) AS n, sum(value) AS total
+FROM v WHERE reason IS NULL AND event_time IS NOT NULL
+  AND epoch_us(ingested_at) - epoch_us(event_time) <= 21600000000::BIGINT
+GROUP BY ALL
+"""

@@ -258,3 +258,5 @@ SELECT [item] AS itemset, 1 AS size, support FROM freq
 UNION ALL
 SELECT [item1, item2], 2, support FROM cands WHERE support >= (SELECT min_count FROM params)
 """
+
+STREAMING_FREQUENT_ITEMS_SQL = FREQUENT_ITEMS_SQL

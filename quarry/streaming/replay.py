@@ -1,0 +1,74 @@
+"""Structured Streaming plumbing: replaying a table as an ordered file stream
+and an idempotent, batch-keyed sink.
+
+A stream source here is a folder of Parquet files that grows by appends; the
+file source reads new files in arrival order.  ``stage_chunks`` replays a table
+into such a folder in order of a column, one append per chunk, which is how
+the jobs are exercised from the stored tables.
+
+``BatchSink`` is the sink side of exactly-once delivery: every micro-batch is
+written to its own ``batch_id=N`` folder with overwrite, so a batch replayed
+after a failure replaces its earlier attempt instead of adding to it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def chunk_bounds(df: DataFrame, order: Column, n_chunks: int) -> list[float]:
+    """Approximate quantile boundaries of ``order`` that split ``df`` into chunks."""
+    if n_chunks <= 1:
+        return []
+    probs = [i / n_chunks for i in range(1, n_chunks)]
+    row = df.select(F.percentile_approx(order, probs, 10000).alias("q")).first()
+    return sorted(set(float(v) for v in (row["q"] or [])))
+
+
+def stage_chunks(df: DataFrame, order: Column, bounds: list[float], source_dir: str,
+                 chunks: range) -> None:
+    """Append the rows of the given chunks (by ``order`` between consecutive
+    bounds) to ``source_dir``, one write per chunk, in chunk order."""
+    edges = [None] + list(bounds) + [None]
+    for i in chunks:
+        lo, hi = edges[i], edges[i + 1]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (order >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (order < F.lit(hi))
+        df.filter(cond).write.mode("append").parquet(source_dir)
+
+
+class BatchSink:
+    """foreachBatch target writing each micro-batch under ``batch_id=N``."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        try:
+            return spark.read.parquet(self.path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return spark.createDataFrame([], f"{schema}, batch_id int")
+            raise
+
+    def latest(self, spark: SparkSession, keys: list[str], schema: str) -> DataFrame:
+        """The newest row per key across batches (for update-mode aggregates)."""
+        rows = self.read(spark, schema)
+        cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
+        return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def run_available(stream_writer) -> None:
+    """Process everything currently in the source, then stop."""
+    query = stream_writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
