@@ -84,8 +84,10 @@ def single_linkage(sample: DataFrame, k: int) -> DataFrame:
     nodes = cut(sample.select(F.col("point_id").alias("node")))
     dist = cut(pair_distances(sample))
     tree = minimum_spanning_tree(nodes, dist)
-    heaviest = tree.orderBy(F.col("distance").desc(), F.col("id1").desc(), F.col("id2").desc()).limit(max(k - 1, 0))
-    kept = tree.join(heaviest, ["id1", "id2"], "left_anti").select(F.col("id1").alias("src"), F.col("id2").alias("dst"))
+    heaviest = cut(tree.orderBy(F.col("distance").desc(), F.col("id1").desc(), F.col("id2").desc())
+                   .limit(max(k - 1, 0)))
+    kept = cut(tree.join(heaviest, ["id1", "id2"], "left_anti")
+               .select(F.col("id1").alias("src"), F.col("id2").alias("dst")))
     comps = connected_components(nodes, kept)
     labels = comps.select("component").distinct()
     numbered = labels.withColumn("cluster_id", (F.row_number().over(Window.orderBy("component")) - 1).cast("int"))

@@ -44,9 +44,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder and drop its lineage."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared work folder and return
+    a fresh scan of it, dropping its lineage.
+
+    A written table is used rather than ``checkpoint()`` because a checkpointed
+    relation keeps the constraints of the plan it came from; in iterative jobs
+    those compound round after round and planning time grows exponentially.
+    A fresh scan starts every round from a clean plan.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark).rstrip('/')}/cut-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def save(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
