@@ -215,7 +215,7 @@ def component_sizes(components: DataFrame) -> DataFrame:
 ZERO_TOL = 1e-9
 
 
-def fiedler_vector(nodes: DataFrame, edges: DataFrame, tol: float = 1e-9, max_steps: int | None = None,
+def fiedler_vector(nodes: DataFrame, edges: DataFrame, tol: float = 1e-7, max_steps: int | None = None,
                    seed: int = 7) -> DataFrame:
     """Unit eigenvector of the second-smallest eigenvalue of L = D - A on a
     connected graph, by Lanczos with full re-orthogonalisation.
@@ -269,18 +269,28 @@ def _orthogonalise(df: DataFrame, k: int, n: int, alpha_index: int | None = None
     """Expression for ``_w`` with its components along the constant vector and
     ``Q[1..k]`` removed (two classical Gram-Schmidt passes), scaled to unit
     length.  Returns the expression and ``(alpha, beta)``: the first-pass
-    coefficient on ``Q[alpha_index]`` and the norm before scaling."""
+    coefficient on ``Q[alpha_index]`` and the norm before scaling.
+
+    The second pass also sums the squares of the once-orthogonalised vector, so
+    the final norm follows by Pythagoras without a third pass: the removed
+    components are orthogonal and, after one pass, tiny.
+    """
     v = F.col("_w")
     alpha = None
+    square = 0.0
     for rnd in range(2):
         aggs = [F.sum(v).alias("m")] + [F.sum(v * F.element_at("Q", i + 1)).alias(f"c{i}") for i in range(k)]
+        if rnd == 1:
+            aggs.append(F.sum(v * v).alias("sq"))
         row = df.agg(*aggs).first()
         if rnd == 0 and alpha_index is not None:
             alpha = float(row[f"c{alpha_index}"])
+        if rnd == 1:
+            square = float(row["sq"]) - sum(float(row[f"c{i}"]) ** 2 for i in range(k)) - float(row["m"]) ** 2 / n
         v = v - F.lit(float(row["m"]) / n)
         for i in range(k):
             v = v - F.lit(float(row[f"c{i}"])) * F.element_at("Q", i + 1)
-    beta = float(df.agg(F.sqrt(F.sum(v * v))).first()[0])
+    beta = max(square, 0.0) ** 0.5
     return v / F.lit(beta if beta > 0 else 1.0), (alpha, beta)
 
 
