@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.runtime import cut, list_dir, path_exists, save
+from quarry.runtime import cut, join_unique, list_dir, path_exists, release, save
 
 # ------------------------------------------------------------------ links
 
@@ -173,36 +173,45 @@ def remove_nodes(nodes: DataFrame, edges: DataFrame, gone: DataFrame):
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    Hook-and-shortcut: each round, every root adjacent to a smaller root hooks
-    onto the smallest such root, then pointer jumping flattens the trees to
-    stars.  Each round at least halves the number of non-isolated components, so
-    the loop runs O(log n) rounds; every parent table is checkpointed.
+    Each round, every node with a smaller neighbour hooks onto the smallest one,
+    the hooks are flattened into stars, and the edges are contracted to distinct
+    pairs of star centres.  Later rounds see centres only, so the tables shrink
+    at least by half each time.  The rounds' labels are put together at the end.
     """
-    parent = cut(nodes.select("node", F.col("node").alias("p")))
-    e = edges.select("src", "dst")
-    while True:
-        labelled = (e.join(parent.select(F.col("node").alias("src"), F.col("p").alias("ps")), "src")
-                    .join(parent.select(F.col("node").alias("dst"), F.col("p").alias("pd")), "dst"))
-        hooks = cut(labelled.filter(F.col("ps") != F.col("pd"))
-                    .groupBy(F.greatest("ps", "pd").alias("node"))
-                    .agg(F.min(F.least("ps", "pd")).alias("h")))
-        if hooks.isEmpty():
-            break
-        parent = cut(parent.join(hooks, "node", "left")
-                     .select("node", F.coalesce("h", "p").alias("p")))
-        parent = _flatten(parent)
-    return parent.select("node", F.col("p").alias("component"))
+    left = cut(edges.select("src", "dst").filter(F.col("src") != F.col("dst")))
+    rounds = []
+    while not left.isEmpty():
+        hooks = left.groupBy(F.greatest("src", "dst").alias("node")).agg(F.min(F.least("src", "dst")).alias("p"))
+        stars = _flatten(cut(hooks))
+        ends = {end: stars.select(F.col("node").alias(end), F.col("p").alias(f"{end}_p")) for end in ("src", "dst")}
+        contracted = cut(join_unique(join_unique(left, ends["src"], "src"), ends["dst"], "dst")
+                         .select(F.coalesce("src_p", "src").alias("src"), F.coalesce("dst_p", "dst").alias("dst"))
+                         .filter(F.col("src") != F.col("dst")).distinct())
+        release(left)
+        left = contracted
+        rounds.append(stars)
+    release(left)
+    if not rounds:
+        return nodes.select("node", F.col("node").alias("component"))
+    labels = rounds.pop()
+    while rounds:
+        later = labels.select(F.col("node").alias("p"), F.col("p").alias("pp"))
+        earlier = join_unique(rounds.pop(), later, "p").select("node", F.coalesce("pp", "p").alias("p"))
+        labels = earlier.unionByName(labels)
+    return nodes.join(cut(labels), "node", "left").select("node", F.coalesce("p", "node").alias("component"))
 
 
 def _flatten(parent: DataFrame) -> DataFrame:
-    """Pointer jumping until every node points at a root."""
+    """Pointer jumping until every node points at a root (a root may have a row of its own)."""
     while True:
         grand = parent.select(F.col("node").alias("p"), F.col("p").alias("pp"))
-        step = cut(parent.join(grand, "p", "left")
-                   .select("node", F.coalesce("pp", "p").alias("p"), (F.col("pp") != F.col("p")).alias("_moved")))
+        step = cut(join_unique(parent.select("node", "p"), grand, "p")
+                   .select("node", F.coalesce("pp", "p").alias("p"),
+                           F.coalesce(F.col("pp") != F.col("p"), F.lit(False)).alias("_moved")))
+        release(parent)
+        parent = step
         if step.filter("_moved").isEmpty():
-            return step.drop("_moved")
-        parent = step.drop("_moved")
+            return parent.drop("_moved")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

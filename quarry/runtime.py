@@ -1,8 +1,7 @@
 """Shared run-time helpers: the shared work folder, lineage cuts and size checks.
 
-Iterative jobs (HITS, factorisation, clustering, Lanczos) cut their lineage every
-round so that plans stay constant in size and a lost executor only recomputes
-one round.  They do this with reliable ``checkpoint()`` or with a table written
+Iterative jobs cut their lineage every round so that plans stay constant in size
+and a lost executor only recomputes one round.  They do this with a table written
 under the folder named by ``spark.checkpoint.dir``.  On a cluster that folder
 must be shared storage; only a local session may fall back to a fresh folder.
 """
@@ -11,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # Largest table (in estimated bytes) that a job will broadcast after counting it.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# Where the tables that ``cut`` wrote in this run lie.
+_CUT_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def work_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, setting one only for local runs."""
@@ -55,7 +58,34 @@ def cut(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{work_dir(spark).rstrip('/')}/cut-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _CUT_PATHS[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``cut`` wrote in this run and that no later plan reads.
+
+    A loop calls it for the table of a finished round; other DataFrames are ignored.
+    """
+    for table in tables:
+        path = _CUT_PATHS.pop(table, None)
+        if path:
+            spark = table.sparkSession
+            hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def join_unique(rows: DataFrame, lookup: DataFrame, on: str, how: str = "left", salts: int = 8) -> DataFrame:
+    """Join ``rows`` to ``lookup``, which has one row per ``on``, without a hot task.
+
+    ``lookup`` is repeated once per salt, so the rows of a frequent key spread
+    over that many tasks.  The salt is a hash of the row, so a task that runs again
+    deals its rows out alike.  Rows with a null key find no match.
+    """
+    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int")
+    copies = lookup.withColumn("_salt", F.explode(F.array(*[F.lit(i) for i in range(salts)])))
+    return rows.withColumn("_salt", spread).join(copies, [on, "_salt"], how).drop("_salt")
 
 
 def save(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
