@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.ftrl import Ftrl
-from quarry.llm.text import document_frequency
+from quarry.llm.text import document_frequency, examples
 from quarry.llm.toxicity import sample_examples
 
 FEATURES = 1 << 15
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 4_000
 EPOCHS = 2
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -69,36 +69,37 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def fit(texts: list[str], labels: list[str], idf: np.ndarray) -> LanguageModel:
-    """Learn from four fifths of the examples; the others set the temperature.
+def fit(rows: Iterable[tuple[str, str]], idf: np.ndarray) -> LanguageModel:
+    """Learn from four fifths of the (text, language) rows; the others set the temperature.
 
     The temperature is the one under which those examples are likeliest, so that
-    a score of 0.9 is right nine times in ten.
+    a score of 0.9 is right nine times in ten.  Texts without a letter are skipped.
     """
+    found, labels = [], []
+    for text, label in rows:
+        if LETTER.search(text):
+            x = frequencies(text, idf)
+            at = np.flatnonzero(x)
+            found.append((np.append(at, FEATURES).astype(np.int32), np.append(x[at], 1.0).astype(np.float32)))
+            labels.append(label)
     languages = sorted(set(labels))
-    number = {language: k for k, language in enumerate(languages)}
+    truth = np.array([[label == language for language in languages] for label in labels], float)
     model = Ftrl(FEATURES + 1, len(languages), alpha=0.5, l1=0.02, l2=0.01)
-    examples = []
-    for text, label in zip(texts, labels):
-        x = frequencies(text, idf)
-        at = np.flatnonzero(x)
-        examples.append((np.append(at, FEATURES), np.append(x[at], 1.0).astype(np.float32), np.eye(len(languages))[number[label]]))
-    kept = [example for k, example in enumerate(examples) if k % 5 == 4]
     for _ in range(EPOCHS):
-        for k, (at, x, y) in enumerate(examples):
+        for k, (at, x) in enumerate(found):
             if k % 5 != 4:
-                model.learn(at, x, lambda scores: softmax(scores) - y)
+                model.learn(at, x, lambda scores: softmax(scores) - truth[k])
     weights = model.weights()
     temperature = 1.0
-    if kept:
-        scores, truth = np.array([x @ weights[at] for at, x, _ in kept]), np.array([y for *_, y in kept])
-        losses = {t: -np.log((softmax(scores / t) * truth).sum(axis=1) + 1e-12).mean() for t in np.geomspace(0.05, 20, 61)}
+    if len(found) >= 5:
+        scores = np.array([x @ weights[at] for at, x in found[4::5]])
+        losses = {t: -np.log((softmax(scores / t) * truth[4::5]).sum(axis=1) + 1e-12).mean() for t in np.geomspace(0.05, 20, 61)}
         temperature = float(min(losses, key=losses.get))
     return LanguageModel(languages, idf, weights[:FEATURES], weights[FEATURES], temperature)
 
 
-def train(docs: DataFrame, examples: DataFrame) -> LanguageModel:
-    """Fit on ``examples`` (text, label), whose number the caller bounds; ``docs`` give the document frequencies.
+def train(docs: DataFrame, labelled: DataFrame) -> LanguageModel:
+    """Fit on ``labelled`` rows (text, label), whose number the caller bounds; ``docs`` give the document frequencies.
 
     Document frequencies cover every row of ``docs``.  Examples with a null or
     without a letter are skipped; if none is left, every prediction is "und".
@@ -107,16 +108,13 @@ def train(docs: DataFrame, examples: DataFrame) -> LanguageModel:
     idf = np.log((1 + total) / (1 + seen)) + 0.1
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"text": [], "label": []}), *batches])
-        rows = rows[[bool(LETTER.search(text)) for text in rows["text"]]]
-        if len(rows):
-            m = fit(rows["text"].tolist(), rows["label"].tolist(), idf)
-            for k, language in enumerate(m.languages):
-                at = np.flatnonzero(m.weights[:, k])
-                yield pd.DataFrame({"language": language, "feature": [*at, FEATURES, FEATURES + 1],
-                                    "weight": [*m.weights[at, k], m.bias[k], m.temperature]})
-
-    usable = examples.select("text", "label").dropna().repartition(1)
+        m = fit(examples(batches), idf)
+        for k, language in enumerate(m.languages):
+            at = np.flatnonzero(m.weights[:, k])
+            yield pd.DataFrame({"language": language, "feature": [*at, FEATURES, FEATURES + 1],
+                                "weight": [*m.weights[at, k], m.bias[k], m.temperature]})
+
+    usable = labelled.select("text", "label").dropna().repartition(1)
     found = usable.mapInPandas(learn, "language string, feature bigint, weight double").toPandas()
     languages = sorted(set(found["language"]))
     table = np.zeros((FEATURES + 2, len(languages)))

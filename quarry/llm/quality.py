@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text import hash_spans, mix, word_hashes, words
+from quarry.llm.text import examples, hash_spans, mix, word_hashes, words
 from quarry.llm.toxicity import sample_examples
 
 FEATURES = 1 << 18
@@ -57,19 +57,26 @@ class QualityModel:
         return sigmoid(np.asarray(sums, float)[:, None] - self.thresholds)
 
 
-def fit(texts: list[str], ratings: np.ndarray) -> QualityModel:
+def fit(rows: Iterable[tuple[str, int]]) -> QualityModel | None:
     """Maximum likelihood by stochastic gradients with a rate of its own for every coordinate.
 
-    All grades share the weights.  Thresholds are kept in ascending order.
+    Takes texts and their grades.  All grades share the weights.  Thresholds are kept in
+    ascending order.  Without rows there is no model.
     """
+    found, ratings = [], []
+    for text, rating in rows:
+        at, x = shares(text)
+        found.append((at.astype(np.int32), x.astype(np.float32)))
+        ratings.append(int(rating))
+    if not found:
+        return None
     grades, grade = np.unique(ratings, return_inverse=True)
     cuts = max(len(grades) - 1, 0)
     above = np.array([(grade > k).mean() for k in range(cuts)])
     thresholds = -np.log(above / (1 - above))
     weights, squares, cut_squares = np.zeros(FEATURES), np.full(FEATURES, 1e-8), np.full(cuts, 100.0)
-    examples = [shares(text) for text in texts] if cuts else []
-    for _ in range(EPOCHS):
-        for (at, x), y in zip(examples, grade):
+    for _ in range(EPOCHS if cuts else 0):
+        for (at, x), y in zip(found, grade):
             # Likelihood of a grade: the chance of exceeding the one below, less that of exceeding itself.
             tail = np.concatenate([[1.0], sigmoid(weights[at] @ x - thresholds), [0.0]])
             slope = tail * (1 - tail)
@@ -87,22 +94,21 @@ def fit(texts: list[str], ratings: np.ndarray) -> QualityModel:
     return QualityModel(grades.astype(float), thresholds, kept, weights[kept])
 
 
-def train(examples: DataFrame) -> QualityModel:
-    """Fit on ``examples`` (text, label), whose number the caller bounds, in one task.
+def train(labelled: DataFrame) -> QualityModel:
+    """Fit on ``labelled`` rows (text, label), whose number the caller bounds, in one task.
 
     Labels are grades, whole numbers in ascending order of quality.  Rows with a
     null are skipped.  At least one example is needed.
     """
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"text": [], "label": []}), *batches])
-        if len(rows):
-            m = fit(rows["text"].tolist(), rows["label"].to_numpy(int))
+        m = fit(examples(batches))
+        if m:
             parts = (("grade", range(len(m.grades)), m.grades), ("cut", range(len(m.thresholds)), m.thresholds),
                      ("weight", m.features, m.weights))
             yield pd.concat([pd.DataFrame({"part": part, "at": at, "value": value}) for part, at, value in parts])
 
-    usable = examples.select("text", "label").dropna().repartition(1)
+    usable = labelled.select("text", "label").dropna().repartition(1)
     found = usable.mapInPandas(learn, "part string, at bigint, value double").toPandas()
     if found.empty:
         raise ValueError("no rated text to learn from")

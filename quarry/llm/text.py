@@ -103,3 +103,9 @@ def document_frequency(docs: DataFrame, features: Callable[[str], np.ndarray], b
     total = np.zeros(buckets + 1, np.int64)
     total[rows["bucket"].to_numpy(np.int64)] = rows["texts"]
     return int(total[buckets]), total[:buckets]
+
+
+def examples(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """The (text, label) rows of the batches, one at a time, so that no text is held for long."""
+    for batch in batches:
+        yield from zip(batch["text"], batch["label"])

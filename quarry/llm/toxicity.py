@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.ftrl import Ftrl
-from quarry.llm.text import hash_spans, mix, plain, words
+from quarry.llm.text import examples, hash_spans, mix, plain, words
 
 FEATURES = 1 << 20
 TRAINING_ROWS = 12_000
@@ -32,19 +32,26 @@ def features(text: str | None) -> np.ndarray:
     return (np.concatenate(grams) & np.uint64(FEATURES - 1)).astype(np.int64)
 
 
-def fit(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Learn from 0/1 ``labels``; returns the features with a weight, the weights and the bias.
+def fit(rows: Iterable[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray, float]:
+    """Learn from texts and their 0/1 labels; returns the features with a weight, the weights and the bias.
 
     An example moves a coordinate by at most 1 an epoch, so features of too few
     texts can never outweigh the L1 penalty; they are left out from the start.
     """
-    examples = [np.unique(features(text)) for text in texts]
-    seen = np.bincount(np.concatenate([*examples, [FEATURES]]), minlength=FEATURES + 1)
+    found, labels, seen = [], [], np.zeros(FEATURES + 1, np.int32)
+    for text, label in rows:
+        at = np.unique(features(text)).astype(np.int32)
+        seen[at] += 1
+        found.append(at)
+        labels.append(int(label))
+    if not found:
+        return np.zeros(0, int), np.zeros(0), -30.0
     able = seen * EPOCHS > L1
-    examples = [np.append(at[able[at]], FEATURES) for at in examples]
+    for k, at in enumerate(found):
+        found[k] = np.append(at[able[at]], np.int32(FEATURES))
     model = Ftrl(FEATURES + 1, alpha=1.0, l1=L1)
     for _ in range(EPOCHS):
-        for at, label in zip(examples, labels):
+        for at, label in zip(found, labels):
             model.learn(at, np.ones(len(at)), lambda s, y=label: 1 / (1 + np.exp(-np.clip(s, -30, 30))) - y)
     weights = model.weights()[:, 0]
     kept = np.flatnonzero(weights[:FEATURES])
@@ -60,8 +67,8 @@ class ToxicityModel:
     bias: float
 
 
-def train(examples: DataFrame) -> ToxicityModel:
-    """Fit the model on ``examples`` (text, label 0/1), which ``sample_examples`` keeps bounded.
+def train(labelled: DataFrame) -> ToxicityModel:
+    """Fit the model on ``labelled`` rows (text, label 0/1), which ``sample_examples`` keeps bounded.
 
     One task learns, since each step depends on the one before; it returns the
     non-zero weights only.  Rows without a text or label are skipped.  Without
@@ -69,11 +76,10 @@ def train(examples: DataFrame) -> ToxicityModel:
     """
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"text": [], "label": []}), *batches])
-        kept, weights, bias = fit(rows["text"].tolist(), rows["label"].to_numpy(int)) if len(rows) else ([], [], -30.0)
+        kept, weights, bias = fit(examples(batches))
         yield pd.DataFrame({"feature": [*kept, FEATURES], "weight": [*weights, bias]})
 
-    usable = examples.select("text", "label").dropna().repartition(1)
+    usable = labelled.select("text", "label").dropna().repartition(1)
     found = usable.mapInPandas(learn, "feature bigint, weight double").toPandas()
     own = found["feature"] < FEATURES
     return ToxicityModel(found["feature"][own].to_numpy(), found["weight"][own].to_numpy(),
