@@ -56,3 +56,8 @@ def round_half_up(col: Column | str) -> Column:
     """Round to the nearest integer with halves going up (-2.5 gives -2)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.floor(c + F.lit(0.5)).cast("double")
+
+
+def utc_day(timestamp: str) -> Column:
+    """Calendar day of a timestamp column in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))

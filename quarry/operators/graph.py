@@ -1,19 +1,17 @@
 """Graph operators: link deduplication and adjacency, HITS, the simple undirected
-friendship graph, Laplacian, connected components, Fiedler vector (Lanczos) and
-repeated spectral bisection.
+friendship graph, Laplacian, connected components, Fiedler vector and repeated spectral bisection.
 
 Graphs are node and edge DataFrames.  Iterations keep every vector distributed
-as a column of the node table and cut lineage each round (a written table or a
-reliable checkpoint), so plans do not grow and a restart can resume.  The driver
-only holds per-iteration scalars: Lanczos coefficients and convergence tests.
+in tables and cut lineage each round with a written table, so plans do not grow.
+The driver only holds scalars and small coefficient matrices.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.spectral import fiedler
 from quarry.runtime import cut, join_unique, list_dir, path_exists, release, save
 
 # ------------------------------------------------------------------ links
@@ -224,83 +222,19 @@ def component_sizes(components: DataFrame) -> DataFrame:
 ZERO_TOL = 1e-9
 
 
-def fiedler_vector(nodes: DataFrame, edges: DataFrame, tol: float = 1e-7, max_steps: int | None = None,
-                   seed: int = 7) -> DataFrame:
-    """Unit eigenvector of the second-smallest eigenvalue of L = D - A on a
-    connected graph, by Lanczos with full re-orthogonalisation.
+def fiedler_vector(nodes: DataFrame, edges: DataFrame, tol: float = 1e-7) -> DataFrame:
+    """Unit eigenvector of the second-smallest eigenvalue of L = D - A on a connected graph.
 
-    The Krylov basis is an array column ``Q`` of the node table.  Each step is
-    one sparse product ``L q`` (a join and a grouped sum, checkpointed) and two
-    aggregate passes of classical Gram-Schmidt against the basis and the
-    constant vector (the null vector of a connected graph).  Only the
-    tridiagonal coefficients reach the driver, where NumPy finds the Ritz pair.
-    Returns ``node, value, eigenvalue``; the lowest node with ``|value| > 1e-9``
-    is positive.
+    Returns ``node, value, eigenvalue``; the lowest node with ``|value| > 1e-9`` is
+    positive.  ``tol`` bounds the norm of the residual.
     """
-    deg = node_degrees(nodes, edges)
-    n = deg.count()
-    if n < 2:
+    degrees = cut(node_degrees(nodes, edges))
+    if degrees.count() < 2:
         raise ValueError("a Fiedler vector needs at least two nodes")
-    steps = min(max_steps or n - 1, n - 1)
-    e2 = cut(both_directions(edges))
-    start = cut(deg.withColumn("_w", F.xxhash64("node", F.lit(seed)).cast("double") / F.lit(2.0 ** 63))
-                .withColumn("Q", F.array().cast("array<double>")))
-    q_next, _ = _orthogonalise(start, 0, n)
-    table = start
-    alphas, betas = [], []
-    theta, s = 0.0, np.zeros(1)
-    for j in range(steps):
-        table = table.select("node", "degree", F.concat("Q", F.array(q_next)).alias("Q"))
-        q = F.element_at("Q", j + 1)
-        sums = (e2.join(table.select(F.col("node").alias("dst"), q.alias("_qd")), "dst")
-                .groupBy(F.col("src").alias("node")).agg(F.sum("_qd").alias("_aq")))
-        table = cut(table.join(sums, "node", "left")
-                    .withColumn("_w", F.col("degree") * q - F.coalesce("_aq", F.lit(0.0))).drop("_aq"))
-        q_next, (alpha, beta) = _orthogonalise(table, j + 1, n, alpha_index=j)
-        alphas.append(alpha)
-        t = np.diag(alphas) + np.diag(betas, 1) + np.diag(betas, -1)
-        vals, vecs = np.linalg.eigh(t)
-        theta, s = vals[0], vecs[:, 0]
-        if beta * abs(s[-1]) <= tol or beta < 1e-12:
-            break
-        betas.append(beta)
-    coeffs = F.array(*[F.lit(float(c)) for c in s])
-    x = cut(table.select("node", F.aggregate(F.zip_with(F.slice("Q", 1, len(s)), coeffs, lambda a, b: a * b),
-                                             F.lit(0.0), lambda acc, v: acc + v).alias("value")))
-    norm = float(x.agg(F.sqrt(F.sum(F.col("value") * F.col("value")))).first()[0])
-    first = x.filter(F.abs("value") > ZERO_TOL * norm).orderBy("node").select("value").first()
+    x = cut(fiedler(degrees, edges, tol))
+    first = x.filter(F.abs("value") > ZERO_TOL).orderBy("node").select("value").first()
     sign = -1.0 if first is not None and first[0] < 0 else 1.0
-    return x.select("node", (F.col("value") * F.lit(sign / norm)).alias("value"),
-                    F.lit(float(theta)).alias("eigenvalue"))
-
-
-def _orthogonalise(df: DataFrame, k: int, n: int, alpha_index: int | None = None):
-    """Expression for ``_w`` with its components along the constant vector and
-    ``Q[1..k]`` removed (two classical Gram-Schmidt passes), scaled to unit
-    length.  Returns the expression and ``(alpha, beta)``: the first-pass
-    coefficient on ``Q[alpha_index]`` and the norm before scaling.
-
-    The second pass also sums the squares of the once-orthogonalised vector, so
-    the final norm follows by Pythagoras without a third pass: the removed
-    components are orthogonal and, after one pass, tiny.
-    """
-    v = F.col("_w")
-    alpha = None
-    square = 0.0
-    for rnd in range(2):
-        aggs = [F.sum(v).alias("m")] + [F.sum(v * F.element_at("Q", i + 1)).alias(f"c{i}") for i in range(k)]
-        if rnd == 1:
-            aggs.append(F.sum(v * v).alias("sq"))
-        row = df.agg(*aggs).first()
-        if rnd == 0 and alpha_index is not None:
-            alpha = float(row[f"c{alpha_index}"])
-        if rnd == 1:
-            square = float(row["sq"]) - sum(float(row[f"c{i}"]) ** 2 for i in range(k)) - float(row["m"]) ** 2 / n
-        v = v - F.lit(float(row["m"]) / n)
-        for i in range(k):
-            v = v - F.lit(float(row[f"c{i}"])) * F.element_at("Q", i + 1)
-    beta = max(square, 0.0) ** 0.5
-    return v / F.lit(beta if beta > 0 else 1.0), (alpha, beta)
+    return x.select("node", (F.col("value") * F.lit(sign)).alias("value"), "eigenvalue")
 
 
 def sign_sides(fiedler: DataFrame) -> DataFrame:

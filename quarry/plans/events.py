@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import utc_day
 from quarry.operators import events as ev
 from quarry.runtime import new_run_dir, save
 from quarry.sources import sinks
+from quarry.sources.days import days_of, new_days, record_days
 from quarry.sources.tables import read_table
 
 LATENESS_HOURS = 6
@@ -90,7 +92,7 @@ def _timed(parsed: DataFrame) -> DataFrame:
 
 def event_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and totals per (name, event day), per name, and overall."""
-    timed = _timed(_parsed(spark, tables_dir)).withColumn("day", F.to_date("event_time"))
+    timed = _timed(_parsed(spark, tables_dir)).withColumn("day", utc_day("event_time"))
     return timed.rollup("event", "day").agg(
         F.count(F.lit(1)).alias("n"), F.sum("value").alias("total")
     )
@@ -156,18 +158,13 @@ def parsed_event_table(spark: SparkSession, tables_dir: str, out_dir: str | None
 def write_parsed_events(lines: DataFrame, out: str) -> None:
     """Parse ``lines`` and write accepted and rejected rows by ingest day."""
     spark = lines.sparkSession
-    parsed = ev.parse_event_lines(lines).withColumn("ingest_day", F.to_date("ingested_at"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (ev.accepted(parsed)
-         .select("line_id", "raw_event", "event", "value", "event_time", "ingest_day")
-         .write.mode("overwrite").partitionBy("ingest_day").parquet(f"{out}/accepted"))
-        (parsed.filter(F.col("reason").isNotNull())
-         .select("line_id", "file_name", "line_no", "reason", "ingest_day")
-         .write.mode("overwrite").partitionBy("ingest_day").parquet(f"{out}/quarantine"))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    parsed = ev.parse_event_lines(lines).withColumn("ingest_day", utc_day("ingested_at"))
+    (ev.accepted(parsed)
+     .select("line_id", "raw_event", "event", "value", "event_time", "ingest_day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_day").parquet(f"{out}/accepted"))
+    (parsed.filter(F.col("reason").isNotNull())
+     .select("line_id", "file_name", "line_no", "reason", "ingest_day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_day").parquet(f"{out}/quarantine"))
 
 
 def event_stats_incremental_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -179,11 +176,17 @@ def event_stats_incremental_merge(spark: SparkSession, tables_dir: str, out_dir:
     name, written with partition overwrite, so re-merging a day leaves the
     store unchanged and the set of partitions is the record of merged days.
     The current table sums the partitions; ``last_day`` is the latest day that
-    contributed to a name.
+    contributed to a name.  A later call with the same ``out_dir`` reads only the
+    days that aren't recorded as merged.
     """
     out = out_dir or new_run_dir(spark, "event-merge")
-    write_parsed_events(read_table(spark, tables_dir, "event_lines"), f"{out}/parsed")
-    merge_event_days(spark.read.parquet(f"{out}/parsed/accepted"), f"{out}/store")
+    lines = new_days(read_table(spark, tables_dir, "event_lines"), utc_day("ingested_at"), f"{out}/merged")
+    if not lines.isEmpty():
+        write_parsed_events(lines, f"{out}/parsed")
+        parsed = spark.read.parquet(f"{out}/parsed/accepted")
+        merge_event_days(parsed.join(F.broadcast(days_of(lines, utc_day("ingested_at"))),
+                                     parsed["ingest_day"] == F.col("day"), "left_semi"), f"{out}/store")
+        record_days(lines, utc_day("ingested_at"), f"{out}/merged")
     return event_stats_table(spark, f"{out}/store")
 
 
@@ -193,12 +196,7 @@ def merge_event_days(accepted_lines: DataFrame, store: str) -> None:
     spark = accepted_lines.sparkSession
     daily = accepted_lines.groupBy("ingest_day", "event").agg(
         F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        daily.write.mode("overwrite").partitionBy("ingest_day").parquet(store)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_day").parquet(store)
 
 
 def event_stats_table(spark: SparkSession, store: str) -> DataFrame:

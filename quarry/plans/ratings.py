@@ -13,9 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import utc_day
 from quarry.operators import factorization as fz
 from quarry.runtime import cut, list_dir, new_run_dir, path_exists, save
 from quarry.sources import sinks
+from quarry.sources.days import new_days, record_days
 from quarry.sources.tables import read_table
 
 ALS_RANK, ALS_ITERATIONS, ALS_REG = 10, 5, 0.01
@@ -261,14 +263,17 @@ def rating_cells_merge(spark: SparkSession, tables_dir: str, out_dir: str | None
     winning row per cell (zeros kept as deletion markers), written with
     partition overwrite, so re-merging a day replaces it with identical rows.
     The live table is the newest rating_id per cell across all merged days,
-    minus deletion markers; a compaction writes it as the new base.
+    minus deletion markers.  A later call with the same ``out_dir`` reads only the
+    days that aren't recorded as merged.
     """
     out = out_dir or new_run_dir(spark, "rating-cells")
     ratings = _ratings(spark, tables_dir)
-    valid = ratings.filter(fz.invalid_reason(ratings).isNull()).withColumn("day", F.to_date("rated_at"))
-    merge_rating_days(valid, f"{out}/days")
-    live = live_cells(spark, f"{out}/days")
-    return save(live, f"{out}/base")
+    valid = ratings.filter(fz.invalid_reason(ratings).isNull()).withColumn("day", utc_day("rated_at"))
+    fresh = new_days(valid, F.col("day"), f"{out}/merged")
+    if not fresh.isEmpty():
+        merge_rating_days(fresh, f"{out}/days")
+        record_days(fresh, F.col("day"), f"{out}/merged")
+    return live_cells(spark, f"{out}/days")
 
 
 def merge_rating_days(valid_rows: DataFrame, store: str) -> None:
@@ -277,12 +282,7 @@ def merge_rating_days(valid_rows: DataFrame, store: str) -> None:
     spark = valid_rows.sparkSession
     winners = valid_rows.groupBy("day", "user_id", "item_id").agg(
         F.max_by("rating", "rating_id").alias("rating"), F.max("rating_id").alias("last_rating_id"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        winners.write.mode("overwrite").partitionBy("day").parquet(store)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(store)
 
 
 def live_cells(spark: SparkSession, store: str) -> DataFrame:

@@ -2,148 +2,123 @@
 lateness bound, running item supports, and point assignment to fixed CURE
 representatives.
 
-Each job reads its source with an explicit schema, keeps offsets and state in
-a checkpoint folder, and writes micro-batches to an idempotent batch-keyed
-sink.  The ``*_replay`` entry points replay a stored table as an ordered stream
-in two halves, stopping and restarting the query from its checkpoint between
-them, and return the final sink contents.
+Each job streams a stored table's own files, in whatever order they are listed.
+It reduces every micro-batch to partial sums, stores these under the batch's id
+and adds them up on reading.  So no result depends on file order, batch borders
+or restarts, no line is lost to a watermark, and no state is kept between batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.operators import clustering as cl
 from quarry.operators import events as ev
 from quarry.operators import itemsets as it
 from quarry.plans.clustering import fit_representatives, sample_members
 from quarry.runtime import cut, new_run_dir
-from quarry.sources.tables import BASKET_LINES, EVENT_LINES, POINTS, read_table
-from quarry.streaming.replay import BatchSink, chunk_bounds, run_available, stage_chunks
+from quarry.sources.tables import BASKET_LINES, EVENT_LINES, POINTS
+from quarry.streaming.batches import BatchSink, run_available
 
-CHUNKS = 4
 LATENESS_HOURS = 6
-# Watermark delay: the lateness bound plus an allowance for event clocks that
-# run ahead of ingestion, so the watermark never drops a line the per-line
-# lateness rule keeps when lines arrive in ingestion order.
-CLOCK_SKEW_HOURS = 1
+# New files in one micro-batch at most.
+BATCH_FILES = 200
 
 
-def _replay(spark: SparkSession, table: DataFrame, order, run: str, start_query) -> None:
-    """Stage the first half of the chunks, run, restart, stage the rest, run."""
-    source = f"{run}/source"
-    bounds = chunk_bounds(table, order, CHUNKS)
-    n = len(bounds) + 1
-    half = max(1, n // 2)
-    stage_chunks(table, order, bounds, source, range(0, half))
-    start_query(source)
-    if half < n:
-        stage_chunks(table, order, bounds, source, range(half, n))
-        start_query(source)
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
+                 write: Callable[[DataFrame, int], None], checkpoint: str, batch_files: int = BATCH_FILES) -> None:
+    """Pass the files of a stored table that ``checkpoint`` hasn't seen to ``write``, batch by batch."""
+    # The asterisk lets a table be a single file as well as a folder.
+    rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files)
+            .parquet(f"{tables_dir}/{name}.parquet*"))
+    run_available(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
 # ---------------------------------------------------------------- events
 
-def event_stats_stream(spark: SparkSession, source: str, sink: BatchSink, checkpoint: str) -> None:
-    """Running count and sum per cleaned event name (update mode)."""
-    lines = spark.readStream.schema(EVENT_LINES).option("maxFilesPerTrigger", 1).parquet(source)
-    stats = ev.accepted(ev.parse_event_lines(lines)).groupBy("event").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
-    run_available(stats.writeStream.outputMode("update").foreachBatch(sink)
-                  .option("checkpointLocation", checkpoint))
-
-
-def event_stats_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-name count, total and mean after streaming the whole event log."""
-    run = new_run_dir(spark, "event-stream")
-    sink = BatchSink(f"{run}/sink")
-    table = read_table(spark, tables_dir, "event_lines")
-    _replay(spark, table, F.unix_micros("ingested_at").cast("double"), run,
-            lambda src: event_stats_stream(spark, src, sink, f"{run}/checkpoint"))
-    latest = sink.latest(spark, ["event"], "event string, n bigint, total double")
-    return latest.select("event", "n", "total", (F.col("total") / F.col("n")).alias("avg_value"))
-
-
-def hourly_windows_stream(spark: SparkSession, source: str, sink: BatchSink, late_sink: BatchSink,
-                          checkpoint: str) -> None:
-    """Count and total per name and event-time hour; lines more than the
-    lateness bound behind their ingestion are dropped and counted aside."""
-    lines = spark.readStream.schema(EVENT_LINES).option("maxFilesPerTrigger", 1).parquet(source)
-    parsed = ev.accepted(ev.parse_event_lines(lines)).filter(F.col("event_time").isNotNull())
-    lag_us = F.unix_micros("ingested_at") - F.unix_micros("event_time")
-    late = lag_us > F.lit(LATENESS_HOURS * 3600 * 1_000_000)
-    on_time = parsed.filter(~late)
-    windows = (on_time.withWatermark("event_time", f"{LATENESS_HOURS + CLOCK_SKEW_HOURS} hours")
-               .groupBy(F.window("event_time", "1 hour").alias("w"), "event")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
-               .select("event", F.col("w.start").alias("window_start"), "n", "total"))
-    run_available(windows.writeStream.outputMode("update").foreachBatch(sink)
-                  .option("checkpointLocation", f"{checkpoint}/windows"))
-    late_lines = parsed.filter(late).select("file_name", "line_no", "event", "event_time", "ingested_at")
-    run_available(late_lines.writeStream.foreachBatch(late_sink)
-                  .option("checkpointLocation", f"{checkpoint}/late"))
-
-
-def event_hourly_windows_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final hourly window counts and totals after streaming the event log."""
-    run = new_run_dir(spark, "event-windows")
-    sink, late_sink = BatchSink(f"{run}/sink"), BatchSink(f"{run}/late")
-    table = read_table(spark, tables_dir, "event_lines")
-    _replay(spark, table, F.unix_micros("ingested_at").cast("double"), run,
-            lambda src: hourly_windows_stream(spark, src, sink, late_sink, f"{run}/checkpoint"))
-    return sink.latest(spark, ["event", "window_start"], "event string, window_start timestamp, n bigint, "
-                       "total double")
+def event_stats_streaming(spark: SparkSession, tables_dir: str, run: str | None = None,
+                          batch_files: int = BATCH_FILES) -> DataFrame:
+    """Per-name count, total and mean of the streamed event log.
 
+    With a ``run`` folder of an earlier call, only files that are new since then are read.
+    """
+    run = run or new_run_dir(spark, "event-stream")
+    sums = BatchSink(f"{run}/sums", "event string, n bigint, total double")
 
-# --------------------------------------------------------------- baskets
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sums(ev.accepted(ev.parse_event_lines(batch)).groupBy("event").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("value").alias("total")), batch_id)
 
-def item_support_stream(spark: SparkSession, source: str, sink: BatchSink, checkpoint: str) -> None:
-    """Running support per item, plus the ok-basket count under a null item."""
-    lines = spark.readStream.schema(BASKET_LINES).option("maxFilesPerTrigger", 1).parquet(source)
-    ok = it.ok_baskets(it.clean_baskets(lines))
-    occurrences = ok.select(F.explode(F.concat(F.col("items").cast("array<bigint>"),
-                                               F.array(F.lit(None).cast("bigint")))).alias("item"))
-    counts = occurrences.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(sink)
-                  .option("checkpointLocation", checkpoint))
-
-
-def streaming_frequent_items(spark: SparkSession, tables_dir: str, support: str = "0.01") -> DataFrame:
-    """Frequent items after streaming every basket line."""
-    run = new_run_dir(spark, "basket-stream")
-    sink = BatchSink(f"{run}/sink")
-    table = read_table(spark, tables_dir, "basket_lines")
-    _replay(spark, table, F.col("basket_id").cast("double"), run,
-            lambda src: item_support_stream(spark, src, sink, f"{run}/checkpoint"))
-    latest = sink.latest(spark, ["item"], "item bigint, support bigint")
-    total = latest.filter(F.col("item").isNull()).select(F.col("support").alias("n"))
-    thr = F.broadcast(total.select(it.min_count_for(support, "n").alias("min_count")))
-    return (latest.filter(F.col("item").isNotNull()).crossJoin(thr)
-            .filter(F.col("support") >= F.col("min_count")).select("item", "support"))
+    stream_table(spark, tables_dir, "event_lines", EVENT_LINES, write, f"{run}/checkpoint", batch_files)
+    totals = sums.read(spark).groupBy("event").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    return totals.withColumn("avg_value", F.col("total") / F.col("n"))
 
 
-# ---------------------------------------------------------------- points
+def event_hourly_windows_streaming(spark: SparkSession, tables_dir: str, run: str | None = None,
+                                   batch_files: int = BATCH_FILES) -> DataFrame:
+    """Count and total per name and event-time hour of the streamed event log.
+
+    A line whose event is more than ``LATENESS_HOURS`` before its ingestion is late and
+    doesn't count; ``late`` in the run folder has the number of late lines per file and batch.
+    """
+    run = run or new_run_dir(spark, "event-windows")
+    sums = BatchSink(f"{run}/sums", "event string, window_start timestamp, n bigint, total double")
+    late = BatchSink(f"{run}/late", "file_name string, late_lines bigint")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = ev.accepted(ev.parse_event_lines(batch)).filter(F.col("event_time").isNotNull())
+        lag = F.unix_micros("ingested_at") - F.unix_micros("event_time")
+        is_late = lag > LATENESS_HOURS * 3_600_000_000
+        sums(parsed.filter(~is_late).groupBy("event", F.window("event_time", "1 hour")["start"].alias("window_start"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total")), batch_id)
+        late(parsed.filter(is_late).groupBy("file_name").agg(F.count(F.lit(1)).alias("late_lines")), batch_id)
+
+    stream_table(spark, tables_dir, "event_lines", EVENT_LINES, write, f"{run}/checkpoint", batch_files)
+    return sums.read(spark).groupBy("event", "window_start").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
-def point_assignment_stream(spark: SparkSession, source: str, shrunk: DataFrame, sink: BatchSink,
-                            aside: BatchSink, checkpoint: str) -> None:
-    """Assign arriving points to fixed representatives (a stream-static join
-    with one broadcast row); points missing a coordinate are set aside."""
-    points = spark.readStream.schema(POINTS).option("maxFilesPerTrigger", 1).parquet(source)
+
+# --------------------------------------------------------------- baskets
+
+def streaming_frequent_items(spark: SparkSession, tables_dir: str, support: str = "0.01", run: str | None = None,
+                             batch_files: int = BATCH_FILES) -> DataFrame:
+    """Items in at least ``support`` of the streamed baskets.  A null item counts the baskets themselves."""
+    run = run or new_run_dir(spark, "basket-stream")
+    sums = BatchSink(f"{run}/sums", "item bigint, support bigint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sink(cl.assign(batch, shrunk).select("point_id", "cluster_id"), batch_id)
-        aside(batch.filter(F.col("x").isNull() | F.col("y").isNull()), batch_id)
+        basket = F.array(F.lit(None).cast("bigint"))
+        items = F.explode(F.concat(F.col("items").cast("array<bigint>"), basket)).alias("item")
+        sums(it.ok_baskets(it.clean_baskets(batch)).select(items).groupBy("item")
+             .agg(F.count(F.lit(1)).alias("support")), batch_id)
+
+    stream_table(spark, tables_dir, "basket_lines", BASKET_LINES, write, f"{run}/checkpoint", batch_files)
+    supports = cut(sums.read(spark).groupBy("item").agg(F.sum("support").alias("support")))
+    baskets = supports.filter(F.col("item").isNull()).select(F.col("support").alias("n"))
+    least = F.broadcast(baskets.select(it.min_count_for(support, "n").alias("min_count")))
+    return (supports.filter(F.col("item").isNotNull()).crossJoin(least)
+            .filter(F.col("support") >= F.col("min_count")).select("item", "support"))
 
-    run_available(points.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
+# ---------------------------------------------------------------- points
 
-def streaming_point_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cluster of every complete point after streaming the point table."""
-    run = new_run_dir(spark, "point-stream")
+def streaming_point_assignment(spark: SparkSession, tables_dir: str, run: str | None = None,
+                               batch_files: int = BATCH_FILES) -> DataFrame:
+    """Cluster of every complete streamed point, by the nearest of the sample's fixed representatives.
+
+    Points without a coordinate are stored as ``aside`` in the run folder.
+    """
+    run = run or new_run_dir(spark, "point-stream")
     shrunk = cut(fit_representatives(sample_members(spark, tables_dir))[1])
-    sink, aside = BatchSink(f"{run}/assigned"), BatchSink(f"{run}/aside")
-    table = read_table(spark, tables_dir, "points")
-    _replay(spark, table, F.col("point_id").cast("double"), run,
-            lambda src: point_assignment_stream(spark, src, shrunk, sink, aside, f"{run}/checkpoint"))
-    return sink.read(spark, "point_id bigint, cluster_id int").select("point_id", "cluster_id")
+    assigned = BatchSink(f"{run}/assigned", "point_id bigint, cluster_id int")
+    aside = BatchSink(f"{run}/aside", "point_id bigint, x double, y double")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        assigned(cl.assign(batch, shrunk).select("point_id", "cluster_id"), batch_id)
+        aside(batch.filter(F.col("x").isNull() | F.col("y").isNull()).select("point_id", "x", "y"), batch_id)
+
+    stream_table(spark, tables_dir, "points", POINTS, write, f"{run}/checkpoint", batch_files)
+    return assigned.read(spark)

@@ -5,7 +5,7 @@ import pytest
 
 from quarry.plans import clustering, events, graphs, itemsets, ratings
 from quarry.streaming import jobs as streaming
-from quarry.testing import diff, duck_rows, duckdb_views, spark_rows
+from comparison import diff, duck_rows, duckdb_views, spark_rows
 
 CASES = {
     "event_sum_average_job": (events.event_sum_average_job, events.EVENT_SUM_AVERAGE_SQL),
