@@ -102,7 +102,8 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
         both = kept.unionByName(received).withColumn("_moved", F.col("trust") + F.col("distrust")).unionByName(before)
         after = cut(both.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("trust", "distrust", "_moved")]))
         moved = after.agg(F.sum(F.abs("_moved"))).first()[0]
-        release(scores)
+        if scores is not seeds:
+            release(scores)
         scores = after
         if moved < TOLERANCE * total:
             break
