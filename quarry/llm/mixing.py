@@ -9,7 +9,7 @@ from quarry.runtime import cut, join_unique
 
 BLOCK_WORDS = 64
 # A source is cut into parts of about this many words, each mixed in a task of its own.
-PART_WORDS = 1 << 24
+PART_WORDS = 1 << 20
 MOST_PASSES = 3
 WEIGHTS = (5, 2, 1)
 SEED = 7
