@@ -112,15 +112,6 @@ def key_variants(spellings: DataFrame) -> DataFrame:
     )
 
 
-def is_late(lag_seconds: Column, bound_hours: int = 6) -> Column:
-    return lag_seconds > F.lit(bound_hours * 3600)
-
-
-def lag_seconds(ingested_at: str = "ingested_at", event_time: str = "event_time") -> Column:
-    """Ingestion minus event time in (fractional) seconds."""
-    return F.unix_micros(F.col(ingested_at)) / 1e6 - F.unix_micros(F.col(event_time)) / 1e6
-
-
 def ranked_top(df: DataFrame, order: list[Column], n: int, place_col: str = "place") -> DataFrame:
     """The first ``n`` rows by ``order`` with a gap-free 1-based place.
 

@@ -87,8 +87,8 @@ def hits(edges: DataFrame, rounds: int, run_dir: str, tolerance: float | None =
         raise ValueError("HITS needs at least one round")
     spark = edges.sparkSession
     done = [int(n.split("=")[1]) for n in list_dir(spark, run_dir) if n.startswith("round=")
-            and path_exists(spark, f"{run_dir}/{n}/done")]
-    start = max(done) if done else 0
+            and path_exists(spark, f"{run_dir}/{n}/done/_SUCCESS")]
+    start = min(max(done), rounds) if done else 0
     if start:
         auth = spark.read.parquet(f"{run_dir}/round={start}/authority")
         hub = spark.read.parquet(f"{run_dir}/round={start}/hub")

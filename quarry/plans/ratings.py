@@ -67,7 +67,7 @@ def _sizes(cells: DataFrame) -> tuple[int, int]:
 
 def _finished(spark: SparkSession, run_dir: str) -> int:
     done = [int(n.split("=")[1]) for n in list_dir(spark, run_dir) if n.startswith("iter=")
-            and path_exists(spark, f"{run_dir}/{n}/rmse")]
+            and path_exists(spark, f"{run_dir}/{n}/rmse/_SUCCESS")]
     return max(done) if done else 0
 
 
@@ -85,7 +85,7 @@ def als_fit(cells: DataFrame, run_dir: str, rank: int = ALS_RANK, iterations: in
     """
     spark = cells.sparkSession
     n_users, n_items = _sizes(cells)
-    start = _finished(spark, run_dir)
+    start = min(_finished(spark, run_dir), iterations)
     if start:
         items = spark.read.parquet(f"{run_dir}/iter={start}/items")
         users = spark.read.parquet(f"{run_dir}/iter={start}/users")
@@ -110,7 +110,7 @@ def uv_fit(cells: DataFrame, run_dir: str, rank: int = UV_RANK, iterations: int
     """
     spark = cells.sparkSession
     n_users, n_items = _sizes(cells)
-    start = _finished(spark, run_dir)
+    start = min(_finished(spark, run_dir), iterations)
     if start:
         users = spark.read.parquet(f"{run_dir}/iter={start}/users")
         items = spark.read.parquet(f"{run_dir}/iter={start}/items")
