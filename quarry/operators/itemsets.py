@@ -15,13 +15,13 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import INTEGER_TOKEN
-from quarry.runtime import cut
-
+from quarry.runtime import cut, join_unique, release
 
 
 def clean_baskets(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -115,9 +115,8 @@ def pcy_bucket(i: Column, j: Column, a: int, b: int, n_buckets: int) -> Column:
     )
 
 
-def pcy_bucket_counts(baskets: DataFrame, a: int, b: int, n_buckets: int, min_count: int) -> DataFrame:
-    """First PCY pass: pair occurrences per hash bucket and the frequent flag."""
-    pairs = basket_pairs(baskets)
+def pcy_bucket_counts(pairs: DataFrame, a: int, b: int, n_buckets: int, min_count: int) -> DataFrame:
+    """Pair occurrences (rows of ``pairs``) per hash bucket and the frequent flag."""
     return (
         pairs.select(pcy_bucket(F.col("item1"), F.col("item2"), a, b, n_buckets).alias("bucket"))
         .groupBy("bucket")
@@ -126,110 +125,125 @@ def pcy_bucket_counts(baskets: DataFrame, a: int, b: int, n_buckets: int, min_co
     )
 
 
-def pcy_candidate_pairs(baskets: DataFrame, freq_items: DataFrame, buckets: DataFrame,
-                        a: int, b: int, n_buckets: int) -> DataFrame:
-    """Second PCY pass: support of pairs whose items and bucket are all frequent.
+def in_frequent_bucket(pairs: DataFrame, buckets: DataFrame, a: int, b: int, n_buckets: int) -> DataFrame:
+    """The pair occurrences whose bucket is frequent.
 
-    Baskets are first cut down to frequent items, so pairs with an infrequent
-    item are never generated; the frequent-bucket list is bounded by
-    ``n_buckets`` and is broadcast to a semi-join before the pair count.
+    The frequent-bucket list has at most ``n_buckets`` rows and is broadcast.
     """
-    reduced = restrict_to(baskets, freq_items)
     freq_buckets = F.broadcast(buckets.filter("is_frequent").select("bucket"))
-    pairs = basket_pairs(reduced).withColumn(
-        "bucket", pcy_bucket(F.col("item1"), F.col("item2"), a, b, n_buckets)
-    )
-    return (
-        pairs.join(freq_buckets, "bucket", "left_semi")
-        .groupBy("item1", "item2")
-        .agg(F.count(F.lit(1)).alias("support"))
-    )
+    placed = pairs.withColumn("bucket", pcy_bucket(F.col("item1"), F.col("item2"), a, b, n_buckets))
+    return placed.join(freq_buckets, "bucket", "left_semi").drop("bucket")
 
 
-# ---------------------------------------------------------------- A-Priori
+def pair_supports(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item1", "item2").agg(F.count(F.lit(1)).alias("support"))
+
+
+# ------------------------------------------------------- subsets of baskets
+
+def basket_subsets(baskets: DataFrame, smallest: int = 1, largest: int = 2) -> DataFrame:
+    """One row (basket_id, itemset) per basket and subset of ``smallest`` to ``largest`` of its items."""
+    if not 1 <= smallest <= largest:
+        raise ValueError("subset sizes must be at least 1 and in order")
+    rows = _start(baskets)
+    levels = []
+    for size in range(1, largest + 1):
+        rows = rows if size == 1 else _extend(rows)
+        if size >= smallest:
+            levels.append(rows.select("basket_id", "itemset"))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _start(baskets: DataFrame) -> DataFrame:
+    """Every single item of a basket as ``itemset``, with the basket's larger items as ``rest``."""
+    return _extend(baskets.withColumn("itemset", F.array().cast("array<bigint>")).withColumnRenamed("items", "rest"))
+
 
 def _extend(rows: DataFrame) -> DataFrame:
-    """Extend each (basket, itemset) row by every basket item above its last item."""
-    last = F.element_at("itemset", -1)
-    return (
-        rows.select("_g", "basket_id", "items", "itemset",
-                    F.explode(F.filter("items", lambda x: x > last)).alias("_x"))
-        .withColumn("itemset", F.concat("itemset", F.array("_x")))
-        .drop("_x")
-    )
+    """Extend each itemset by every item in ``rest``, which keeps the items above it."""
+    others = [c for c in rows.columns if c not in ("itemset", "rest")]
+    return (rows.select(*others, "itemset", "rest", F.posexplode("rest").alias("_at", "_x"))
+            .select(*others, F.concat("itemset", F.array("_x")).alias("itemset"),
+                    F.slice("rest", F.col("_at") + 2, F.size("rest")).alias("rest")))
+
+
+def contained_itemsets(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """The rows of ``baskets``, once for each ``itemset`` that the basket contains in full.
+
+    An item or pair of a basket finds the itemsets that begin with it; only their
+    other items are compared then.  ``itemsets`` may have the columns of ``baskets``
+    other than basket_id and items as well, which must agree.  Its distinct items
+    must be few enough to broadcast, as frequent ones are.
+    """
+    on = [c for c in itemsets.columns if c in baskets.columns]
+    reduced = restrict_to(baskets, itemsets.select(F.explode("itemset").alias("item")).distinct())
+    singles = itemsets.filter(F.size("itemset") == 1).withColumn("item1", F.get("itemset", F.lit(0)))
+    larger = (itemsets.filter(F.size("itemset") > 1)
+              .withColumns({"item1": F.get("itemset", F.lit(0)), "item2": F.get("itemset", F.lit(1))}))
+    by_item = reduced.select("*", F.explode("items").alias("item1")).join(singles, [*on, "item1"]).drop("item1")
+    by_pair = (reduced.select("*", F.inline(pair_array("items"))).join(larger, [*on, "item1", "item2"])
+               .filter(F.size(F.array_except("itemset", "items")) == 0).drop("item1", "item2"))
+    return by_item.unionByName(by_pair).drop("items")
+
 
+# ---------------------------------------------------------------- A-Priori
 
 def _generate(freq_prev: DataFrame, k: int) -> DataFrame:
-    """A-Priori candidates of size k: join frequent (k-1)-sets sharing a prefix,
+    """A-Priori candidates of size k > 2: join frequent (k-1)-sets sharing a prefix,
     then keep only sets whose every (k-1)-subset is frequent."""
     left = freq_prev.select("_g", F.slice("itemset", 1, k - 2).alias("_p"),
                             F.element_at("itemset", -1).alias("_x"))
     right = left.withColumnRenamed("_x", "_y")
     cand = (left.join(right, ["_g", "_p"]).filter(F.col("_x") < F.col("_y"))
             .select("_g", F.concat("_p", F.array("_x", "_y")).alias("itemset")))
-    if k > 2:
-        drops = F.transform(
-            F.sequence(F.lit(0), F.lit(k - 3)),
-            lambda d: F.filter("itemset", lambda _v, pos: pos != d),
-        )
-        subsets = cand.select("_g", "itemset", F.explode(drops).alias("_sub"))
-        known = freq_prev.select("_g", F.col("itemset").alias("_sub"))
-        missing = subsets.join(known, ["_g", "_sub"], "left_anti").select("_g", "itemset")
-        cand = cand.join(missing, ["_g", "itemset"], "left_anti")
-    return cand
-
-
-def apriori(baskets: DataFrame, thresholds: DataFrame, candidates: DataFrame | None = None,
-            max_size: int | None = None) -> DataFrame:
+    drops = F.transform(
+        F.sequence(F.lit(0), F.lit(k - 3)),
+        lambda d: F.filter("itemset", lambda _v, pos: pos != d),
+    )
+    subsets = cand.select("_g", "itemset", F.explode(drops).alias("_sub"))
+    known = freq_prev.select("_g", F.col("itemset").alias("_sub"))
+    missing = subsets.join(known, ["_g", "_sub"], "left_anti").select("_g", "itemset")
+    return cand.join(missing, ["_g", "itemset"], "left_anti")
+
+
+def apriori(baskets: DataFrame, thresholds: DataFrame, max_size: int | None = None) -> DataFrame:
     """Level-wise frequent itemsets per group.
 
-    ``baskets`` has ``_g`` (group key), ``basket_id`` and sorted ``items``;
-    ``thresholds`` has ``_g`` and ``min_count``.  Returns ``_g, itemset, size,
-    support`` for every itemset whose support within its group reaches the
-    group's threshold.  When ``candidates`` (``_g, itemset``; closed under
-    subsets) is given, only those sets are counted, as in SON's second pass.
+    ``baskets`` has ``_g`` (group key) and sorted ``items``; ``thresholds`` has
+    ``_g`` and ``min_count``.  Returns ``_g, itemset, size, support`` for every
+    itemset whose support within its group reaches the group's threshold.
 
-    Each level extends the surviving ``(basket, itemset)`` rows by larger items
-    of the same basket, keeps extensions that are candidates, counts them, and
-    materialises the frequent ones; the driver only learns whether a level is
-    empty.
+    Baskets first lose the items that aren't frequent in their group, so all their
+    pairs are candidates.  Each later level extends the itemsets that proved frequent
+    by larger items of the same basket and writes those that are candidates; they are
+    counted and extended from there.  The driver only learns whether a level is empty.
     """
-    thr = F.broadcast(thresholds.select("_g", "min_count"))
-    singles = baskets.select("_g", "basket_id", "items", F.explode("items").alias("_x"))
-    singles = singles.withColumn("itemset", F.array("_x")).drop("_x")
-    if candidates is not None:
-        singles = singles.join(candidates, ["_g", "itemset"], "left_semi")
-    counts = singles.groupBy("_g", "itemset").agg(F.count(F.lit(1)).alias("support"))
-    freq = cut(counts.join(thr, "_g").filter(F.col("support") >= F.col("min_count")).drop("min_count"))
+    thresholds = cut(thresholds.select("_g", "min_count"))
+
+    def frequent(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("_g", "itemset").agg(F.count(F.lit(1)).alias("support"))
+        return cut(join_unique(counts, thresholds, "_g", "inner")
+                   .filter(F.col("support") >= F.col("min_count")).drop("min_count"))
+
+    freq = frequent(baskets.select("_g", F.explode("items").alias("_x")).select("_g", F.array("_x").alias("itemset")))
     levels = [freq.withColumn("size", F.lit(1))]
-    if freq.isEmpty():
-        return levels[0].select("_g", "itemset", "size", "support")
-    # Baskets keep only items frequent in their group before any expansion.
-    keep = F.broadcast(freq.groupBy("_g").agg(F.collect_list(F.element_at("itemset", 1)).alias("_keep")))
-    reduced = (baskets.join(keep, "_g")
-               .withColumn("items", F.array_sort(F.array_intersect("items", "_keep"))).drop("_keep")
-               .filter(F.size("items") > 0))
-    rows = cut(reduced.select("_g", "basket_id", "items", F.explode("items").alias("_x"))
-               .withColumn("itemset", F.array("_x")).drop("_x"))
-    k = 2
-    while max_size is None or k <= max_size:
-        if candidates is None:
-            cand = _generate(freq, k)
-        else:
-            cand = candidates.filter(F.size("itemset") == k)
-        ext = _extend(rows).join(cand, ["_g", "itemset"], "left_semi")
-        counts = ext.groupBy("_g", "itemset").agg(F.count(F.lit(1)).alias("support"))
-        freq = cut(counts.join(thr, "_g").filter(F.col("support") >= F.col("min_count")).drop("min_count"))
+    keep = freq.groupBy("_g").agg(F.collect_list(F.element_at("itemset", 1)).alias("_keep"))
+    reduced = cut(join_unique(baskets.select("_g", "items"), keep, "_g", "inner")
+                  .select("_g", F.array_sort(F.array_intersect("items", "_keep")).alias("items"))
+                  .filter(F.size("items") > 1))
+    rows, size = _extend(_start(reduced)), 2
+    while max_size is None or size <= max_size:
+        if size > 2:
+            extended = _extend(rows.join(freq.select("_g", "itemset"), ["_g", "itemset"], "left_semi"))
+            written = cut(extended.join(_generate(freq, size), ["_g", "itemset"], "left_semi"))
+            release(rows)
+            rows = written
+        freq = frequent(rows)
         if freq.isEmpty():
             break
-        levels.append(freq.withColumn("size", F.lit(k)))
-        survivors = cand if candidates is not None else freq.select("_g", "itemset")
-        rows = cut(ext.join(survivors, ["_g", "itemset"], "left_semi"))
-        k += 1
-    result = levels[0]
-    for lvl in levels[1:]:
-        result = result.unionByName(lvl)
-    return result.select("_g", "itemset", "size", "support")
+        levels.append(freq.withColumn("size", F.lit(size)))
+        size += 1
+    return reduce(DataFrame.unionByName, levels).select("_g", "itemset", "size", "support")
 
 
 # ------------------------------------------------- bounded-memory frequent items

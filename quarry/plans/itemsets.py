@@ -17,8 +17,11 @@ from quarry.sources import sinks
 from quarry.sources.tables import read_table
 
 SUPPORT = "0.01"
-PCY_A, PCY_B, PCY_BUCKETS = 47, 1, 100003
+# Bucket functions (a * i + b * j) mod n, as (a, b, n).
+PCY_HASHING = (47, 1, 100003)
+PCY_SECOND_HASHING = (1009, 31, 99991)
 STORE_SUPPORT, STORE_FLOOR = "0.02", 20
+CONFIDENCE = "0.5"
 SON_CHUNKS = 2
 APPROX_EPSILON = 0.001
 
@@ -48,8 +51,10 @@ def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items in at least 1% of the ok baskets (rounded up)."""
-    ok = _ok(spark, tables_dir, materialise=True)
-    return it.frequent_items(ok, it.exact_min_count(SUPPORT, ok.count()))
+    ok = _ok(spark, tables_dir)
+    total = F.broadcast(ok.agg(F.count(F.lit(1)).alias("n")))
+    return (it.item_supports(ok).crossJoin(total)
+            .filter(F.col("support") >= it.min_count_for(SUPPORT, "n")).select("item", "support"))
 
 
 def basket_item_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,33 +64,46 @@ def basket_item_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact support of every co-occurring pair (no threshold)."""
-    return it.basket_pairs(_ok(spark, tables_dir)).groupBy("item1", "item2").agg(
-        F.count(F.lit(1)).alias("support")
-    )
+    return it.pair_supports(it.basket_pairs(_ok(spark, tables_dir)))
 
 
 class PcyRun:
-    """The intermediate tables of one PCY run over materialised ok baskets."""
+    """The intermediate tables of one PCY run over materialised ok baskets.
+
+    ``hashing`` is (a, b, number of buckets) of the bucket function.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, a: int = PCY_A, b: int = PCY_B,
-                 n_buckets: int = PCY_BUCKETS, support: str = SUPPORT):
-        self.a, self.b, self.n_buckets = a, b, n_buckets
+    def __init__(self, spark: SparkSession, tables_dir: str, hashing: tuple[int, int, int] = PCY_HASHING,
+                 support: str = SUPPORT):
+        self.hashing = hashing
         self.baskets = _ok(spark, tables_dir, materialise=True)
         self.min_count = it.exact_min_count(support, self.baskets.count())
         self.freq_items = cut(it.frequent_items(self.baskets, self.min_count))
-        self.buckets = cut(it.pcy_bucket_counts(self.baskets, a, b, n_buckets, self.min_count))
+        self.buckets = cut(it.pcy_bucket_counts(it.basket_pairs(self.baskets), *hashing, self.min_count))
+
+    def surviving_pairs(self) -> DataFrame:
+        """Every occurrence of a pair of frequent items in a frequent bucket.
+
+        Baskets lose their infrequent items first, so other pairs are never formed.
+        """
+        pairs = it.basket_pairs(it.restrict_to(self.baskets, self.freq_items))
+        return it.in_frequent_bucket(pairs, self.buckets, *self.hashing)
 
     def candidates(self) -> DataFrame:
-        return it.pcy_candidate_pairs(self.baskets, self.freq_items, self.buckets,
-                                      self.a, self.b, self.n_buckets)
+        return it.pair_supports(self.surviving_pairs())
 
     def bucket_rate(self) -> DataFrame:
-        frequent = self.buckets.agg(F.count_if("is_frequent").alias("frequent_buckets"))
-        return frequent.select(
-            "frequent_buckets",
-            F.lit(self.n_buckets).cast("bigint").alias("n_buckets"),
-            F.round(F.col("frequent_buckets") / F.lit(self.n_buckets), 3).alias("rate"),
-        )
+        return bucket_rate(self.buckets, self.hashing[2])
+
+
+def bucket_rate(buckets: DataFrame, n_buckets: int) -> DataFrame:
+    """Share of all buckets, empty ones included, that are frequent."""
+    frequent = buckets.agg(F.count_if("is_frequent").alias("frequent_buckets"))
+    return frequent.select(
+        "frequent_buckets",
+        F.lit(n_buckets).cast("bigint").alias("n_buckets"),
+        F.round(F.col("frequent_buckets") / F.lit(n_buckets), 3).alias("rate"),
+    )
 
 
 def pcy_bucket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,11 +127,12 @@ def pcy_false_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.candidates().filter(F.col("support") < run.min_count)
 
 
-def pcy_frequent_pairs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def pcy_frequent_pairs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           hashing: tuple[int, int, int] = PCY_HASHING, support: str = SUPPORT) -> DataFrame:
     """Whole PCY job: frequent items and pairs, plus failed candidates and the
     frequent-bucket share written beside them."""
     out = out_dir or new_run_dir(spark, "pcy")
-    run = PcyRun(spark, tables_dir)
+    run = PcyRun(spark, tables_dir, hashing, support)
     cands = save(run.candidates(), f"{out}/candidates")
     singles = run.freq_items.select(F.array("item").alias("itemset"), F.lit(1).alias("size"), "support")
     pairs = cands.filter(F.col("support") >= run.min_count).select(
@@ -125,58 +144,117 @@ def pcy_frequent_pairs_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return result
 
 
-def _grouped(baskets: DataFrame, group: F.Column) -> DataFrame:
-    return baskets.withColumn("_g", group)
+def pcy_multistage(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   hashing: tuple[int, int, int] = PCY_HASHING,
+                   second_hashing: tuple[int, int, int] = PCY_SECOND_HASHING, support: str = SUPPORT) -> DataFrame:
+    """Pairs left by PCY and a second bucket filter over its surviving pairs, with their support.
+
+    The share of frequent buckets of both stages is written beside the result.
+    """
+    out = out_dir or new_run_dir(spark, "pcy-multistage")
+    run = PcyRun(spark, tables_dir, hashing, support)
+    pairs = run.surviving_pairs()
+    second = cut(it.pcy_bucket_counts(pairs, *second_hashing, run.min_count))
+    stages = (run.bucket_rate().withColumn("stage", F.lit(1))
+              .unionByName(bucket_rate(second, second_hashing[2]).withColumn("stage", F.lit(2))))
+    stages.write.mode("overwrite").parquet(f"{out}/bucket_rates")
+    return (it.pair_supports(it.in_frequent_bucket(pairs, second, *second_hashing))
+            .withColumn("is_frequent", F.col("support") >= run.min_count))
+
+
+def _thresholds(baskets: DataFrame, support: str, floor: int = 1) -> DataFrame:
+    """Smallest frequent count within each group of baskets."""
+    return baskets.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).select(
+        "_g", F.greatest(it.min_count_for(support, "n"), F.lit(floor)).alias("min_count"))
 
 
 def apriori_itemsets_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent itemsets within each store at max(ceil(2% of its baskets), 20)."""
-    baskets = _grouped(_ok(spark, tables_dir, materialise=True), F.col("store_id").cast("bigint"))
-    thresholds = baskets.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).select(
-        "_g", F.greatest(it.min_count_for(STORE_SUPPORT, "n"), F.lit(STORE_FLOOR)).alias("min_count"))
-    found = it.apriori(baskets, thresholds)
+    baskets = _ok(spark, tables_dir, materialise=True).withColumn("_g", F.col("store_id").cast("bigint"))
+    found = it.apriori(baskets, _thresholds(baskets, STORE_SUPPORT, STORE_FLOOR))
     return found.select(F.col("_g").cast("int").alias("store_id"), "itemset", "size", "support")
 
 
-def _chunk_thresholds(baskets: DataFrame, support: str) -> DataFrame:
-    return baskets.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).select(
-        "_g", it.min_count_for(support, "n").alias("min_count"))
-
-
-def _local_candidates(baskets: DataFrame, support: str, n_chunks: int) -> DataFrame:
-    chunked = _grouped(baskets, F.pmod(F.col("basket_id"), F.lit(n_chunks)))
-    return it.apriori(chunked, _chunk_thresholds(chunked, support))
+def _chunked(baskets: DataFrame, n_chunks: int) -> DataFrame:
+    return baskets.select("basket_id", "items", F.pmod(F.col("basket_id"), F.lit(n_chunks)).cast("bigint").alias("_g"))
 
 
 def son_local_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SON first phase: itemsets frequent within at least one basket chunk."""
-    local = _local_candidates(_ok(spark, tables_dir, materialise=True), SUPPORT, SON_CHUNKS)
+    chunks = _chunked(_ok(spark, tables_dir, materialise=True), SON_CHUNKS)
+    local = it.apriori(chunks, _thresholds(chunks, SUPPORT))
     return local.groupBy("itemset").agg(
         F.first("size").alias("size"), F.count(F.lit(1)).cast("int").alias("chunks"))
 
 
 def son_frequent_itemsets(baskets: DataFrame, support: str, n_chunks: int = SON_CHUNKS) -> DataFrame:
-    """SON: mine each chunk locally, then count the union of local candidates
-    over all baskets and keep those at the global threshold."""
-    local = _local_candidates(baskets, support, n_chunks)
-    cands = cut(local.select(F.lit(0).cast("bigint").alias("_g"), "itemset").distinct())
-    everything = _grouped(baskets, F.lit(0).cast("bigint"))
-    found = it.apriori(everything, _chunk_thresholds(everything, support), candidates=cands)
-    return found.select("itemset", "size", "support")
+    """SON: mine each chunk locally, complete the counts and keep the globally frequent itemsets.
+
+    A chunk in which an itemset is frequent has counted it already.  So only the
+    other chunks of the itemsets that some chunk lacks are searched again.
+    """
+    chunks = _chunked(baskets, n_chunks)
+    local = cut(it.apriori(chunks, _thresholds(chunks, support)).select("_g", "itemset", "support"))
+    every = F.sequence(F.lit(0).cast("bigint"), F.lit(n_chunks - 1).cast("bigint"))
+    lacking = (local.groupBy("itemset").agg(F.collect_list("_g").alias("_in")).filter(F.size("_in") < n_chunks)
+               .select("itemset", F.explode(F.array_except(every, F.col("_in"))).alias("_g")))
+    lacking = cut(lacking)
+    counts = local.select("itemset", "support")
+    if not lacking.isEmpty():
+        more = it.contained_itemsets(chunks, lacking).groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
+        counts = counts.unionByName(more)
+    min_count = it.exact_min_count(support, baskets.count())
+    return (counts.groupBy("itemset").agg(F.sum("support").alias("support")).filter(F.col("support") >= min_count)
+            .select("itemset", F.size("itemset").alias("size"), "support"))
+
+
+def _frequent_itemsets(spark: SparkSession, tables_dir: str, out: str, support: str) -> tuple[DataFrame, DataFrame]:
+    """Clean the baskets, keep invalid lines aside and write the frequent itemsets; returns these and the ok baskets."""
+    cleaned = cut(_cleaned(spark, tables_dir))
+    cleaned.filter(F.col("status") != "ok").select("basket_id", "store_id", "status") \
+        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    ok = it.ok_baskets(cleaned)
+    return save(son_frequent_itemsets(ok, support), f"{out}/itemsets"), ok
 
 
-def son_frequent_itemsets_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def son_frequent_itemsets_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              support: str = SUPPORT) -> DataFrame:
     """Whole SON job: every frequent itemset at 1% support, written in size then
     numeric order, with invalid basket lines kept aside."""
     out = out_dir or new_run_dir(spark, "son")
-    cleaned = cut(_cleaned(spark, tables_dir))
-    cleaned.filter(F.col("status") != "ok").select("basket_id", "store_id", "status") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
-    result = save(son_frequent_itemsets(it.ok_baskets(cleaned), SUPPORT), f"{out}/itemsets")
+    result, _ = _frequent_itemsets(spark, tables_dir, out, support)
     sinks.write_itemsets(result, f"{out}/text", separator=",")
     return result
 
 
+def basket_frequent_itemsets(spark: SparkSession, tables_dir: str, support: str = SUPPORT, smallest: int = 1,
+                             largest: int | None = None) -> DataFrame:
+    """Every frequent itemset in every basket, of ``smallest`` to ``largest`` items."""
+    found, ok = _frequent_itemsets(spark, tables_dir, new_run_dir(spark, "basket-itemsets"), support)
+    wanted = found.filter((F.col("size") >= smallest) & (F.lit(largest is None) | (F.col("size") <= F.lit(largest or 0))))
+    return it.contained_itemsets(ok.select("basket_id", "items"), wanted.select("itemset", "size"))
+
+
+def basket_association_rules_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                 support: str = SUPPORT, confidence: str = CONFIDENCE) -> DataFrame:
+    """Rules "baskets with these items also hold that one", from the frequent itemsets.
+
+    Every subset of a frequent itemset is frequent too, so its support is known.
+    The confidence is compared in whole numbers.
+    """
+    out = out_dir or new_run_dir(spark, "rules")
+    found, ok = _frequent_itemsets(spark, tables_dir, out, support)
+    rules = (found.filter("size > 1").select("itemset", "support", F.posexplode("itemset").alias("_at", "consequent"))
+             .select(F.filter("itemset", lambda x: x != F.col("consequent")).alias("antecedent"), "consequent", "support"))
+    left = found.select(F.col("itemset").alias("antecedent"), F.col("support").alias("_left"))
+    right = found.filter("size = 1").select(F.element_at("itemset", 1).alias("consequent"), F.col("support").alias("_right"))
+    lift = F.col("support") * F.lit(float(ok.count())) / (F.col("_left") * F.col("_right"))
+    return save(rules.join(left, "antecedent").filter(F.col("support") >= it.min_count_for(confidence, "_left"))
+                .join(right, "consequent")
+                .select("antecedent", "consequent", "support", (F.col("support") / F.col("_left")).alias("confidence"),
+                        lift.alias("lift")), f"{out}/rules")
+
+
 def approx_frequent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent items from a Misra-Gries summary whose error is below 0.1% of
     the basket count; reports every item that may reach the 1% threshold."""
