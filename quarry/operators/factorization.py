@@ -11,6 +11,10 @@ task.  Only the per-id rank x rank solves run in Python, batched with NumPy.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,69 +102,80 @@ def predictions(cells: DataFrame, users: DataFrame, items: DataFrame, n_users: i
         .withColumn("error", F.col("rating") - F.col("prediction"))
 
 
-def rmse(cells: DataFrame, users: DataFrame, items: DataFrame, n_users: int, n_items: int, rank: int) -> float:
-    pred = predictions(cells, users, items, n_users, n_items, rank)
-    return float(pred.agg(F.sqrt(F.avg(F.col("error") * F.col("error")))).first()[0])
+def rmse(predicted: DataFrame) -> tuple[int, float | None]:
+    """Number of predicted cells and their root mean squared error."""
+    return tuple(predicted.agg(F.count(F.lit(1)), F.sqrt(F.avg(F.col("error") * F.col("error")))).first())
 
 
-# -------------------------------------------------------------------- ALS
+# ---------------------------------------------------------------- fitting
 
-def als_half_step(cells: DataFrame, fixed: DataFrame, solve_for: str, n_fixed: int, reg: float,
-                  rank: int) -> DataFrame:
-    """Regularised least squares for every id on one side given the other side:
-    ``(sum y y^T + reg * n_fixed * I) x = sum r y`` over the id's cells, where
-    ``n_fixed`` is the number of ids on the fixed side."""
+def half_step(cells: DataFrame, fixed: DataFrame, solve_for: str, n_fixed: int, rank: int,
+              solve: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+              start: DataFrame | None = None) -> DataFrame:
+    """New factors for every id on one side, given the other side's: id, features, squares and cells.
+
+    One pass over the cells sums ``y y^T``, ``r y`` and ``r^2`` per id, where ``y`` is the
+    fixed side's factor.  ``solve`` turns a batch of these matrices and vectors, and the
+    ids' factors in ``start``, into new factors; without ``start`` they are zeros.  The
+    sums also give the squared errors over an id's ``cells``, as ``squares``.
+    """
     other = "item_id" if solve_for == "user_id" else "user_id"
     joined = _attach(cells, fixed, other, "y", n_fixed, rank)
     y = F.col("y")
-    sums = [F.sum(y[a] * y[b]).alias(f"g{a}_{b}") for a in range(rank) for b in range(a, rank)]
+    upper = [(a, b) for a in range(rank) for b in range(a, rank)]
+    sums = [F.sum(y[a] * y[b]).alias(f"g{a}_{b}") for a, b in upper]
     sums += [F.sum(F.col("rating") * y[a]).alias(f"r{a}") for a in range(rank)]
+    sums += [F.sum(F.col("rating") * F.col("rating")).alias("rr"), F.count(F.lit(1)).alias("cells")]
     normal = joined.groupBy(F.col(solve_for).alias("id")).agg(*sums)
-    return normal.mapInPandas(_solver(rank, reg * n_fixed), "id long, features array<double>")
-
+    if start is not None:
+        normal = normal.join(start.select("id", F.col("features").alias("start")), "id")
 
-def _solver(rank: int, ridge: float):
-    import numpy as np
-    import pandas as pd
-
-    upper = [(a, b) for a in range(rank) for b in range(a, rank)]
-
-    def solve(batches):
+    def solve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            m = len(pdf)
-            if m == 0:
+            if pdf.empty:
                 continue
-            g = np.zeros((m, rank, rank))
+            gram = np.zeros((len(pdf), rank, rank))
             for a, b in upper:
-                col = pdf[f"g{a}_{b}"].to_numpy(dtype=float)
-                g[:, a, b] = col
-                g[:, b, a] = col
-            g += ridge * np.eye(rank)
-            rhs = np.stack([pdf[f"r{a}"].to_numpy(dtype=float) for a in range(rank)], axis=1)
-            x = np.linalg.solve(g, rhs[:, :, None])[:, :, 0]
-            yield pd.DataFrame({"id": pdf["id"].to_numpy(), "features": list(x)})
-
-    return solve
-
-
-# --------------------------------------------------------------------- UV
-
-def uv_update(cells: DataFrame, users: DataFrame, items: DataFrame, side: str, s: int,
-              n_users: int, n_items: int, rank: int) -> DataFrame:
-    """Best value of coordinate ``s`` for every id on ``side`` ('user' or 'item'),
-    others fixed: ``sum w_s e / sum w_s^2`` with ``e = r - u.v + u_s v_s`` and
-    ``w`` the other side's factor; a zero denominator gives 1.  Returns the
-    side's factor table with coordinate ``s`` replaced (ids without cells keep
-    their factors)."""
-    joined = with_factors(cells, users, items, n_users, n_items, rank)
-    mine, theirs, key = ("u", "v", "user_id") if side == "user" else ("v", "u", "item_id")
-    e = F.col("rating") - dot("u", "v") + F.col("u")[s] * F.col("v")[s]
-    w = F.col(theirs)[s]
-    sums = joined.groupBy(F.col(key).alias("id")).agg(F.sum(w * e).alias("_num"), F.sum(w * w).alias("_den"))
-    best = sums.select("id", F.when(F.col("_den") != 0, F.col("_num") / F.col("_den"))
-                       .otherwise(F.lit(1.0)).alias("_c"))
-    table = users if side == "user" else items
-    n = n_users if side == "user" else n_items
-    updated = table.join(maybe_broadcast(best, n, 24), "id", "left")
-    new = F.transform("features", lambda x, i: F.when((i == s) & F.col("_c").isNotNull(), F.col("_c")).otherwise(x))
-    return updated.select("id", new.alias("features"))
+                gram[:, a, b] = gram[:, b, a] = pdf[f"g{a}_{b}"]
+            target = pdf[[f"r{a}" for a in range(rank)]].to_numpy(float)
+            x = solve(gram, target, np.stack(pdf["start"]) if "start" in pdf else np.zeros_like(target))
+            squares = pdf["rr"] - 2 * (x * target).sum(axis=1) + np.einsum("na,nab,nb->n", x, gram, x)
+            yield pd.DataFrame({"id": pdf["id"], "features": list(x), "squares": squares.clip(lower=0),
+                                "cells": pdf["cells"]})
+
+    return normal.mapInPandas(solve_batches, "id long, features array<double>, squares double, cells long")
+
+
+def half_step_rmse(factors: DataFrame) -> float:
+    """Root mean squared error over all cells after a half-step."""
+    return float(factors.agg(F.sqrt(F.sum("squares") / F.sum("cells"))).first()[0])
+
+
+def als_half_step(cells: DataFrame, fixed: DataFrame, solve_for: str, n_fixed: int, reg: float,
+                  rank: int) -> DataFrame:
+    """Regularised least squares for every id on one side given the other side:
+    ``(sum y y^T + reg * n_fixed * I) x = sum r y`` over the id's cells, where
+    ``n_fixed`` is the number of ids on the fixed side."""
+    ridge = reg * n_fixed * np.eye(rank)
+    return half_step(cells, fixed, solve_for, n_fixed, rank,
+                     lambda gram, target, _: np.linalg.solve(gram + ridge, target[:, :, None])[:, :, 0])
+
+
+def uv_half_step(cells: DataFrame, mine: DataFrame, fixed: DataFrame, solve_for: str, n_fixed: int, rank: int,
+                 coords: range, zero: float = 0.0) -> DataFrame:
+    """Best value of each of ``coords`` in turn for every id on one side, all else fixed.
+
+    Coordinate ``s`` becomes ``sum w_s e / sum w_s^2``, where ``w`` is the other side's
+    factor and ``e`` the rating less what the other coordinates predict.  A denominator
+    of at most ``zero`` gives 1.  ``mine`` has the side's factors so far.
+    """
+
+    def update(gram: np.ndarray, target: np.ndarray, start: np.ndarray) -> np.ndarray:
+        x = start.copy()
+        for s in coords:
+            size = gram[:, s, s]
+            rest = target[:, s] - np.einsum("na,na->n", gram[:, s], x) + size * x[:, s]
+            x[:, s] = np.where(size > zero, rest / np.where(size > zero, size, 1.0), 1.0)
+        return x
+
+    return half_step(cells, fixed, solve_for, n_fixed, rank, update, mine)

@@ -8,8 +8,11 @@ finished iteration.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ from quarry.sources.tables import read_table
 ALS_RANK, ALS_ITERATIONS, ALS_REG = 10, 5, 0.01
 UV_RANK, UV_ITERATIONS = 3, 5
 TOP_N = 10
+# Pieces into which a user's ratings are cut when items are compared.
+RATING_PIECES = 8
 
 
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,59 +81,47 @@ def _history(spark: SparkSession, run_dir: str, upto: int) -> DataFrame:
     return spark.read.parquet(*paths) if paths else spark.createDataFrame([], "iteration int, rmse double")
 
 
-def als_fit(cells: DataFrame, run_dir: str, rank: int = ALS_RANK, iterations: int = ALS_ITERATIONS,
-            reg: float = ALS_REG) -> Fit:
-    """ALS with the penalty scaled by the size of the fixed side.
+def _iterate(cells: DataFrame, run_dir: str, rank: int, iterations: int, start: Callable[[], tuple],
+             step: Callable[[DataFrame, DataFrame, str, int], DataFrame]) -> Fit:
+    """Solve users, then items, ``iterations`` times; each reads the cells twice.
 
-    Each iteration solves every user from the current item factors, then every
-    item from the new user factors, then records the training RMSE.
+    ``start`` gives the first user and item factors; ``step`` solves one side, given
+    its factors so far, the other side's, its id column and the other side's size.
+    Every finished iteration is written with its training RMSE.
     """
     spark = cells.sparkSession
     n_users, n_items = _sizes(cells)
-    start = min(_finished(spark, run_dir), iterations)
-    if start:
-        items = spark.read.parquet(f"{run_dir}/iter={start}/items")
-        users = spark.read.parquet(f"{run_dir}/iter={start}/users")
+    done = min(_finished(spark, run_dir), iterations)
+    if done:
+        users, items = (spark.read.parquet(f"{run_dir}/iter={done}/{side}") for side in ("users", "items"))
     else:
-        items, users = fz.initial_item_factors(cells, rank), None
-    for it in range(start + 1, iterations + 1):
-        users = save(fz.als_half_step(cells, items, "user_id", n_items, reg, rank), f"{run_dir}/iter={it}/users")
-        items = save(fz.als_half_step(cells, users, "item_id", n_users, reg, rank), f"{run_dir}/iter={it}/items")
-        err = fz.rmse(cells, users, items, n_users, n_items, rank)
-        spark.createDataFrame([(it, err)], "iteration int, rmse double").write.mode("overwrite") \
+        users, items = start()
+    for it in range(done + 1, iterations + 1):
+        users = save(step(users, items, "user_id", n_items), f"{run_dir}/iter={it}/users")
+        items = save(step(items, users, "item_id", n_users), f"{run_dir}/iter={it}/items")
+        spark.createDataFrame([(it, fz.half_step_rmse(items))], "iteration int, rmse double").write.mode("overwrite") \
             .parquet(f"{run_dir}/iter={it}/rmse")
-    return Fit(users, items, _history(spark, run_dir, iterations), cells, n_users, n_items, rank)
+    return Fit(users.select("id", "features"), items.select("id", "features"), _history(spark, run_dir, iterations),
+               cells, n_users, n_items, rank)
+
+
+def als_fit(cells: DataFrame, run_dir: str, rank: int = ALS_RANK, iterations: int = ALS_ITERATIONS,
+            reg: float = ALS_REG) -> Fit:
+    """ALS from deterministic item factors, with the penalty scaled by the size of the fixed side."""
+    return _iterate(cells, run_dir, rank, iterations, lambda: (None, fz.initial_item_factors(cells, rank)),
+                    lambda _, fixed, key, n_fixed: fz.als_half_step(cells, fixed, key, n_fixed, reg, rank))
 
 
 def uv_fit(cells: DataFrame, run_dir: str, rank: int = UV_RANK, iterations: int = UV_ITERATIONS,
-           freeze_last: bool = True) -> Fit:
+           freeze_last: bool = True, zero: float = 0.0) -> Fit:
     """UV decomposition by coordinate descent from an all-ones start.
 
-    Each iteration updates the users' coordinates one at a time, then the
-    items', then records the training RMSE.  With ``freeze_last`` the last
-    coordinate stays 1 on both sides.
+    Each iteration updates the users' coordinates one at a time, then the items'.
+    With ``freeze_last`` the last coordinate stays 1 on both sides.
     """
-    spark = cells.sparkSession
-    n_users, n_items = _sizes(cells)
-    start = min(_finished(spark, run_dir), iterations)
-    if start:
-        users = spark.read.parquet(f"{run_dir}/iter={start}/users")
-        items = spark.read.parquet(f"{run_dir}/iter={start}/items")
-    else:
-        users = cut(fz.constant_factors(cells.select(F.col("user_id").alias("id")).distinct(), rank))
-        items = cut(fz.constant_factors(cells.select(F.col("item_id").alias("id")).distinct(), rank))
     coords = range(rank - 1 if freeze_last else rank)
-    for it in range(start + 1, iterations + 1):
-        for s in coords:
-            users = cut(fz.uv_update(cells, users, items, "user", s, n_users, n_items, rank))
-        for s in coords:
-            items = cut(fz.uv_update(cells, users, items, "item", s, n_users, n_items, rank))
-        users = save(users, f"{run_dir}/iter={it}/users")
-        items = save(items, f"{run_dir}/iter={it}/items")
-        err = fz.rmse(cells, users, items, n_users, n_items, rank)
-        spark.createDataFrame([(it, err)], "iteration int, rmse double").write.mode("overwrite") \
-            .parquet(f"{run_dir}/iter={it}/rmse")
-    return Fit(users, items, _history(spark, run_dir, iterations), cells, n_users, n_items, rank)
+    return _iterate(cells, run_dir, rank, iterations, lambda: (_ones(cells, "user_id", rank), _ones(cells, "item_id", rank)),
+                    lambda mine, fixed, key, n_fixed: fz.uv_half_step(cells, mine, fixed, key, n_fixed, rank, coords, zero))
 
 
 def _write_fit(fit: Fit, out: str) -> None:
@@ -141,10 +134,11 @@ def _factor_table(fit: Fit) -> DataFrame:
             .unionByName(fit.items.select(F.lit("item").alias("side"), "id", "features")))
 
 
-def als_factorisation_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def als_factorisation_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rank: int = ALS_RANK,
+                          iterations: int = ALS_ITERATIONS, reg: float = ALS_REG) -> DataFrame:
     """ALS (rank 10, 5 iterations, λ = 0.01): RMSE after each iteration."""
     out = out_dir or new_run_dir(spark, "als")
-    fit = als_fit(_cells(spark, tables_dir), f"{out}/iterations")
+    fit = als_fit(_cells(spark, tables_dir), f"{out}/iterations", rank, iterations, reg)
     _write_fit(fit, out)
     return fit.history
 
@@ -159,13 +153,14 @@ def als_user_half_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = _cells(spark, tables_dir)
     _, n_items = _sizes(cells)
     users = fz.als_half_step(cells, fz.initial_item_factors(cells, ALS_RANK), "user_id", n_items, ALS_REG, ALS_RANK)
-    return users.withColumnRenamed("id", "user_id")
+    return users.select(F.col("id").alias("user_id"), "features")
 
 
-def uv_decomposition_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def uv_decomposition_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rank: int = UV_RANK,
+                         iterations: int = UV_ITERATIONS) -> DataFrame:
     """UV decomposition (rank 3, last coordinate frozen): RMSE per iteration."""
     out = out_dir or new_run_dir(spark, "uv")
-    fit = uv_fit(_cells(spark, tables_dir), f"{out}/iterations")
+    fit = uv_fit(_cells(spark, tables_dir), f"{out}/iterations", rank, iterations)
     _write_fit(fit, out)
     return fit.history
 
@@ -189,12 +184,15 @@ def _ones(cells: DataFrame, key: str, rank: int) -> DataFrame:
     return fz.constant_factors(cells.select(F.col(key).alias("id")).distinct(), rank)
 
 
+def _first_coordinate(cells: DataFrame, side: str, fixed: DataFrame, n_fixed: int) -> DataFrame:
+    """All-ones factors of one side after the update of their first coordinate."""
+    return fz.uv_half_step(cells, _ones(cells, side, UV_RANK), fixed, side, n_fixed, UV_RANK, range(1))
+
+
 def uv_user_coordinate_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First UV step from all-ones factors: each user's best first coordinate."""
     cells = _cells(spark, tables_dir)
-    n_users, n_items = _sizes(cells)
-    users = fz.uv_update(cells, _ones(cells, "user_id", UV_RANK), _ones(cells, "item_id", UV_RANK),
-                         "user", 0, n_users, n_items, UV_RANK)
+    users = _first_coordinate(cells, "user_id", _ones(cells, "item_id", UV_RANK), _sizes(cells)[1])
     return users.select(F.col("id").alias("user_id"), F.col("features")[0].alias("coord0"))
 
 
@@ -202,10 +200,8 @@ def uv_item_coordinate_update(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each item's best first coordinate after the users' first coordinates moved."""
     cells = _cells(spark, tables_dir)
     n_users, n_items = _sizes(cells)
-    ones_items = cut(_ones(cells, "item_id", UV_RANK))
-    users = cut(fz.uv_update(cells, _ones(cells, "user_id", UV_RANK), ones_items, "user", 0,
-                             n_users, n_items, UV_RANK))
-    items = fz.uv_update(cells, users, ones_items, "item", 0, n_users, n_items, UV_RANK)
+    users = cut(_first_coordinate(cells, "user_id", _ones(cells, "item_id", UV_RANK), n_items))
+    items = _first_coordinate(cells, "item_id", users, n_users)
     return items.select(F.col("id").alias("item_id"), F.col("features")[0].alias("coord0"))
 
 
@@ -215,47 +211,106 @@ def uv_top_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_unrated(fit, TOP_N)
 
 
-def top_unrated(fit: Fit, n: int, block_items: int = 4096) -> DataFrame:
-    """Exact top-``n`` unrated items per user by predicted score.
+def top_unrated(fit: Fit, n: int, block_users: int = 1024, block_items: int = 4096) -> DataFrame:
+    """Exact top-``n`` unrated items per user by predicted score, ties to the lower item_id.
 
-    Items are split into blocks of at most ``block_items`` factor rows; each
-    block is one broadcast row.  For every user and block a vectorised NumPy
-    pass keeps that block's best ``n + rated`` items (enough to leave ``n``
-    after removing the user's rated ones), so no user-item pair table is ever
-    materialised.  Rated cells are then removed with an anti-join and the best
-    ``n`` per user kept.
+    Users and items are packed into blocks, and every pair of blocks is one matrix
+    product.  Rated items are struck out within it, so ``n`` rows per user and item
+    block leave it.
     """
-    import numpy as np
-    import pandas as pd
-
-    rated = fit.cells.groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("n_rated"))
-    users = fit.users.join(rated, "id")
-    blocks = (fit.items.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(max(1, -(-fit.n_items // block_items)))))
-              .groupBy("block").agg(F.collect_list("id").alias("ids"), F.collect_list("features").alias("feats")))
-    pairs = users.join(F.broadcast(blocks), how="inner", on=F.lit(True))
-
-    def best(batches):
-        for pdf in batches:
-            out_u, out_i, out_s = [], [], []
-            for uid, uf, k, ids, feats in zip(pdf["id"], pdf["features"], pdf["n_rated"], pdf["ids"], pdf["feats"]):
-                ids = np.asarray(ids, dtype=np.int64)
-                scores = np.stack(feats) @ np.asarray(uf, dtype=float)
-                keep = min(len(ids), n + int(k))
-                order = np.lexsort((ids, -scores))[:keep]
-                out_u.extend([uid] * keep)
-                out_i.extend(ids[order].tolist())
-                out_s.extend(scores[order].tolist())
-            yield pd.DataFrame({"user_id": np.asarray(out_u, dtype=np.int64),
-                                "item_id": np.asarray(out_i, dtype=np.int64), "prediction": out_s})
-
-    cand = pairs.select("id", "features", "n_rated", "ids", "feats").mapInPandas(
-        best, "user_id long, item_id long, prediction double")
-    unrated = cand.join(fit.cells.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    rated = fit.cells.groupBy(F.col("user_id").alias("id")).agg(F.collect_list("item_id").alias("rated"))
+    fields = "ids array<bigint>, factors binary, owners array<int>, rated array<bigint>"
+
+    def pack(size: int):
+        def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for k in range(0, len(batch), size):
+                    part = batch.iloc[k:k + size].sort_values("id")
+                    lists = [np.asarray(x, np.int64) for x in part["rated"]]
+                    yield pd.DataFrame({
+                        "ids": [part["id"].to_numpy()], "factors": [np.stack(part["features"]).tobytes()],
+                        "owners": [np.repeat(np.arange(len(part), dtype=np.int32), [len(x) for x in lists])],
+                        "rated": [np.concatenate(lists)]})
+        return blocks
+
+    users = fit.users.join(rated, "id").mapInPandas(pack(block_users), fields)
+    items = (fit.items.withColumn("rated", F.array().cast("array<bigint>")).mapInPandas(pack(block_items), fields)
+             .select(F.col("ids").alias("items"), F.col("factors").alias("item_factors")))
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for ids, factors, owners, rated, items, item_factors in batch.itertuples(index=False):
+                scores = np.frombuffer(factors).reshape(len(ids), -1) @ np.frombuffer(item_factors).reshape(len(items), -1).T
+                at = np.minimum(np.searchsorted(items, rated), len(items) - 1)
+                here = items[at] == rated
+                scores[owners[here], at[here]] = -np.inf
+                rows = np.arange(len(ids))
+                for _ in range(min(n, len(items))):
+                    top = scores.argmax(axis=1)
+                    found = scores[rows, top]
+                    left = found > -np.inf
+                    yield pd.DataFrame({"user_id": ids[left], "item_id": items[top[left]], "prediction": found[left]})
+                    scores[rows, top] = -np.inf
+
+    scored = cut(users).crossJoin(cut(items)).mapInPandas(best, "user_id long, item_id long, prediction double")
     w = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("item_id").asc())
-    ranked = unrated.withColumn("place", F.row_number().over(w)).filter(F.col("place") <= n)
+    ranked = scored.withColumn("place", F.row_number().over(w)).filter(F.col("place") <= n)
     return ranked.select("user_id", "place", "item_id", "prediction")
 
 
+def rating_model_comparison_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                als_ranks: tuple[int, ...] = (5, 10), penalties: tuple[float, ...] = (0.01, 0.0001),
+                                uv_ranks: tuple[int, ...] = (2, 3), iterations: int = 5) -> DataFrame:
+    """Training and held-out error of both factorisations with several settings.
+
+    The newest cell of every user with two or more is held out.  Cells of items
+    without training cells can't be predicted and don't count.
+    """
+    out = out_dir or new_run_dir(spark, "rating-models")
+    cells = cut(fz.rating_cells(_ratings(spark, tables_dir), keep_id=True))
+    newest = cells.groupBy("user_id").agg(F.max("last_rating_id").alias("last_rating_id"), F.count(F.lit(1)).alias("n")) \
+        .filter("n > 1").drop("n")
+    train = cut(cells.join(newest, ["user_id", "last_rating_id"], "left_anti").select("user_id", "item_id", "rating"))
+    test = cut(cells.join(newest, ["user_id", "last_rating_id"]).select("user_id", "item_id", "rating"))
+    fits = [("als", rank, reg, als_fit(train, f"{out}/als-{rank}-{reg}", rank, iterations, reg))
+            for rank in als_ranks for reg in penalties]
+    fits += [("uv", rank, 0.0, uv_fit(train, f"{out}/uv-{rank}", rank, iterations, zero=1e-9)) for rank in uv_ranks]
+    rows = []
+    for model, rank, reg, fit in fits:
+        train_rmse = fit.history.filter(F.col("iteration") == iterations).first()["rmse"]
+        predicted = fz.predictions(test, fit.users, fit.items, fit.n_users, fit.n_items, rank)
+        rows.append((model, rank, reg, train_rmse, *fz.rmse(predicted)))
+    return save(spark.createDataFrame(rows, "model string, rank int, reg double, train_rmse double, test_cells bigint, "
+                                            "test_rmse double"), f"{out}/comparison")
+
+
+def item_similarity_job(spark: SparkSession, tables_dir: str, min_users: int = 3) -> DataFrame:
+    """Cosine similarity of the centred ratings of every two items that ``min_users`` users rated.
+
+    Users' rating lists are cut into pieces and every two pieces of a user meet in a
+    row, so a user with very many ratings spreads over tasks.
+    """
+    cells = _cells(spark, tables_dir)
+    means = cells.groupBy("user_id").agg(F.avg("rating").alias("mean"))
+    centred = cut(cells.join(means, "user_id").select("user_id", "item_id", (F.col("rating") - F.col("mean")).alias("x")))
+    lengths = cut(centred.groupBy("item_id").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length")))
+    pieces = cut(centred.withColumn("piece", F.pmod(F.xxhash64("item_id"), F.lit(RATING_PIECES)).cast("int"))
+                 .groupBy("user_id", "piece").agg(F.collect_list(F.struct("item_id", "x")).alias("own")))
+    other = pieces.select("user_id", F.col("piece").alias("other_piece"), F.col("own").alias("other"))
+    pairs = (pieces.join(other, "user_id").filter("piece <= other_piece")
+             .select(F.explode("own").alias("a"), "other", (F.col("piece") == F.col("other_piece")).alias("same"))
+             .select("a", F.explode("other").alias("b"), "same")
+             .filter((F.col("a.item_id") < F.col("b.item_id")) | (~F.col("same") & (F.col("a.item_id") != F.col("b.item_id")))))
+    sums = pairs.groupBy(F.least("a.item_id", "b.item_id").alias("item1"), F.greatest("a.item_id", "b.item_id").alias("item2")) \
+        .agg(F.count(F.lit(1)).alias("common_users"), F.sum(F.col("a.x") * F.col("b.x")).alias("dot"))
+    long = lengths.filter(F.col("length") >= 1e-9)
+    return (sums.filter(F.col("common_users") >= min_users)
+            .join(long.select(F.col("item_id").alias("item1"), F.col("length").alias("length1")), "item1")
+            .join(long.select(F.col("item_id").alias("item2"), F.col("length").alias("length2")), "item2")
+            .select("item1", "item2", "common_users",
+                    F.round(F.col("dot") / (F.col("length1") * F.col("length2")), 6).alias("similarity")))
+
+
 def rating_cells_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a stored cell table current by merging one rating day at a time.
 
@@ -319,6 +374,17 @@ FROM valid v JOIN win w USING (user_id, item_id)
 WHERE v.rating_id < w.last_rating_id OR w.rating = 0
 """
 
+ITEM_SIMILARITY_SQL = _CELLS_SQL + """
+, centred AS (SELECT user_id, item_id, rating - avg(rating) OVER (PARTITION BY user_id) AS x FROM cells)
+, lengths AS (SELECT item_id, sqrt(sum(x * x)) AS length FROM centred GROUP BY item_id)
+SELECT a.item_id AS item1, b.item_id AS item2, count(*) AS common_users,
+       round(sum(a.x * b.x) / (any_value(la.length) * any_value(lb.length)), 6) AS similarity
+FROM centred a JOIN centred b ON a.user_id = b.user_id AND a.item_id < b.item_id
+JOIN lengths la ON la.item_id = a.item_id JOIN lengths lb ON lb.item_id = b.item_id
+WHERE la.length >= 1e-9 AND lb.length >= 1e-9
+GROUP BY a.item_id, b.item_id HAVING count(*) >= 3
+"""
+
 INITIAL_FACTORS_SQL = _CELLS_SQL + """
 SELECT item_id, list_transform(range(10), lambda k: ((((item_id * 7919 + (k + 1) * 104729) % 1000) + 1) / 1001)::DOUBLE)
        AS features

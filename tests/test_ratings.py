@@ -1,5 +1,7 @@
 import numpy as np
 
+from helpers import write_table
+
 from quarry.operators import factorization as fz
 from quarry.plans import ratings
 
@@ -58,7 +60,7 @@ def test_als_matches_numpy(spark, tmp_path):
 
 def test_top_unrated_is_exact(spark, tmp_path):
     fit = ratings.uv_fit(_cells(spark), str(tmp_path / "t"), rank=3, iterations=2)
-    top = ratings.top_unrated(fit, 2, block_items=2).collect()
+    top = ratings.top_unrated(fit, 2, block_users=2, block_items=2).collect()
     u = {r.id: np.array(r.features) for r in fit.users.collect()}
     v = {r.id: np.array(r.features) for r in fit.items.collect()}
     for user in u:
@@ -66,3 +68,23 @@ def test_top_unrated_is_exact(spark, tmp_path):
         cands = sorted(((-(u[user] @ v[i]), i) for i in v if i not in rated))[:2]
         got = [(r.place, r.item_id) for r in top if r.user_id == user]
         assert sorted(got) == [(p + 1, i) for p, (_, i) in enumerate(cands)]
+
+
+def test_models_are_compared_on_held_out_cells(spark, tables_dir):
+    rng = np.random.default_rng(8)
+    rows = [(u, i, float(rng.integers(1, 6))) for u in range(1, 13) for i in range(1, 9) if rng.random() < 0.6]
+    rows.append((99, 1, 3.0))  # a single cell, which stays in the training set
+    rows.append((12, 50, 2.0))  # an item without training cells
+    write_table(spark, tables_dir, "ratings", [(k + 1, *r, None) for k, r in enumerate(rows)])
+    got = {(r.model, r.rank, r.reg): r for r in ratings.rating_model_comparison_job(
+        spark, tables_dir, als_ranks=(2,), penalties=(0.01,), uv_ranks=(2,), iterations=2).collect()}
+    last = {u: k for k, (u, _, _) in enumerate(rows)}
+    test = [k for u, k in last.items() if u != 99]
+    cells = spark.createDataFrame([r for k, r in enumerate(rows) if k not in test], "user_id long, item_id long, rating double")
+    fit = ratings.uv_fit(cells, f"{tables_dir}/uv", 2, 2)
+    u, v = ({r.id: np.array(r.features) for r in side.collect()} for side in (fit.users, fit.items))
+    error = lambda part: np.sqrt(np.mean([(r - u[a] @ v[b]) ** 2 for a, b, r in part if b in v]))
+    row = got["uv", 2, 0.0]
+    assert row.test_cells == len(test) - 1 and len(got) == 2
+    assert np.isclose(row.test_rmse, error([rows[k] for k in test]))
+    assert np.isclose(row.train_rmse, error([r for k, r in enumerate(rows) if k not in test]))

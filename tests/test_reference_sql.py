@@ -42,6 +42,7 @@ CASES = {
     "rating_matrix_cells": (ratings.rating_matrix_cells, ratings.RATING_MATRIX_CELLS_SQL),
     "rating_row_quarantine": (ratings.rating_row_quarantine, ratings.RATING_ROW_QUARANTINE_SQL),
     "rating_cells_merge": (ratings.rating_cells_merge, ratings.RATING_CELLS_MERGE_SQL),
+    "item_similarity_job": (ratings.item_similarity_job, ratings.ITEM_SIMILARITY_SQL),
     "initial_factors": (ratings.initial_factors, ratings.INITIAL_FACTORS_SQL),
     "uv_user_coordinate_update": (ratings.uv_user_coordinate_update, ratings.UV_USER_COORDINATE_UPDATE_SQL),
     "uv_item_coordinate_update": (ratings.uv_item_coordinate_update, ratings.UV_ITEM_COORDINATE_UPDATE_SQL),
