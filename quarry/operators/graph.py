@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.spectral import fiedler
-from quarry.runtime import cut, join_unique, list_dir, path_exists, release, save
+from quarry.runtime import claim_run, cut, finished_rounds, join_unique, release, save
 
 # ------------------------------------------------------------------ links
 
@@ -86,9 +86,8 @@ def hits(edges: DataFrame, rounds: int, run_dir: str, tolerance: float | None =
     if rounds < 1:
         raise ValueError("HITS needs at least one round")
     spark = edges.sparkSession
-    done = [int(n.split("=")[1]) for n in list_dir(spark, run_dir) if n.startswith("round=")
-            and path_exists(spark, f"{run_dir}/{n}/done/_SUCCESS")]
-    start = min(max(done), rounds) if done else 0
+    claim_run(run_dir, edges)
+    start = finished_rounds(spark, run_dir, "round", "done", rounds)
     if start:
         auth = spark.read.parquet(f"{run_dir}/round={start}/authority")
         hub = spark.read.parquet(f"{run_dir}/round={start}/hub")
@@ -122,6 +121,44 @@ def _max_change(a0: DataFrame, a1: DataFrame, h0: DataFrame, h1: DataFrame) -> f
     return float(both.agg(F.max(change)).first()[0] or 0.0)
 
 
+def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every ``node`` that can be reached from ``seeds`` along the edges, the seeds included."""
+    reached = cut(seeds.select("node").distinct())
+    newest = cut(reached)
+    while not newest.isEmpty():
+        found = cut(edges.join(newest.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node")).distinct()
+                    .join(reached, "node", "left_anti"))
+        more = cut(reached.unionByName(found))
+        release(reached, newest)
+        reached, newest = more, found
+    return reached
+
+
+# -------------------------------------------------------------- PageRank
+
+def pagerank(edges: DataFrame, rounds: int, run_dir: str, damping: float = 0.85) -> DataFrame:
+    """PageRank of every node after ``rounds`` rounds; scores add up to 1.
+
+    Nodes without out-edges share their score among all nodes.  Every round is
+    written under ``run_dir``, and a later call resumes after the last finished one.
+    """
+    spark = edges.sparkSession
+    claim_run(run_dir, edges, damping)
+    nodes = cut(degree_profile(edges).select("node", "out_degree"))
+    total = nodes.count()
+    start = finished_rounds(spark, run_dir, "round", "scores", rounds)
+    scores = (spark.read.parquet(f"{run_dir}/round={start}/scores") if start
+              else nodes.withColumn("score", F.lit(1.0) / F.lit(total)))
+    for r in range(start + 1, rounds + 1):
+        sent = scores.filter("out_degree > 0").select("node", (F.col("score") / F.col("out_degree")).alias("score"))
+        idle = F.broadcast(scores.agg(F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("score"))), F.lit(0.0)).alias("_idle")))
+        received = _propagate(edges, sent, forward=True)
+        score = F.lit((1 - damping) / max(total, 1)) + damping * (F.coalesce("score", F.lit(0.0)) + F.col("_idle") / F.lit(total))
+        scores = save(nodes.join(received, "node", "left").crossJoin(idle).select("node", "out_degree", score.alias("score")),
+                      f"{run_dir}/round={r}/scores")
+    return scores.select("node", "score")
+
+
 # ------------------------------------------------------------- undirected
 
 def simple_edges(pairs: DataFrame) -> DataFrame:
@@ -222,16 +259,18 @@ def component_sizes(components: DataFrame) -> DataFrame:
 ZERO_TOL = 1e-9
 
 
-def fiedler_vector(nodes: DataFrame, edges: DataFrame, tol: float = 1e-7) -> DataFrame:
+def fiedler_vector(nodes: DataFrame, edges: DataFrame, tol: float = 1e-7, normalised: bool = False) -> DataFrame:
     """Unit eigenvector of the second-smallest eigenvalue of L = D - A on a connected graph.
 
+    If ``normalised``, of I - D^(-1/2) A D^(-1/2) instead.
+
     Returns ``node, value, eigenvalue``; the lowest node with ``|value| > 1e-9`` is
     positive.  ``tol`` bounds the norm of the residual.
     """
     degrees = cut(node_degrees(nodes, edges))
     if degrees.count() < 2:
         raise ValueError("a Fiedler vector needs at least two nodes")
-    x = cut(fiedler(degrees, edges, tol))
+    x = cut(fiedler(degrees, edges, tol, normalised))
     first = x.filter(F.abs("value") > ZERO_TOL).orderBy("node").select("value").first()
     sign = -1.0 if first is not None and first[0] < 0 else 1.0
     return x.select("node", (F.col("value") * F.lit(sign)).alias("value"), "eigenvalue")

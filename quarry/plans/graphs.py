@@ -17,6 +17,8 @@ from quarry.sources.tables import read_table
 HITS_ROUNDS = 10
 HITS_TOLERANCE = 1e-9
 HITS_MAX_ROUNDS = 500
+TOPIC_SEEDS = (1, 2, 3, 4, 5)
+PAGERANK_ROUNDS, DAMPING = 20, 0.85
 CONNECTORS = (1, 2, 3, 4, 5)
 SPECTRAL_K = 4
 
@@ -76,6 +78,24 @@ def hits_until_converged(spark: SparkSession, tables_dir: str, out_dir: str | No
     return scores.withColumn("rounds", F.lit(done))
 
 
+def hits_personalised(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      seeds: tuple[int, ...] = TOPIC_SEEDS, rounds: int = HITS_ROUNDS) -> DataFrame:
+    """HITS scores within the pages that can be reached from seed pages."""
+    out = out_dir or new_run_dir(spark, "hits-topic")
+    edges = _edges(spark, tables_dir)
+    scope = g.reachable(edges, spark.createDataFrame([(seed,) for seed in seeds], "node bigint"))
+    inside = cut(edges.join(scope.withColumnRenamed("node", "src"), "src", "left_semi"))
+    scores, _ = g.hits(inside, rounds, f"{out}/rounds")
+    return scores
+
+
+def pagerank_scores_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        rounds: int = PAGERANK_ROUNDS, damping: float = DAMPING) -> DataFrame:
+    """PageRank of every page after twenty rounds, each of them written."""
+    out = out_dir or new_run_dir(spark, "pagerank")
+    return g.pagerank(_edges(spark, tables_dir), rounds, f"{out}/rounds", damping)
+
+
 def top_authorities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty highest authority scores after ten rounds, with in-degrees."""
     edges = _edges(spark, tables_dir)
@@ -140,6 +160,14 @@ def fiedler_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.fiedler_vector(nodes, edges)
 
 
+def fiedler_vector_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fiedler vector of the normalised Laplacian, in which people with many ties weigh no more than others."""
+    nodes, edges = _largest_component_graph(spark, tables_dir)
+    if edges.isEmpty():
+        return spark.createDataFrame([], "node bigint, value double, eigenvalue double")
+    return g.fiedler_vector(nodes, edges, tol=5e-9, normalised=True)
+
+
 def spectral_bisection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sign split of the largest component by its Fiedler vector."""
     nodes, edges = _largest_component_graph(spark, tables_dir)
@@ -206,6 +234,24 @@ HITS_SCORES_JOB_SQL = _hits_rounds_sql(HITS_ROUNDS)
 
 HITS_FIRST_ROUND_SQL = _hits_rounds_sql(1)
 
+
+def _pagerank_sql(rounds: int) -> str:
+    """PageRank unrolled into one materialised CTE per round."""
+    parts = [_DISTINCT_LINKS_SQL, """
+, deg AS MATERIALIZED (SELECT node, sum(o) AS out_degree FROM
+    (SELECT src AS node, 1 AS o FROM dl UNION ALL SELECT dst, 0 FROM dl) GROUP BY node)
+, p0 AS (SELECT node, out_degree, 1.0::DOUBLE / (SELECT count(*) FROM deg) AS score FROM deg)"""]
+    for r in range(1, rounds + 1):
+        parts.append(f"""
+, s{r} AS (SELECT dl.dst AS node, sum(p.score / p.out_degree) AS score FROM dl JOIN p{r-1} p ON dl.src = p.node GROUP BY dl.dst)
+, p{r} AS MATERIALIZED (SELECT deg.node, out_degree, 0.15 / (SELECT count(*) FROM deg) + 0.85 * (coalesce(s.score, 0)
+    + (SELECT coalesce(sum(score), 0) FROM p{r-1} WHERE out_degree = 0) / (SELECT count(*) FROM deg)) AS score
+  FROM deg LEFT JOIN s{r} s ON deg.node = s.node)""")
+    return "".join(parts) + f"\nSELECT node, score FROM p{rounds}"
+
+
+PAGERANK_SCORES_JOB_SQL = _pagerank_sql(PAGERANK_ROUNDS)
+
 _FRIEND_GRAPH_SQL = """
 WITH fe AS (
   SELECT DISTINCT least(src, dst) AS src, greatest(src, dst) AS dst FROM friend_edges

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import utc_day
 from quarry.operators import factorization as fz
-from quarry.runtime import cut, list_dir, new_run_dir, path_exists, save
+from quarry.runtime import claim_run, cut, finished_rounds, new_run_dir, save
 from quarry.sources import sinks
 from quarry.sources.days import new_days, record_days
 from quarry.sources.tables import read_table
@@ -70,18 +70,12 @@ def _sizes(cells: DataFrame) -> tuple[int, int]:
     return int(row[0]), int(row[1])
 
 
-def _finished(spark: SparkSession, run_dir: str) -> int:
-    done = [int(n.split("=")[1]) for n in list_dir(spark, run_dir) if n.startswith("iter=")
-            and path_exists(spark, f"{run_dir}/{n}/rmse/_SUCCESS")]
-    return max(done) if done else 0
-
-
 def _history(spark: SparkSession, run_dir: str, upto: int) -> DataFrame:
     paths = [f"{run_dir}/iter={i}/rmse" for i in range(1, upto + 1)]
     return spark.read.parquet(*paths) if paths else spark.createDataFrame([], "iteration int, rmse double")
 
 
-def _iterate(cells: DataFrame, run_dir: str, rank: int, iterations: int, start: Callable[[], tuple],
+def _iterate(cells: DataFrame, run_dir: str, rank: int, iterations: int, settings: tuple, start: Callable[[], tuple],
              step: Callable[[DataFrame, DataFrame, str, int], DataFrame]) -> Fit:
     """Solve users, then items, ``iterations`` times; each reads the cells twice.
 
@@ -91,7 +85,8 @@ def _iterate(cells: DataFrame, run_dir: str, rank: int, iterations: int, start:
     """
     spark = cells.sparkSession
     n_users, n_items = _sizes(cells)
-    done = min(_finished(spark, run_dir), iterations)
+    claim_run(run_dir, cells, *settings)
+    done = finished_rounds(spark, run_dir, "iter", "rmse", iterations)
     if done:
         users, items = (spark.read.parquet(f"{run_dir}/iter={done}/{side}") for side in ("users", "items"))
     else:
@@ -108,7 +103,7 @@ def _iterate(cells: DataFrame, run_dir: str, rank: int, iterations: int, start:
 def als_fit(cells: DataFrame, run_dir: str, rank: int = ALS_RANK, iterations: int = ALS_ITERATIONS,
             reg: float = ALS_REG) -> Fit:
     """ALS from deterministic item factors, with the penalty scaled by the size of the fixed side."""
-    return _iterate(cells, run_dir, rank, iterations, lambda: (None, fz.initial_item_factors(cells, rank)),
+    return _iterate(cells, run_dir, rank, iterations, ("als", rank, reg), lambda: (None, fz.initial_item_factors(cells, rank)),
                     lambda _, fixed, key, n_fixed: fz.als_half_step(cells, fixed, key, n_fixed, reg, rank))
 
 
@@ -120,7 +115,8 @@ def uv_fit(cells: DataFrame, run_dir: str, rank: int = UV_RANK, iterations: int
     With ``freeze_last`` the last coordinate stays 1 on both sides.
     """
     coords = range(rank - 1 if freeze_last else rank)
-    return _iterate(cells, run_dir, rank, iterations, lambda: (_ones(cells, "user_id", rank), _ones(cells, "item_id", rank)),
+    return _iterate(cells, run_dir, rank, iterations, ("uv", rank, freeze_last, zero),
+                    lambda: (_ones(cells, "user_id", rank), _ones(cells, "item_id", rank)),
                     lambda mine, fixed, key, n_fixed: fz.uv_half_step(cells, mine, fixed, key, n_fixed, rank, coords, zero))
 
 

@@ -112,6 +112,24 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def claim_run(run_dir: str, rows: DataFrame, *settings) -> None:
+    """Bind a run folder to its input rows and settings, so that a later call can't resume another run's rounds."""
+    spark = rows.sparkSession
+    sums = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    mark = repr((*sums, *settings))
+    if path_exists(spark, f"{run_dir}/input/_SUCCESS"):
+        if spark.read.text(f"{run_dir}/input").first()[0] != mark:
+            raise ValueError(f"{run_dir} holds a run over other data or with other settings; choose a new folder")
+    else:
+        spark.createDataFrame([(mark,)], "value string").coalesce(1).write.mode("overwrite").text(f"{run_dir}/input")
+
+
+def finished_rounds(spark: SparkSession, run_dir: str, prefix: str, last: str, at_most: int) -> int:
+    """The latest round ``{prefix}=N`` up to ``at_most`` whose table ``last`` was written in full; 0 if none."""
+    return max((n for n in (int(name.split("=")[1]) for name in list_dir(spark, run_dir) if name.startswith(f"{prefix}="))
+                if n <= at_most and path_exists(spark, f"{run_dir}/{prefix}={n}/{last}/_SUCCESS")), default=0)
+
+
 def maybe_broadcast(df: DataFrame, rows: int, bytes_per_row: int) -> DataFrame:
     """Hint a broadcast only when the counted size fits under the limit."""
     if rows * bytes_per_row <= BROADCAST_LIMIT_BYTES:

@@ -1,4 +1,7 @@
+from datetime import datetime
+
 import numpy as np
+import pytest
 from helpers import write_table
 
 from quarry.operators import graph as g
@@ -85,3 +88,31 @@ def test_friend_degrees_keep_self_loop_people(spark, tables_dir):
     write_table(spark, tables_dir, "friend_edges", [(1, 2), (2, 1), (1, 2), (3, 3), (2, 4)])
     got = {r.node: r.degree for r in graphs.friend_node_degrees(spark, tables_dir).collect()}
     assert got == {1: 1, 2: 2, 3: 0, 4: 1}
+
+
+def test_topic_scores_cover_reachable_pages(spark, tables_dir):
+    rows = [(1, 10), (10, 11), (11, 1), (11, 12), (20, 1), (20, 21), (3, None)]
+    write_table(spark, tables_dir, "links", [(a, b, datetime(2026, 3, 1)) for a, b in rows])
+    got = graphs.hits_personalised(spark, tables_dir).collect()
+    want, _ = g.hits(_edges(spark, rows[:4]), 10, f"{tables_dir}/want")
+    assert sorted(got) == sorted(want.collect())
+    assert graphs.hits_personalised(spark, tables_dir, seeds=(12, 77)).count() == 0
+
+
+def test_a_run_folder_serves_one_input(spark, tmp_path):
+    g.pagerank(_edges(spark, [(1, 2), (2, 1)]), 1, str(tmp_path / "run"))
+    with pytest.raises(ValueError):
+        g.pagerank(_edges(spark, [(1, 2), (2, 3)]), 1, str(tmp_path / "run"))
+
+
+def test_normalised_fiedler_vector(spark, tables_dir):
+    write_table(spark, tables_dir, "friend_edges", [*CLIQUES, (40, 41), (1, 1)])
+    x = {r.node: (r.value, r.eigenvalue) for r in graphs.fiedler_vector_normalized(spark, tables_dir).collect()}
+    ties = np.zeros((12, 12))
+    for a, b in CLIQUES:
+        ties[a - 1, b - 1] = ties[b - 1, a - 1] = 1
+    size = np.sqrt(ties.sum(axis=1))
+    laplacian = np.eye(12) - ties / np.outer(size, size)
+    vector = np.array([x[k + 1][0] for k in range(12)])
+    assert abs(np.linalg.eigvalsh(laplacian)[1] - x[1][1]) < 1e-9 and abs(vector @ size) < 1e-8
+    assert np.linalg.norm(laplacian @ vector - x[1][1] * vector) <= 1e-8 and vector[0] > 0

@@ -36,6 +36,7 @@ CASES = {
     "link_adjacency_lists": (graphs.link_adjacency_lists, graphs.LINK_ADJACENCY_LISTS_SQL),
     "link_degree_profile": (graphs.link_degree_profile, graphs.LINK_DEGREE_PROFILE_SQL),
     "hits_scores_job": (graphs.hits_scores_job, graphs.HITS_SCORES_JOB_SQL),
+    "pagerank_scores_job": (graphs.pagerank_scores_job, graphs.PAGERANK_SCORES_JOB_SQL),
     "friend_graph_laplacian": (graphs.friend_graph_laplacian, graphs.FRIEND_GRAPH_LAPLACIAN_SQL),
     "friend_graph_minus_connectors": (graphs.friend_graph_minus_connectors,
                                       graphs.FRIEND_GRAPH_MINUS_CONNECTORS_SQL),
