@@ -78,12 +78,8 @@ def minimum_spanning_tree(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return cut(result.distinct())
 
 
-def single_linkage(sample: DataFrame, k: int) -> DataFrame:
-    """Single-linkage clusters of the sample, ``point_id, cluster_id``, numbered
-    0..k-1 by their lowest member id; merging stops at ``k`` clusters."""
-    nodes = cut(sample.select(F.col("point_id").alias("node")))
-    dist = cut(pair_distances(sample))
-    tree = minimum_spanning_tree(nodes, dist)
+def cut_tree(nodes: DataFrame, tree: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Clusters ``point_id, cluster_id`` left without the tree's ``k - 1`` heaviest edges, and these edges."""
     heaviest = cut(tree.orderBy(F.col("distance").desc(), F.col("id1").desc(), F.col("id2").desc())
                    .limit(max(k - 1, 0)))
     kept = cut(tree.join(heaviest, ["id1", "id2"], "left_anti")
@@ -91,7 +87,41 @@ def single_linkage(sample: DataFrame, k: int) -> DataFrame:
     comps = connected_components(nodes, kept)
     labels = comps.select("component").distinct()
     numbered = labels.withColumn("cluster_id", (F.row_number().over(Window.orderBy("component")) - 1).cast("int"))
-    return comps.join(F.broadcast(numbered), "component").select(F.col("node").alias("point_id"), "cluster_id")
+    return comps.join(F.broadcast(numbered), "component").select(F.col("node").alias("point_id"), "cluster_id"), heaviest
+
+
+def single_linkage(sample: DataFrame, k: int) -> DataFrame:
+    """Single-linkage clusters of the sample, ``point_id, cluster_id``, numbered
+    0..k-1 by their lowest member id; merging stops at ``k`` clusters."""
+    nodes = cut(sample.select(F.col("point_id").alias("node")))
+    return cut_tree(nodes, minimum_spanning_tree(nodes, cut(pair_distances(sample))), k)[0]
+
+
+def single_linkage_range(sample: DataFrame, ks: range) -> tuple[DataFrame, dict[int, float]]:
+    """Clusters ``k, point_id, cluster_id`` for every ``k`` in ``ks`` the sample is large enough for.
+
+    The tree is cut once, for the largest ``k``.  Fewer clusters arise by putting the
+    lightest of the cut edges back, at most ``max(ks) - 1`` of them.  The second result
+    is the smallest distance between two clusters for each ``k``.
+    """
+    nodes = cut(sample.select(F.col("point_id").alias("node")))
+    tree = minimum_spanning_tree(nodes, cut(pair_distances(sample)))
+    finest, removed = cut_tree(nodes, tree, max(ks))
+    finest = cut(finest)
+    ends = [finest.select(F.col("point_id").alias(end), F.col("cluster_id").alias(f"c{end[-1]}")) for end in ("id1", "id2")]
+    edges = sorted(removed.join(ends[0], "id1").join(ends[1], "id2").select("distance", "id1", "id2", "c1", "c2").collect(), reverse=True)
+    rows, gaps = [], {}
+    for k in (k for k in ks if 2 <= k <= len(edges) + 1):
+        label = list(range(len(edges) + 1))
+        for edge in edges[k - 1:]:
+            a, b = sorted((label[edge.c1], label[edge.c2]))
+            label = [a if x == b else x for x in label]
+        number = {x: n for n, x in enumerate(sorted(set(label)))}
+        rows += [(k, c, number[x]) for c, x in enumerate(label)]
+        gaps[k] = edges[k - 2].distance
+    merged = sample.sparkSession.createDataFrame(rows, "k int, _finest int, cluster_id int")
+    return (finest.withColumnRenamed("cluster_id", "_finest").join(F.broadcast(merged), "_finest")
+            .select("k", "point_id", "cluster_id"), gaps)
 
 
 def centroids(members: DataFrame) -> DataFrame:
@@ -110,11 +140,11 @@ def representatives(members: DataFrame, n: int) -> DataFrame:
     chosen = [cut(first)]
     pool = cut(members.join(first.select("cluster_id", F.col("x").alias("rx"), F.col("y").alias("ry")), "cluster_id")
                .withColumn("near", euclid(F.col("x"), F.col("y"), F.col("rx"), F.col("ry"))).drop("rx", "ry")
-               .join(first.select("point_id"), "point_id", "left_anti"))
+               .join(first.select("cluster_id", "point_id"), ["cluster_id", "point_id"], "left_anti"))
     for rank in range(2, n + 1):
         pick = cut(pool.groupBy("cluster_id").agg(F.max(F.struct(F.col("near"), (-F.col("point_id")).alias("neg"))).alias("b"))
                    .select("cluster_id", (-F.col("b.neg")).alias("point_id"))
-                   .join(pool.select("point_id", "x", "y"), "point_id")
+                   .join(pool.select("cluster_id", "point_id", "x", "y"), ["cluster_id", "point_id"])
                    .withColumn("rep_rank", F.lit(rank)))
         if pick.isEmpty():
             break
@@ -122,7 +152,7 @@ def representatives(members: DataFrame, n: int) -> DataFrame:
         step = pool.join(pick.select("cluster_id", F.col("x").alias("rx"), F.col("y").alias("ry")), "cluster_id", "left")
         pool = cut(step.withColumn("near", F.when(F.col("rx").isNull(), F.col("near")).otherwise(
             F.least("near", euclid(F.col("x"), F.col("y"), F.col("rx"), F.col("ry"))))).drop("rx", "ry")
-            .join(pick.select("point_id"), "point_id", "left_anti"))
+            .join(pick.select("cluster_id", "point_id"), ["cluster_id", "point_id"], "left_anti"))
     result = chosen[0]
     for part in chosen[1:]:
         result = result.unionByName(part)

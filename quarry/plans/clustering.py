@@ -6,6 +6,8 @@ summary.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,17 @@ from quarry.sources import sinks
 from quarry.sources.tables import read_table
 
 K, N_REPS, SHRINK = 8, 4, 0.2
+K_RANGE = range(2, 13)
 
 
 def _sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut(cl.complete_points(read_table(spark, tables_dir, "point_sample")))
 
 
-def sample_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sample_members(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """Complete sample points with their single-linkage cluster."""
     sample = _sample(spark, tables_dir)
-    return cut(cl.single_linkage(sample, K).join(sample, "point_id"))
+    return cut(cl.single_linkage(sample, k).join(sample, "point_id"))
 
 
 def sample_pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,10 +62,10 @@ def cure_representatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.representatives(sample_members(spark, tables_dir), N_REPS)
 
 
-def fit_representatives(members: DataFrame):
+def fit_representatives(members: DataFrame, n: int = N_REPS, p: float = SHRINK):
     """Representatives of the sample clusters before and after shrinking."""
-    reps = cut(cl.representatives(members, N_REPS))
-    return reps, cut(cl.shrink(reps, cl.centroids(members), SHRINK))
+    reps = cut(cl.representatives(members, n))
+    return reps, cut(cl.shrink(reps, cl.centroids(members), p))
 
 
 def shrunk_representatives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +73,8 @@ def shrunk_representatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_representatives(sample_members(spark, tables_dir))[1]
 
 
-def cure_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def cure_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = K,
+                        n: int = N_REPS, p: float = SHRINK) -> DataFrame:
     """Whole CURE job: fit on the sample, assign every complete point.
 
     Writes the assignment, ``x,y,cluster`` lines in point order, each
@@ -78,7 +82,7 @@ def cure_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     missing coordinate.
     """
     out = out_dir or new_run_dir(spark, "cure")
-    reps, shrunk = fit_representatives(sample_members(spark, tables_dir))
+    reps, shrunk = fit_representatives(sample_members(spark, tables_dir, k), n, p)
     points = read_table(spark, tables_dir, "points")
     assigned = save(cl.assign(points, shrunk), f"{out}/assignment")
     points.filter(F.col("x").isNull() | F.col("y").isNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -95,6 +99,36 @@ def cure_cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("points"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"))
 
 
+def cure_cluster_count_job(spark: SparkSession, tables_dir: str, ks: range = K_RANGE, n: int = N_REPS,
+                           p: float = SHRINK) -> DataFrame:
+    """How well CURE fits the points with each number of clusters ``k``, to choose one.
+
+    All ``k`` are fitted at once, as clusters of their own, numbered k * 2^16 + cluster.
+    """
+    sample = _sample(spark, tables_dir)
+    labels, gaps = cl.single_linkage_range(sample, ks)
+    members = cut(labels.join(sample, "point_id")
+                  .select("point_id", "x", "y", (F.shiftleft("k", 16) + F.col("cluster_id")).alias("cluster_id")))
+    _, shrunk = fit_representatives(members, n, p)
+    points = read_table(spark, tables_dir, "points")
+    found = [cl.assign(points, shrunk.filter(F.shiftright("cluster_id", 16) == k)) for k in gaps]
+    if not found:
+        return spark.createDataFrame([], "k int, link_distance double, clusters int, smallest bigint, largest bigint, "
+                                         "mean_distance double")
+    assigned = cut(reduce(DataFrame.unionByName, found))
+    means = cut(assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("points"), F.avg("x").alias("mean_x"),
+                                                   F.avg("y").alias("mean_y")))
+    away = cl.euclid(F.col("x"), F.col("y"), F.col("mean_x"), F.col("mean_y"))
+    per_cluster = (assigned.join(F.broadcast(means), "cluster_id")
+                   .groupBy("cluster_id").agg(F.first("points").alias("points"), F.sum(away).alias("away")))
+    distances = spark.createDataFrame(list(gaps.items()), "k int, link_distance double")
+    return (per_cluster.groupBy(F.shiftright("cluster_id", 16).alias("k"))
+            .agg(F.count(F.lit(1)).cast("int").alias("clusters"), F.min("points").alias("smallest"),
+                 F.max("points").alias("largest"), (F.sum("away") / F.sum("points")).alias("mean_distance"))
+            .join(F.broadcast(distances), "k")
+            .select("k", "link_distance", "clusters", "smallest", "largest", "mean_distance"))
+
+
 # Reference SQL (DuckDB) over ``point_sample``, used by the tests.
 SAMPLE_PAIR_DISTANCES_SQL = """
 WITH s AS (SELECT point_id, x, y FROM point_sample WHERE x IS NOT NULL AND y IS NOT NULL)

@@ -1,14 +1,19 @@
 """Readers for the Parquet tables the jobs consume, with explicit schemas.
 
-Every table lives at ``<tables_dir>/<name>.parquet``.  Schemas are declared here
+Every table lives at ``<tables_dir>/<name>.parquet``, or as delimited text at
+``<tables_dir>/<name>.txt`` (a file or folder), so every job can start from either.  Schemas are declared here
 so that no job depends on inference and streams can be started from them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.runtime import path_exists
+from quarry.sources import text
+
 EVENT_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
@@ -60,10 +65,26 @@ SCHEMAS = {
 }
 
 
+TEXT_READERS = {
+    "event_lines": text.read_event_log,
+    "basket_lines": text.read_baskets,
+    "ratings": text.read_ratings,
+    "points": text.read_points,
+    "point_sample": text.read_points,
+    "links": text.read_edges,
+    "friend_edges": text.read_edges,
+}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema."""
+    """Scan one table with its declared schema.  Columns that a text file lacks are null."""
+    lines = f"{tables_dir.rstrip('/')}/{name}.txt"
+    if not path_exists(spark, table_path(tables_dir, name)) and path_exists(spark, lines):
+        found = TEXT_READERS[name](spark, lines)
+        return found.select(*[(F.col(field.name) if field.name in found.columns else F.lit(None)).cast(field.dataType)
+                              .alias(field.name) for field in SCHEMAS[name]])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))

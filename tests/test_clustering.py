@@ -1,4 +1,9 @@
+import numpy as np
+import pytest
+from helpers import write_table
+
 from quarry.operators import clustering as cl
+from quarry.plans import clustering
 
 SAMPLE = [(0, 1.0, 1.0), (1, 2.0, 1.0), (2, 1.0, 3.0), (3, 4.0, 2.0), (4, 10.0, 10.0), (5, 11.0, 12.0),
           (6, 13.0, 10.0), (7, 14.0, 13.0)]
@@ -29,3 +34,24 @@ def test_true_single_linkage_on_a_line(spark):
                                  "point_id long, x double, y double")
     labels = {r.point_id: r.cluster_id for r in cl.single_linkage(line, 2).collect()}
     assert labels == {1: 0, 2: 0, 3: 0, 4: 1}
+
+
+def test_cluster_counts_match_single_runs(spark, tables_dir):
+    rng = np.random.default_rng(1)
+    rows = [(k, *xy) for k, xy in enumerate((rng.integers(0, 3, (40, 2)) * 10 + rng.random((40, 2))).tolist())]
+    write_table(spark, tables_dir, "point_sample", rows[:14])
+    write_table(spark, tables_dir, "points", [*rows, (99, None, 1.0)])
+    got = {r.k: r for r in clustering.cure_cluster_count_job(spark, tables_dir, range(3, 5)).collect()}
+    assert sorted(got) == [3, 4]
+    links = [min(r.distance for r in clustering.cl.pair_distances(spark.createDataFrame(rows[:14], "point_id long, x double, y double")).collect()
+                 if label[r.id1] != label[r.id2])
+             for label in [{r.point_id: r.cluster_id for r in cl.single_linkage(
+                 spark.createDataFrame(rows[:14], "point_id long, x double, y double"), 3).collect()}]]
+    assert got[3].link_distance == pytest.approx(links[0])
+    groups = {}
+    for r in clustering.cure_clustering_job(spark, tables_dir, k=3).collect():
+        groups.setdefault(r.cluster_id, []).append(rows[r.point_id][1:])
+    away = [np.linalg.norm(np.array(g) - np.mean(g, axis=0), axis=1).sum() for g in groups.values()]
+    sizes = [len(g) for g in groups.values()]
+    assert (got[3].clusters, got[3].smallest, got[3].largest) == (len(groups), min(sizes), max(sizes))
+    assert got[3].mean_distance == pytest.approx(sum(away) / 40)
