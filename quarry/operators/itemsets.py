@@ -176,7 +176,8 @@ def contained_itemsets(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
     must be few enough to broadcast, as frequent ones are.
     """
     on = [c for c in itemsets.columns if c in baskets.columns]
-    reduced = restrict_to(baskets, itemsets.select(F.explode("itemset").alias("item")).distinct())
+    # Written, so that the pairs below don't work out the reduced items again for every item.
+    reduced = cut(restrict_to(baskets, itemsets.select(F.explode("itemset").alias("item")).distinct()))
     singles = itemsets.filter(F.size("itemset") == 1).withColumn("item1", F.get("itemset", F.lit(0)))
     larger = (itemsets.filter(F.size("itemset") > 1)
               .withColumns({"item1": F.get("itemset", F.lit(0)), "item2": F.get("itemset", F.lit(1))}))

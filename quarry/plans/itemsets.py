@@ -86,7 +86,7 @@ class PcyRun:
 
         Baskets lose their infrequent items first, so other pairs are never formed.
         """
-        pairs = it.basket_pairs(it.restrict_to(self.baskets, self.freq_items))
+        pairs = it.basket_pairs(cut(it.restrict_to(self.baskets, self.freq_items)))
         return it.in_frequent_bucket(pairs, self.buckets, *self.hashing)
 
     def candidates(self) -> DataFrame:
