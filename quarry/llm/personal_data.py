@@ -18,8 +18,11 @@ KINDS = ("email", "ip", "card", "phone")
 TRAINING_ROWS = 20_000
 SHAPES = 4096
 ROUNDS = 12
-# Potentials are logarithms of odds; those from few cases stay within these bounds.
+# Potentials are logarithms of odds.  A shape seen often outweighs personal data on both
+# sides of a token; a repeat of personal data outweighs the shape and both neighbours.
 STRONGEST_LINK = 4.0
+STRONGEST_SHAPE = 2 * STRONGEST_LINK + 1
+REPEAT_LINK = STRONGEST_SHAPE + 2 * STRONGEST_LINK + 1
 PRIOR_CASES = 5.0
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
@@ -85,11 +88,11 @@ class Tokens:
 def tokens_of(text: str, spans: list[Span]) -> Tokens:
     """Tokens with their shape, and pairs of neighbours and of tokens that repeat or contain each other's name.
 
-    Repeats are paired with the previous token of the same name, which links a name's
-    tokens all the same and grows with the text, not with its square.
+    Repeats are paired with one token of the same name, if possible one in a pattern.  So
+    each hears of the pattern directly, and pairs grow with the text, not with its square.
     """
     places, shapes, labels, neighbours, repeats = [], [], [], [], []
-    last: dict[str, int] = {}
+    named: dict[str, list[int]] = defaultdict(list)
     inside = 0
     for m in TOKEN.finditer(text):
         word = m[0].strip(EDGES)
@@ -105,12 +108,13 @@ def tokens_of(text: str, spans: list[Span]) -> Tokens:
             neighbours.append((k - 1, k))
         for name in {word.lower(), word.lower().partition("@")[0]}:
             if len(name) >= 5:
-                if name in last:
-                    repeats.append((last[name], k))
-                last[name] = k
+                named[name].append(k)
         places.append((start, end))
         shapes.append(crc32(re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word)).encode()) % SHAPES)
         labels.append(label)
+    for alike in named.values():
+        first = next((k for k in alike if labels[k]), alike[0])
+        repeats += [(first, k) for k in alike if k != first]
     pairs = lambda found: np.array(found, int).reshape(-1, 2)
     return Tokens(places, np.array(shapes, int), np.array(labels, int), pairs(neighbours), pairs(repeats))
 
@@ -128,7 +132,8 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> FieldModel:
     """Fit each potential on its own, by counts over at most ``rows`` texts in which the patterns give the labels.
 
     The texts are drawn by a hash.  A shape's potential is the share of each label among its
-    tokens; a link's is the odds that the labels at its ends agree where either is personal data.
+    tokens; that of neighbours is the odds that their labels agree where either is personal data.
+    Patterns can't label a repeat outside them, so no count tells its link, which is ``REPEAT_LINK``.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,10 +143,9 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> FieldModel:
                 found = tokens_of(text, pattern_spans(text))
                 for shape, label in zip(found.shape.tolist(), found.label.tolist()):
                     cases["shape", shape, label] += 1
-                for part, pairs in (("near", found.neighbours), ("far", found.repeats)):
-                    for a, b in found.label[pairs].tolist():
-                        if a or b:
-                            cases[part, 0, int(a == b)] += 1
+                for a, b in found.label[found.neighbours].tolist():
+                    if a or b:
+                        cases["near", 0, int(a == b)] += 1
         yield pd.DataFrame([(*key, n) for key, n in cases.items()], columns=["part", "at", "label", "cases"])
 
     drawn = docs.select("text").dropna().filter(F.col("text").rlike("[0-9@]"))
@@ -154,13 +158,10 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> FieldModel:
     table[shapes["at"], shapes["label"]] = shapes["cases"]
     table[:, 0] += PRIOR_CASES
     unary = np.log((table + 0.01) / (table + 0.01).sum(axis=1, keepdims=True))
-
-    def strength(part: str) -> float:
-        of = counted[counted["part"] == part].groupby("label")["cases"].sum()
-        return float(np.clip(np.log((of.get(1, 0) + 1) / (of.get(0, 0) + 1)), 0, STRONGEST_LINK))
-
-    # A repeat of personal data is seldom outside a pattern, so its link is at least as strong as a neighbour's.
-    return FieldModel(unary, strength("near"), max(strength("far"), strength("near"), 1.0))
+    unary = np.maximum(unary, unary.max(axis=1, keepdims=True) - STRONGEST_SHAPE)
+    near = counted[counted["part"] == "near"].groupby("label")["cases"].sum()
+    agree = float(np.clip(np.log((near.get(1, 0) + 1) / (near.get(0, 0) + 1)), 0, STRONGEST_LINK))
+    return FieldModel(unary, agree, REPEAT_LINK)
 
 
 def beliefs(found: Tokens, model: FieldModel) -> np.ndarray:

@@ -187,6 +187,18 @@ def test_repeats_of_personal_data_are_labelled_alike():
     assert len(base) == 1 and [text[a:b] for a, _, b in spans] == ["maria77@mail.example.org", "maria77"]
 
 
+def found_by(model, text):
+    return [text[a:b] for a, _, b in personal_data.find(text, model)[1]]
+
+
+def test_trained_model_labels_every_repeat(spark):
+    # Made-up addresses.
+    texts = [f"Ask user{k}@mail.example.org about room {k} or floor 7 in 2024." for k in range(10, 60)]
+    model = personal_data.train(table(spark, [(k, t, "s") for k, t in enumerate(texts)]))
+    text = "In room 12 maria77 sat. Write to maria77@mail.example.org today. Later maria77 left 2024 and maria77 came back."
+    assert found_by(model, text) == ["maria77", "maria77@mail.example.org", "maria77", "maria77"]
+
+
 def test_rules_then_links_judge_pages(spark):
     link = '<a class="x" href="https://{}/p">x</a>'
     pages = [(1, "https://A.Example.org/en/12?q#f", ""), (2, "http://a.example.org/es/", ""), (3, "x://org", ""), (4, None, None),
