@@ -30,8 +30,13 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# Only tokens with a digit or an @ can be personal data or repeat it.
+# Tokens are words with a digit or an @, and words that repeat the name in an address.
 TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+WORD = re.compile(r"\S+")
+# Shorter names are too often other words.
+FEWEST_LETTERS = 5
+# Mailboxes of an office, most of them from RFC 2142, are ordinary words elsewhere in a text.
+OFFICES = frozenset("abuse admin contact hostmaster marketing office postmaster sales security support webmaster".split())
 EDGES = "\"'`()[]{}<>,;:!?.#$%&*=|"
 
 Span = tuple[int, int, int]
@@ -91,11 +96,15 @@ def tokens_of(text: str, spans: list[Span]) -> Tokens:
     Repeats are paired with one token of the same name, if possible one in a pattern.  So
     each hears of the pattern directly, and pairs grow with the text, not with its square.
     """
+    names = {a: text[a:b].partition("@")[0].strip(EDGES).lower() for a, kind, b in spans if kind == 0}
+    wanted = {name for name in names.values() if len(name) >= FEWEST_LETTERS} - OFFICES
     places, shapes, labels, neighbours, repeats = [], [], [], [], []
     named: dict[str, list[int]] = defaultdict(list)
     inside = 0
-    for m in TOKEN.finditer(text):
+    for m in (WORD if wanted else TOKEN).finditer(text):
         word = m[0].strip(EDGES)
+        if wanted and word.lower() not in wanted and not TOKEN.match(m[0]):
+            continue
         start = m.start() + m[0].find(word)
         end = start + len(word)
         if not word:
@@ -103,11 +112,16 @@ def tokens_of(text: str, spans: list[Span]) -> Tokens:
         while inside < len(spans) and spans[inside][2] <= start:
             inside += 1
         label = next((1 + kind for a, kind, b in spans[inside:inside + 4] if a < end and start < b), 0)
+        own = {word.lower(), word.lower().partition("@")[0]}
+        at = inside
+        while at < len(spans) and spans[at][0] < end:
+            own.add(names.get(spans[at][0], ""))
+            at += 1
         k = len(places)
         if k and text[places[-1][1]:start].isspace():
             neighbours.append((k - 1, k))
-        for name in {word.lower(), word.lower().partition("@")[0]}:
-            if len(name) >= 5:
+        for name in own - OFFICES:
+            if len(name) >= FEWEST_LETTERS:
                 named[name].append(k)
         places.append((start, end))
         shapes.append(crc32(re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word)).encode()) % SHAPES)

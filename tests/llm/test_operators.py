@@ -199,6 +199,13 @@ def test_trained_model_labels_every_repeat(spark):
     assert found_by(model, text) == ["maria77", "maria77@mail.example.org", "maria77", "maria77"]
 
 
+def test_names_without_digits_repeat_their_address(spark):
+    # Made-up addresses.
+    model = personal_data.train(table(spark, [(k, f"Ask user{k}@mail.example.org by {k}.", "s") for k in range(10, 60)]))
+    text = "Mail <mailto:jane.doe@example.org>, or support@example.org. Then (Jane.Doe) called support; jane said so."
+    assert found_by(model, text) == ["jane.doe@example.org", "support@example.org", "Jane.Doe"]
+
+
 def test_rules_then_links_judge_pages(spark):
     link = '<a class="x" href="https://{}/p">x</a>'
     pages = [(1, "https://A.Example.org/en/12?q#f", ""), (2, "http://a.example.org/es/", ""), (3, "x://org", ""), (4, None, None),
