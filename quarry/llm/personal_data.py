@@ -90,6 +90,14 @@ class Tokens:
     repeats: np.ndarray
 
 
+def shape_of(word: str) -> int:
+    """Number of the word's shape: 9 for a digit, a for letters.  Numbers that a card's check digit rules out are apart."""
+    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word))
+    if 12 <= len(word) < 40 and CARD.fullmatch(word) and not luhn(digits(word)):
+        shape += " no card"
+    return crc32(shape.encode()) % SHAPES
+
+
 def tokens_of(text: str, spans: list[Span]) -> Tokens:
     """Tokens with their shape, and pairs of neighbours and of tokens that repeat or contain each other's name.
 
@@ -124,7 +132,7 @@ def tokens_of(text: str, spans: list[Span]) -> Tokens:
             if len(name) >= FEWEST_LETTERS:
                 named[name].append(k)
         places.append((start, end))
-        shapes.append(crc32(re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word)).encode()) % SHAPES)
+        shapes.append(shape_of(word))
         labels.append(label)
     for alike in named.values():
         first = next((k for k in alike if labels[k]), alike[0])
@@ -206,10 +214,10 @@ def beliefs(found: Tokens, model: FieldModel) -> np.ndarray:
 def find(text: str | None, model: FieldModel) -> tuple[list[Span], list[Span]]:
     """Spans by pattern, and all spans: these and the tokens that more likely than not are personal data."""
     base = pattern_spans(text or "")
-    if not base:
-        # Without any pattern in the text no label can spread to another token.
+    found = tokens_of(text or "", base)
+    if not base and (model.unary[found.shape, 0] >= np.log(0.5)).all():
+        # Neither a pattern nor a shape speaks for personal data, so links have nothing to spread.
         return base, base
-    found = tokens_of(text, base)
     chances = beliefs(found, model)
     more = [(*found.spans[k][:1], int(chances[k, 1:].argmax()), found.spans[k][1])
             for k in np.flatnonzero((found.label == 0) & (chances[:, 0] < 0.5))]

@@ -206,6 +206,16 @@ def test_names_without_digits_repeat_their_address(spark):
     assert found_by(model, text) == ["jane.doe@example.org", "support@example.org", "Jane.Doe"]
 
 
+def test_shapes_label_tokens_in_texts_without_patterns(spark):
+    # Made-up phone and card numbers; the numbers with a wrong check digit are no cards.
+    texts = [f"Call +1 (212) 555-01{k} or pay by 4111111111111111 not 41111111111111{k}." for k in range(12, 60)]
+    model = personal_data.train(table(spark, [(k, t, "s") for k, t in enumerate(texts)]))
+    assert found_by(model, "Call 555-0199 today.") == ["555-0199"]
+    assert found_by(model, "Call 555-0199 today, or write to a@example.org.") == ["555-0199", "a@example.org"]
+    assert found_by(model, "Item 4111111111111112 of a list.") == []
+    assert personal_data.find(None, model) == ([], [])
+
+
 def test_rules_then_links_judge_pages(spark):
     link = '<a class="x" href="https://{}/p">x</a>'
     pages = [(1, "https://A.Example.org/en/12?q#f", ""), (2, "http://a.example.org/es/", ""), (3, "x://org", ""), (4, None, None),
