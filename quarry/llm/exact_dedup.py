@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from quarry.runtime import cut, join_unique
 
-# Words of the Bloom filter, each of 64 bits; it takes at most 16 bytes a word to broadcast.
-FILTER_WORDS = 1 << 20
+# Texts for each word of 64 bits in the Bloom filter; about one unique text in a hundred passes it.
+WORD_TEXTS = 4
+# The filter takes at most 16 bytes a word to broadcast, so it stops growing here.
+MOST_WORDS = 1 << 22
 
 
 def normalised(text: Column) -> Column:
@@ -16,14 +18,37 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def find_duplicates(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
+def mark_possible_copies(digests: DataFrame, filter_words: int | None = None) -> DataFrame:
+    """Add ``_may_repeat``: false only for rows whose ``text_sha256`` no other row has.
+
+    Each hash sets up to three bits in one word of a Bloom filter.  The filter keeps the bits
+    that two or more rows set, and only words that some hash passes.  It has a word for every
+    ``WORD_TEXTS`` rows, at most ``MOST_WORDS``, unless ``filter_words`` says otherwise.
+    """
+    words = filter_words or min(digests.count() // WORD_TEXTS + 1, MOST_WORDS)
+    # Each bit's place comes from six high bits of the hash, the word from the low ones.
+    bits = [F.expr(f"shiftleft(1L, cast(shiftrightunsigned(_hash, {64 - 6 * k}) & 63 AS int))") for k in (1, 2, 3)]
+    marked = (digests.withColumn("_hash", F.xxhash64("text_sha256"))
+              .withColumn("_word", F.pmod("_hash", F.lit(words)))
+              .withColumn("_bits", bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])).drop("_hash"))
+    # Tasks merge equal bits on their own, so a word's list is short however often a text occurs.
+    sets = (marked.groupBy("_word", "_bits").agg(F.count(F.lit(1)).alias("_rows"))
+            .groupBy("_word").agg(F.collect_list(F.struct("_bits", "_rows")).alias("_sets")))
+    twice = F.expr("""aggregate(_sets, struct(0L AS once, 0L AS twice), (seen, s) -> struct(
+        seen.once | s._bits AS once,
+        seen.twice | (seen.once & s._bits) | if(s._rows > 1, s._bits, 0L) AS twice), seen -> seen.twice)""")
+    repeated = (sets.withColumn("_twice", twice).filter("exists(_sets, s -> (s._bits & _twice) = s._bits)")
+                .select("_word", "_twice"))
+    may_repeat = F.coalesce(F.col("_twice").bitwiseAND(F.col("_bits")) == F.col("_bits"), F.lit(False))
+    return (marked.join(F.broadcast(repeated), "_word", "left")
+            .select(*digests.columns, may_repeat.alias("_may_repeat")))
+
+
+def find_duplicates(docs: DataFrame, filter_words: int | None = None) -> DataFrame:
     """Name, for every document, the one to keep among those with equal text.
 
-    First pass: each text's hash sets three bits in one word of a Bloom filter,
-    built by a bitwise OR that tasks begin on their own.  A word in which fewer
-    bits are set than were inserted may have seen a hash twice; those words form
-    the second filter, of at most ``filter_words`` rows.  Second pass: texts whose
-    bits are all in the second filter are grouped by their SHA-256; the others
+    First pass: a Bloom filter learns which bits of the texts' hashes occur twice.
+    Second pass: texts whose bits all do are grouped by their SHA-256; the others
     can't have a copy and pass through.  A small filter only lets more texts
     through to the grouping; it never changes the result.
 
@@ -32,17 +57,7 @@ def find_duplicates(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFr
     with white space normalised).
     """
     digests = cut(docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256")))
-    # Each bit's place comes from six high bits of the hash, the word from the low ones.
-    bits = [F.expr(f"shiftleft(1L, cast(shiftrightunsigned(_hash, {64 - 6 * k}) & 63 AS int))") for k in (1, 2, 3)]
-    marked = (digests.withColumn("_hash", F.xxhash64("text_sha256"))
-              .withColumn("_word", F.pmod("_hash", F.lit(filter_words)))
-              .withColumn("_bits", bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])).drop("_hash"))
-    repeated = (marked.groupBy("_word")
-                .agg(F.bit_or("_bits").alias("_seen"), F.sum(F.bit_count("_bits")).alias("_inserted"))
-                .filter(F.bit_count("_seen") < F.col("_inserted")).select("_word", "_seen"))
-    tested = marked.join(F.broadcast(repeated), "_word", "left")
-    may_repeat = F.coalesce(F.col("_seen").bitwiseAND(F.col("_bits")) == F.col("_bits"), F.lit(False))
-    tested = cut(tested.select("doc_id", "text_sha256", may_repeat.alias("_may_repeat")))
+    tested = cut(mark_possible_copies(digests, filter_words))
 
     candidates = tested.filter("_may_repeat").drop("_may_repeat")
     groups = cut(candidates.groupBy("text_sha256")

@@ -31,6 +31,14 @@ def corpus(spark):
     return rows, table(spark, rows)
 
 
+@pytest.mark.parametrize("filter_words", [None, 1000])
+def test_most_unique_texts_are_no_possible_copies(spark, filter_words):
+    digests = spark.range(12_000).selectExpr("id AS doc_id", "sha2(string(if(id < 300, id % 100, id)), 256) AS text_sha256")
+    marked = exact_dedup.mark_possible_copies(digests, filter_words).filter("_may_repeat")
+    assert marked.filter("doc_id < 300").count() == 300
+    assert marked.count() - 300 < (400 if filter_words is None else 2400)
+
+
 def test_exact_duplicates(corpus):
     rows, docs = corpus
     plain = {i: re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for i, t, _ in rows}
