@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from quarry.runtime import cut, join_unique, release
 
 DAMPING = 0.85
-MOST_ROUNDS = 20
-# Rounds end when scores move by less than this share of their sum.
+# Rounds end when scores move by less than this share of the seeds' sum and reach no further host.
 TOLERANCE = 1e-4
 
 
@@ -78,7 +77,8 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
 
     ``seeds`` has host, trust and distrust, one row per host.  A host passes its
     trust to the hosts it links to, and its distrust to the hosts that link to it.
-    Returns the same columns for every host that has either.
+    Returns the same columns for every host that has either.  Scores settle in about 60
+    rounds at most; only links that lead further from every seed take more, one a step.
     """
     seeds = cut(seeds.filter("trust > 0 OR distrust > 0"))
     ways = links.select(F.explode(F.array(
@@ -90,8 +90,8 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
         return seeds
     total = seeds.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0]
     kept = seeds.select("host", *[(F.col(kind) * (1 - DAMPING)).alias(kind) for kind in ("trust", "distrust")])
-    scores = seeds
-    for _ in range(MOST_ROUNDS):
+    scores, moved, reached, newly = seeds, total, 0, True
+    while newly or moved >= TOLERANCE * total:
         sent = (join_unique(ways, scores, "host", "inner")
                 .withColumn("_passed", F.when(F.col("kind") == "trust", F.col("trust")).otherwise(F.col("distrust"))
                             * F.col("share") * DAMPING))
@@ -101,12 +101,11 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
                                (-F.col("trust") - F.col("distrust")).alias("_moved"))
         both = kept.unionByName(received).withColumn("_moved", F.col("trust") + F.col("distrust")).unionByName(before)
         after = cut(both.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("trust", "distrust", "_moved")]))
-        moved = after.agg(F.sum(F.abs("_moved"))).first()[0]
+        moved, now = after.agg(F.sum(F.abs("_moved")), F.count_if(F.col("trust") > 0) + F.count_if(F.col("distrust") > 0)).first()
+        newly, reached = now > reached, now
         if scores is not seeds:
             release(scores)
         scores = after
-        if moved < TOLERANCE * total:
-            break
     return scores.select("host", "trust", "distrust")
 
 

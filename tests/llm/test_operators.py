@@ -242,3 +242,9 @@ def test_empty_tables(spark):
     for result in (exact_dedup.find_duplicates(docs), simhash.near_duplicates(docs), sharding.shard_documents(docs),
                    mixing.mix(docs), personal_data.find_personal_data(docs, personal_data.train(docs))):
         assert result.count() == 0
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    pages = [(0, "https://h0.com/de/", "")] + [(k, f"https://h{k}.com/", f'<a href="https://h{k - 1}.com/">') for k in range(1, 25)]
+    verdicts = hosts.judge(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
+    assert verdicts.filter("verdict = 'block'").count() == 25
