@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.runtime import cut, join_unique
+from quarry.runtime import cut, join_unique, number_rows
 
 BLOCK_WORDS = 64
 # A source is cut into parts of about this many words, each mixed in a task of its own.
@@ -67,7 +67,7 @@ def apportion(units: DataFrame, group: list[str], unit: str, share: str, seats:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int = BLOCK_WORDS,
-        part_words: int = PART_WORDS, seed: int = SEED) -> DataFrame:
+        part_words: int = PART_WORDS, seed: int = SEED, carried: tuple[str, ...] = ()) -> DataFrame:
     """Decide how many words of every document the mix takes.
 
     Sources, in order of their names and null last, weigh as ``weights`` says, over
@@ -78,12 +78,13 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int
 
     ``docs`` needs doc_id, text and source.  Returns one row per input row: doc_id, size
     (words between ASCII white space; none if null), source_size, target (words of its
-    source in the mix) and taken (words of the document in the mix, repeats counted).
+    source in the mix), taken (words of the document in the mix, repeats counted) and
+    the columns of ``docs`` named in ``carried``.
     """
     # A null source is a source of its own, apart from one with an empty name.
     key = F.when(F.col("source").isNull(), "1").otherwise(F.concat(F.lit("0"), F.col("source")))
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    sized = cut(docs.select("doc_id", key.alias("key"), words.alias("size")))
+    sized = cut(docs.select("doc_id", *carried, key.alias("key"), words.alias("size")))
     names = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
     order = F.row_number().over(Window.partitionBy().orderBy("key"))
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (order - 1) % len(weights) + 1)
@@ -107,7 +108,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int
     last = F.col("_quota") - F.col("_passes") * F.col("_part_size") - F.col("_start")
     taken = F.col("_passes") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), last))
     return (placed.withColumn("_start", start).join(part_quotas, ["key", "_part"]).withColumn("_passes", passes)
-            .select("doc_id", "size", "source_size", "target", taken.cast("bigint").alias("taken")))
+            .select("doc_id", "size", "source_size", "target", taken.cast("bigint").alias("taken"), *carried))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,9 +119,11 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as often as the mix takes it, rounded to whole documents, with its columns as they were.
 
-    Documents without words stay once, as they don't count towards any target.
+    Documents without words stay once, as they don't count towards any target.  Rows
+    without a doc_id, or with the same one, are documents like any other.
     """
-    taken = mix(docs).filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.max(F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")))).cast("int").alias("_copies"))
+    rows = number_rows(docs)
+    copies_of = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
+    taken = mix(rows, carried=("_row",)).select("_row", copies_of.alias("_copies"))
     copies = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return (docs.join(taken.filter("_copies > 0"), "doc_id").withColumn("_copy", copies).select(*docs.columns))
+    return rows.join(taken.filter("_copies > 0"), "_row").withColumn("_copy", copies).select(*docs.columns)

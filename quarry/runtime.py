@@ -63,6 +63,11 @@ def cut(df: DataFrame) -> DataFrame:
     return table
 
 
+def number_rows(df: DataFrame) -> DataFrame:
+    """Add ``_row``, a number of its own for every row, and write the table, so that later plans read the same numbers."""
+    return cut(df.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def release(*tables: DataFrame) -> None:
     """Delete tables that ``cut`` wrote in this run and that no later plan reads.
 

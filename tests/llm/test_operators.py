@@ -248,3 +248,10 @@ def test_distrust_reaches_hosts_many_links_away(spark):
     pages = [(0, "https://h0.com/de/", "")] + [(k, f"https://h{k}.com/", f'<a href="https://h{k - 1}.com/">') for k in range(1, 25)]
     verdicts = hosts.judge(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
     assert verdicts.filter("verdict = 'block'").count() == 25
+
+
+def test_mixed_corpus_keeps_rows_without_or_with_the_same_id(spark):
+    texts = [f"text number {k} of a source" for k in range(64)]  # six whole blocks of words
+    docs = table(spark, [(None if k < 10 else 5 if k < 20 else k, text, "s") for k, text in enumerate(texts)] + [(None, "", "s")])
+    mixed = mixing.mix_corpus(spark, docs, "")
+    assert mixed.columns == docs.columns and sorted(r.text for r in mixed.collect()) == sorted([*texts, ""])
