@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import connected_components
-from quarry.runtime import cut, join_unique
+from quarry.runtime import cut, join_unique, number_rows
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -160,27 +160,32 @@ def spanning_links(rows: pd.DataFrame, key: list[str], max_bits: int) -> pd.Data
     return pd.DataFrame({"src": v[pairs[:, 0]], "dst": v[pairs[:, 1]]})
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                    by_row: bool = False) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` bits.
 
     ``docs`` needs doc_id and text.  Returns one row per input row: doc_id,
     fingerprint (16 hexadecimal digits) and component_id, the smallest doc_id of
     the group.  Texts without words have fingerprint 0 and group like any other.
     Rows without a doc_id are grouped too, but never name a group, unless all of it lacks ids.
+    With ``by_row``, ``docs`` also needs _row; it is returned too, with _group, which tells groups
+    apart even if they share a component_id because different texts have the same id.
     """
-    prints = cut(add_fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint"))
+    own = ["doc_id", "_row"] if by_row else ["doc_id"]
+    prints = cut(add_fingerprints(docs.select(*own, "text"), shingle_words).select(*own, "fingerprint"))
     owners = cut(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("owner")))
     links = cut(near_links(owners, max_bits))
     if links.isEmpty():
-        groups = owners.select("fingerprint", F.col("owner").alias("component_id"))
+        groups = owners.select("fingerprint", F.col("owner").alias("component_id"), F.col("fingerprint").alias("_group"))
     else:
         nodes = owners.select(F.col("fingerprint").alias("node"))
         parts = connected_components(nodes, links).join(owners.withColumnRenamed("fingerprint", "node"), "node")
         parts = cut(parts)
         names = parts.groupBy("component").agg(F.min("owner").alias("component_id"))
-        groups = join_unique(parts, names, "component").select(F.col("node").alias("fingerprint"), "component_id")
+        groups = join_unique(parts, names, "component").select(F.col("node").alias("fingerprint"), "component_id", F.col("component").alias("_group"))
     return join_unique(prints, cut(groups), "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id",
+        *(["_row", "_group"] if by_row else []))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +196,10 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group, with its columns as they were.
 
-    Documents without an id stay, since no group can name them.
+    One row of each group stays, also if ids repeat within it or in other groups.  A row
+    without an id stays only if its whole group lacks ids.
     """
-    dropped = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = number_rows(docs)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = near_duplicates(rows, by_row=True).groupBy("_group").agg(first.alias("_first")).select("_first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -255,3 +255,10 @@ def test_mixed_corpus_keeps_rows_without_or_with_the_same_id(spark):
     docs = table(spark, [(None if k < 10 else 5 if k < 20 else k, text, "s") for k, text in enumerate(texts)] + [(None, "", "s")])
     mixed = mixing.mix_corpus(spark, docs, "")
     assert mixed.columns == docs.columns and sorted(r.text for r in mixed.collect()) == sorted([*texts, ""])
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = ("red apples fall from old trees", "seven ships sail to the north", "cold rain on a tin roof", "who rang the bell at noon")
+    docs = table(spark, [(1, a, "s"), (1, a, "s"), (1, b, "s"), (2, b, "s"), (None, c, "s"), (None, c, "s"), (None, a, "s"), (0, d, "s"), (1, d, "s")])
+    kept = simhash.keep_one_of_each(spark, docs, "")
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 1), (c, None), (d, 0)])
