@@ -32,14 +32,27 @@ MIN_COMMON = 0.7
 MIN_ANSWER = 0.5
 
 
+# Letters of Thai, Lao, Burmese, Khmer, Chinese and Japanese with their vowel and tone marks, and these scripts' punctuation.
+UNSPACED = re.compile(r"[\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+                      r"[\u0e31\u0e34-\u0e3a\u0e47-\u0e4e\u0eb1\u0eb4-\u0ebc\u0ec8-\u0ece\u102b-\u103e\u17b4-\u17d3\u3099\u309a]*")
+WIDE_MARKS = re.compile(r"[\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
+def spaced(text: str | None) -> str:
+    """The text with every letter of a script without spaces as a word of its own."""
+    if not text or text.isascii() or not UNSPACED.search(text):
+        return text or ""
+    return UNSPACED.sub(r" \g<0> ", WIDE_MARKS.sub(" ", text))
+
+
 def buckets(text: str | None) -> np.ndarray:
-    return (word_hashes(text) & np.uint64(BUCKETS - 1)).astype(np.int64)
+    return (word_hashes(spaced(text)) & np.uint64(BUCKETS - 1)).astype(np.int64)
 
 
 def answer_words(text: str) -> int:
     """Number of words in the last sentence of an item, which holds its answer."""
-    sentences = [s for s in re.split(r"(?<=[.!?])\s+", text.strip()) if plain(s).split()]
-    return len(plain(sentences[-1]).split()) if sentences else 0
+    sentences = [s for s in re.split(r"(?<=[.!?])\s+|(?<=[。！？])", text.strip()) if plain(spaced(s)).split()]
+    return len(plain(spaced(sentences[-1])).split()) if sentences else 0
 
 
 def passages(benchmark: DataFrame) -> DataFrame:
@@ -47,14 +60,15 @@ def passages(benchmark: DataFrame) -> DataFrame:
 
     ``answer`` is the number of words at the end of a passage that belong to the
     item's last sentence.  Items of fewer than ``FEWEST_WORDS`` words, which ordinary
-    text holds by chance, and null texts have none.  Repeated items count once.
+    text holds by chance, and null texts have none.  Repeated items count once.  In
+    scripts without spaces each letter is a word.
     """
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for item, text in zip(batch["item_id"], batch["text"]):
-                words = plain(text).decode().split()
+                words = plain(spaced(text)).decode().split()
                 if len(words) >= FEWEST_WORDS:
                     cuts = np.linspace(0, len(words), -(-len(words) // WINDOW_WORDS) + 1).astype(int)
                     first = len(words) - answer_words(text)
@@ -171,7 +185,7 @@ def windows(at: np.ndarray, space: Space, is_rare: np.ndarray) -> dict[int, set[
 
 def search_text(text: str | None, spaces: list[Space], tables: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray):
     """Passages found in the text: (item_id, passage, words, common, answer, answer_common, cosine)."""
-    words = word_hashes(text)
+    words = word_hashes(spaced(text))
     at = (words & np.uint64(BUCKETS - 1)).astype(np.int64)
     best: dict[tuple[int, int], tuple] = {}
     for space, (table, is_rare) in zip(spaces, tables):

@@ -262,3 +262,11 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     docs = table(spark, [(1, a, "s"), (1, a, "s"), (1, b, "s"), (2, b, "s"), (None, c, "s"), (None, c, "s"), (None, a, "s"), (0, d, "s"), (1, d, "s")])
     kept = simhash.keep_one_of_each(spark, docs, "")
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 1), (c, None), (d, 0)])
+
+
+def test_benchmark_items_in_scripts_without_spaces_are_found(spark):
+    items = ["世界上最高的山峰是哪一座？珠穆朗玛峰。", "日本で一番長い川は何ですか。信濃川です。", "แม่น้ำที่ยาวที่สุดในประเทศไทยคือแม่น้ำชี"]
+    plain = ["今天天气很好，我们去公园散步。", "昨日は友達と映画を見ました。", "วันนี้อากาศดีมาก", "世界上最高的山峰是哪一座？我不知道。"]
+    docs = table(spark, [(k, plain[k] + item + plain[k], "s") for k, item in enumerate(items)] + [(9 + k, t, "s") for k, t in enumerate(plain)])
+    leaks = decontamination.find_leaks(docs, spark.createDataFrame([*enumerate(items)], "item_id bigint, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in leaks.collect()) == [(0, 0), (1, 1), (2, 2)]
