@@ -25,6 +25,8 @@ MOST_SHARED = 8
 COMPARE_COST = 16
 # A longer list of documents is searched in parts of this size.
 LIST_ROWS = 2048
+# Bits of the wide sketches, as a power of two.
+SKETCH_POWER = 13
 # In the first search a document meets only so many others of a list, and keeps the closest few.
 NEIGHBOURS, CLOSEST = 16, 3
 
@@ -58,9 +60,14 @@ def choose_prefix(partners: np.ndarray, percent: int) -> tuple[int, int]:
     return len(partners) - least + need, need
 
 
-def parity(tokens: np.ndarray) -> bytes:
-    """512 bits, each the parity of the shingles that fall on it; they differ in at most as many as the sets do."""
-    return np.packbits(np.bincount((tokens >> np.uint64(55)).astype(np.int64), minlength=512) & 1).tobytes()
+def parity(tokens: np.ndarray, power: int) -> bytes:
+    """2 ** power bits, each the parity of the shingles that fall on it; they differ in at most as many as the sets do."""
+    return np.packbits(np.bincount((tokens >> np.uint64(64 - power)).astype(np.int64), minlength=1 << power) & 1).tobytes()
+
+
+def close_enough(apart: np.ndarray, both: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of ``both`` shingles together, at least ``apart`` of them in one set only, may be similar."""
+    return apart <= both - 2 * -(-percent * both // (100 + percent))
 
 
 def add_prefixes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -83,7 +90,7 @@ def add_prefixes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame
                 size, need = choose_prefix(others[order], percent)
                 # The smaller set of a pair needs a shorter prefix still.
                 indexed = len(tokens) - up(2 * percent * len(tokens), 100 + percent) + need
-                rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), parity(tokens), need, indexed,
+                rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), parity(tokens, 9), need, indexed,
                              tokens[order[:size]].view(np.int64)))
             yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(
                 rows, columns=["size", "digest", "sketch", "need", "indexed", "prefix"])], axis=1)
@@ -119,7 +126,7 @@ def meet(frame: pd.DataFrame, key: list[str], percent: int, neighbours: int | No
         a, b = a[fits], b[fits]
         both = size[a] + size[b]
         apart = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
-        near = apart <= both - 2 * -(-percent * both // (100 + percent))
+        near = close_enough(apart, both, percent)
         a, b = a[near], b[near]
         found.append(pd.DataFrame({"src": np.minimum(node[a], node[b]), "dst": np.maximum(node[a], node[b]),
                                    "need": np.minimum(need[a], need[b]), "apart": apart[near]}))
@@ -165,11 +172,21 @@ def similar(docs: DataFrame, prefixes: DataFrame, pairs: DataFrame, shingle_word
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "tokens": [shingles(t, shingle_words).view(np.int64) for t in batch["text"]]})
+            tokens = [shingles(t, shingle_words) for t in batch["text"]]
+            yield pd.DataFrame({"node": batch["node"], "tokens": [t.view(np.int64) for t in tokens],
+                                "sketch": [parity(t, SKETCH_POWER) for t in tokens]})
+
+    @F.pandas_udf("boolean")
+    def close(a: pd.Series, b: pd.Series, both: pd.Series) -> pd.Series:
+        bits = [np.frombuffer(b"".join(side), np.uint64).reshape(-1, 1 << SKETCH_POWER - 6) for side in (a, b)]
+        return pd.Series(close_enough(np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64), both.to_numpy(), percent))
 
     texts = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(wanted, "text_hash")
              .filter(F.col("doc_id").eqNullSafe(F.col("_id"))).select("node", "text"))
-    tokens = cut(texts.mapInPandas(sets, "node bigint, tokens array<bigint>").dropDuplicates(["node"]))
+    tokens = cut(texts.mapInPandas(sets, "node bigint, tokens array<bigint>, sketch binary").dropDuplicates(["node"]))
+    a, b = (tokens.select(F.col("node").alias(end), F.col("sketch").alias(f"_{end}"), F.size("tokens").alias(f"_{end}_size")) for end in ("src", "dst"))
+    # Wide sketches spare most of the pairs that aren't similar the sending of whole sets.
+    pairs = cut(pairs.join(a, "src").join(b, "dst").filter(close("_src", "_dst", F.col("_src_size") + F.col("_dst_size"))).select("src", "dst"))
     a, b = (tokens.select(F.col("node").alias(end), F.col("tokens").alias(f"_{end}")) for end in ("src", "dst"))
     shared = F.size(F.array_intersect("_src", "_dst"))
     union = F.size("_src") + F.size("_dst") - shared
