@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,7 +18,6 @@ FEATURES = 1 << 15
 TRAINING_ROWS = 4_000
 EPOCHS = 2
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # Long texts are counted in pieces of so many characters, to bound memory.
 PIECE = 1 << 20
 
@@ -57,7 +55,7 @@ class LanguageModel:
     temperature: float
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         chances = softmax((frequencies(text, self.idf) @ self.weights + self.bias) / self.temperature)
         best = int(chances.argmax())
@@ -77,7 +75,7 @@ def fit(rows: Iterable[tuple[str, str]], idf: np.ndarray) -> LanguageModel:
     """
     found, labels = [], []
     for text, label in rows:
-        if LETTER.search(text):
+        if any(map(str.isalpha, text)):
             x = frequencies(text, idf)
             at = np.flatnonzero(x)
             found.append((np.append(at, FEATURES).astype(np.int32), np.append(x[at], 1.0).astype(np.float32)))
@@ -114,7 +112,8 @@ def train(docs: DataFrame, labelled: DataFrame) -> LanguageModel:
             yield pd.DataFrame({"language": language, "feature": [*at, FEATURES, FEATURES + 1],
                                 "weight": [*m.weights[at, k], m.bias[k], m.temperature]})
 
-    usable = labelled.select("text", "label").dropna().repartition(1)
+    # The order of examples matters a little, so it must not depend on how the table is stored.
+    usable = labelled.select("text", "label").dropna().repartition(1).sortWithinPartitions(F.xxhash64("text", "label"))
     found = usable.mapInPandas(learn, "language string, feature bigint, weight double").toPandas()
     languages = sorted(set(found["language"]))
     table = np.zeros((FEATURES + 2, len(languages)))
@@ -141,11 +140,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learnt from documents whose language is known.
 
-    A quarter of the ids, by checksum, is held out from learning.  Returns doc_id,
+    A quarter of the ids, by checksum, is held out from learning, word weights included.  Returns doc_id,
     held_out, lang_pred and score.
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    known = sample_examples(docs, docs.filter(~held_out).filter("text is not null"), "lang", TRAINING_ROWS)
-    return identify(docs.select("doc_id", "text"), train(docs, known)).select(
+    learnt = docs.filter(~held_out).dropna(subset=["text", "lang"])
+    known = sample_examples(learnt, learnt, "lang", TRAINING_ROWS)
+    return identify(docs.select("doc_id", "text"), train(learnt, known)).select(
         "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score"))

@@ -1,5 +1,7 @@
 """Text models: held-out accuracy on small corpora made up for these tests."""
 
+import zlib
+
 import numpy as np
 import pytest
 
@@ -68,3 +70,16 @@ def test_language_of_held_out_texts(spark):
     got = language.identify(docs, model).collect()
     assert all(r.language == r.source and 0.5 < r.language_score <= 1 for r in got if r.doc_id < 90)
     assert {(r.language, r.language_score) for r in got if r.doc_id >= 90} == {("und", 0.0)}
+
+
+def test_language_model_sees_no_held_out_text(spark, tmp_path):
+    held_out = {k for k in range(60) if zlib.crc32(str(k).encode()) % 4 == 2}
+    got = []
+    for other in ("kato mika", "rügl ßerü " * 50):
+        rows = [(k, other if k in held_out else " ".join([("kato", "rügl")[k % 2]] * (k % 9 + 1)), ("aa", "bb")[k % 2]) for k in range(60)]
+        rows += [(60, "½ ² ①", "aa"), (61, "rügl only here", None)]
+        spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
+        found = {r.doc_id: r for r in language.document_languages(spark, str(tmp_path)).collect()}
+        assert {k for k, r in found.items() if r.held_out} - {60, 61} == held_out and found[60].lang_pred == "und"
+        got.append({k: (r.lang_pred, r.score) for k, r in found.items() if k not in held_out})
+    assert got[0] == got[1] and got[0][61][0] == "bb"
