@@ -95,16 +95,18 @@ def hits(edges: DataFrame, rounds: int, run_dir: str, tolerance: float | None =
         auth = None
         hub = edges.select(F.col("src").alias("node")).distinct().withColumn("score", F.lit(1.0))
     r = start
-    converged = False
+    # Whether the last finished round had already settled is stored with it.
+    moved = spark.read.schema("round int, moved double").parquet(f"{run_dir}/round={r}/done").first()["moved"] if start else None
+    converged = tolerance is not None and moved is not None and moved <= tolerance
     while r < rounds and not converged:
         r += 1
         new_auth = save(max_normalise(_propagate(edges, hub, forward=True)),
                         f"{run_dir}/round={r}/authority")
         new_hub = save(max_normalise(_propagate(edges, new_auth, forward=False)),
                        f"{run_dir}/round={r}/hub")
-        if tolerance is not None and auth is not None:
-            converged = _max_change(auth, new_auth, hub, new_hub) <= tolerance
-        spark.createDataFrame([(r,)], "round int").write.mode("overwrite").parquet(f"{run_dir}/round={r}/done")
+        moved = _max_change(auth, new_auth, hub, new_hub) if tolerance is not None and auth is not None else None
+        converged = moved is not None and moved <= tolerance
+        spark.createDataFrame([(r, moved)], "round int, moved double").write.mode("overwrite").parquet(f"{run_dir}/round={r}/done")
         auth, hub = new_auth, new_hub
     scores = auth.withColumn("role", F.lit("authority")).unionByName(hub.withColumn("role", F.lit("hub")))
     return scores.select("node", "role", "score"), r

@@ -16,7 +16,7 @@ from quarry.functions.text import utc_day
 from quarry.operators import events as ev
 from quarry.runtime import new_run_dir, save
 from quarry.sources import sinks
-from quarry.sources.days import days_of, new_days, record_days
+from quarry.sources.days import changed_days, record_days, rows_of
 from quarry.sources.tables import read_table
 
 LATENESS_HOURS = 6
@@ -176,17 +176,16 @@ def event_stats_incremental_merge(spark: SparkSession, tables_dir: str, out_dir:
     name, written with partition overwrite, so re-merging a day leaves the
     store unchanged and the set of partitions is the record of merged days.
     The current table sums the partitions; ``last_day`` is the latest day that
-    contributed to a name.  A later call with the same ``out_dir`` reads only the
-    days that aren't recorded as merged.
+    contributed to a name.  A later call with the same ``out_dir`` parses only days that
+    are new or got more lines since; such a day is merged again as a whole.
     """
     out = out_dir or new_run_dir(spark, "event-merge")
-    lines = new_days(read_table(spark, tables_dir, "event_lines"), utc_day("ingested_at"), f"{out}/merged")
-    if not lines.isEmpty():
-        write_parsed_events(lines, f"{out}/parsed")
-        parsed = spark.read.parquet(f"{out}/parsed/accepted")
-        merge_event_days(parsed.join(F.broadcast(days_of(lines, utc_day("ingested_at"))),
-                                     parsed["ingest_day"] == F.col("day"), "left_semi"), f"{out}/store")
-        record_days(lines, utc_day("ingested_at"), f"{out}/merged")
+    lines, day = read_table(spark, tables_dir, "event_lines"), utc_day("ingested_at")
+    days = changed_days(lines, day, ["line_id"], f"{out}/merged")
+    if not days.isEmpty():
+        write_parsed_events(rows_of(lines, day, days), f"{out}/parsed")
+        merge_event_days(rows_of(spark.read.parquet(f"{out}/parsed/accepted"), F.col("ingest_day"), days), f"{out}/store")
+        record_days(days, f"{out}/merged")
     return event_stats_table(spark, f"{out}/store")
 
 

@@ -20,7 +20,7 @@ from quarry.functions.text import utc_day
 from quarry.operators import factorization as fz
 from quarry.runtime import claim_run, cut, finished_rounds, new_run_dir, save
 from quarry.sources import sinks
-from quarry.sources.days import new_days, record_days
+from quarry.sources.days import changed_days, record_days, rows_of
 from quarry.sources.tables import read_table
 
 ALS_RANK, ALS_ITERATIONS, ALS_REG = 10, 5, 0.01
@@ -314,16 +314,17 @@ def rating_cells_merge(spark: SparkSession, tables_dir: str, out_dir: str | None
     winning row per cell (zeros kept as deletion markers), written with
     partition overwrite, so re-merging a day replaces it with identical rows.
     The live table is the newest rating_id per cell across all merged days,
-    minus deletion markers.  A later call with the same ``out_dir`` reads only the
-    days that aren't recorded as merged.
+    minus deletion markers.  A later call with the same ``out_dir`` merges only
+    days that are new or got more rows since.
     """
     out = out_dir or new_run_dir(spark, "rating-cells")
     ratings = _ratings(spark, tables_dir)
     valid = ratings.filter(fz.invalid_reason(ratings).isNull()).withColumn("day", utc_day("rated_at"))
-    fresh = new_days(valid, F.col("day"), f"{out}/merged")
-    if not fresh.isEmpty():
-        merge_rating_days(fresh, f"{out}/days")
-        record_days(fresh, F.col("day"), f"{out}/merged")
+    days = changed_days(ratings, utc_day("rated_at"), ["rating_id"], f"{out}/merged")
+    if not days.isEmpty():
+        merge_rating_days(rows_of(valid.withColumnRenamed("day", "rated_day"), F.col("rated_day"), days)
+                          .withColumnRenamed("rated_day", "day"), f"{out}/days")
+        record_days(days, f"{out}/merged")
     return live_cells(spark, f"{out}/days")
 
 

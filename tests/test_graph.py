@@ -5,6 +5,7 @@ import pytest
 from helpers import write_table
 
 from quarry.operators import graph as g
+from quarry.operators import spectral
 from quarry.plans import graphs
 
 
@@ -83,6 +84,35 @@ def test_spectral_clusters_fixture(spark):
     assert got == {**{n: 0 for n in range(8, 13)}, **{n: 1 for n in (1, 2, 3)}, **{n: 2 for n in range(4, 8)}}
 
 
+@pytest.mark.parametrize("normalised", [False, True])
+def test_fiedler_vector_of_a_coarsened_graph(spark, monkeypatch, normalised):
+    # Twelve dense groups in a ring, a hub with a tie to each of them, and a long tail.
+    monkeypatch.setattr(spectral, "GROUPS", 12)
+    monkeypatch.setattr(spectral, "PART_NODES", 40)
+    rng = np.random.default_rng(4)
+    pairs = {(c * 10 + a, c * 10 + b) for c in range(12) for a in range(10) for b in range(a) if rng.random() < 0.7 or a == b + 1}
+    pairs |= {(c * 10, (c * 10 + 15) % 120) for c in range(12)} | {(200, c * 10 + 3) for c in range(12)}
+    pairs |= {(k, k + 1) for k in range(200, 215)}
+    ids = sorted({n for pair in pairs for n in pair})
+    ties = np.zeros((len(ids), len(ids)))
+    for a, b in pairs:
+        ties[ids.index(a), ids.index(b)] = ties[ids.index(b), ids.index(a)] = 1
+    degree = ties.sum(axis=1)
+    scale = np.sqrt(degree) if normalised else np.ones(len(ids))
+    laplacian = (np.diag(degree) - ties) / np.outer(scale, scale)
+    edges = _edges(spark, sorted(pairs))
+    got = {r.node: (r.value, r.eigenvalue) for r in g.fiedler_vector(g.all_nodes(edges), edges, normalised=normalised).collect()}
+    vector, value = np.array([got[n][0] for n in ids]), got[200][1]
+    assert abs(np.linalg.eigvalsh(laplacian)[1] - value) < 1e-9
+    assert np.linalg.norm(laplacian @ vector - value * vector) < 1e-6 and abs(vector @ scale) < 1e-8
+
+
+def test_finished_hits_run_stays_finished(spark, tmp_path):
+    edges = _edges(spark, [(1, 2), (1, 3), (2, 3), (3, 1)])
+    rounds = [g.hits(edges, 200, str(tmp_path / "run"), tolerance=1e-3)[1] for _ in range(3)]
+    assert rounds[0] > 2 and len(set(rounds)) == 1
+
+
 def test_friend_degrees_keep_self_loop_people(spark, tables_dir):
     # Made-up ties: a repeat, a reversal and a person seen only with themselves.
     write_table(spark, tables_dir, "friend_edges", [(1, 2), (2, 1), (1, 2), (3, 3), (2, 4)])

@@ -68,6 +68,15 @@ def test_merged_event_days_are_not_read_again(spark, tables_dir):
     assert both == 20
 
 
+def test_days_that_got_more_rows_are_merged_again(spark, tables_dir):
+    out = f"{tables_dir}/out"
+    for rows in (5, 8, 8):
+        write_table(spark, tables_dir, "event_lines", event_rows(0, rows))
+        assert events.event_stats_incremental_merge(spark, tables_dir, f"{out}/events").agg({"n": "sum"}).first()[0] == rows
+        write_table(spark, tables_dir, "ratings", [(k, 1, k + 1, 4.0, START) for k in range(rows)])
+        assert ratings.rating_cells_merge(spark, tables_dir, f"{out}/ratings").count() == rows
+
+
 def test_older_rating_does_not_revive_a_deleted_cell(spark, tables_dir):
     out = f"{tables_dir}/out"
     write_table(spark, tables_dir, "ratings", [(5, 1, 1, 0.0, START), (6, 1, 2, 4.0, START)])
