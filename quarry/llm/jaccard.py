@@ -136,7 +136,8 @@ def meet(frame: pd.DataFrame, key: list[str], percent: int, neighbours: int | No
 def candidates(lists: DataFrame, percent: int, neighbours: int | None = None) -> DataFrame:
     """Pairs (src, dst) of ``lists`` that share as many prefix shingles as they must.
 
-    With ``neighbours``, each document meets only the next few of each list, so some pairs are missed.
+    With ``neighbours``, each document meets only the next few of each list, so some pairs are missed
+    and what the others share isn't fully counted; all pairs met are returned.
     """
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     lists = lists.withColumn("own", own)
@@ -162,7 +163,7 @@ def candidates(lists: DataFrame, percent: int, neighbours: int | None = None) ->
     return (lists.repartition(*key).sortWithinPartitions(*key, F.xxhash64("node"))
             .mapInPandas(search, "src bigint, dst bigint, need int, apart int")
             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared"), F.max("need").alias("need"), F.max("apart").alias("apart"))
-            .filter("shared >= need"))
+            .filter(F.lit(True) if neighbours else F.col("shared") >= F.col("need")))
 
 
 def similar(docs: DataFrame, prefixes: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -183,11 +184,15 @@ def similar(docs: DataFrame, prefixes: DataFrame, pairs: DataFrame, shingle_word
 
     texts = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(wanted, "text_hash")
              .filter(F.col("doc_id").eqNullSafe(F.col("_id"))).select("node", "text"))
-    tokens = cut(texts.mapInPandas(sets, "node bigint, tokens array<bigint>, sketch binary").dropDuplicates(["node"]))
+    tokens = cut(texts.mapInPandas(sets, "node bigint, tokens array<bigint>, sketch binary"))
+    if tokens.count() > wanted.count():  # only if rows repeat both id and text
+        tokens = cut(tokens.dropDuplicates(["node"]))
     a, b = (tokens.select(F.col("node").alias(end), F.col("sketch").alias(f"_{end}"), F.size("tokens").alias(f"_{end}_size")) for end in ("src", "dst"))
     # Wide sketches spare most of the pairs that aren't similar the sending of whole sets.
     pairs = cut(pairs.join(a, "src").join(b, "dst").filter(close("_src", "_dst", F.col("_src_size") + F.col("_dst_size"))).select("src", "dst"))
-    a, b = (tokens.select(F.col("node").alias(end), F.col("tokens").alias(f"_{end}")) for end in ("src", "dst"))
+    # Only the sets that the rest need are sent.
+    a, b = (tokens.select(F.col("node").alias(end), F.col("tokens").alias(f"_{end}")).join(pairs.select(end).distinct(), end, "left_semi")
+            for end in ("src", "dst"))
     shared = F.size(F.array_intersect("_src", "_dst"))
     union = F.size("_src") + F.size("_dst") - shared
     links = cut(pairs.select("src", "dst").join(a, "src").join(b, "dst").filter(100 * shared >= percent * union).select("src", "dst"))
@@ -213,7 +218,7 @@ def group_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     docs = docs.select("doc_id", "text")
     prefixes = cut(add_prefixes(docs, shingle_words, percent).withColumn("node", F.monotonically_increasing_id()))
     owners = cut(prefixes.filter("size > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("owner")))
-    nodes = prefixes.join(owners.select("node"), "node", "left_semi")
+    nodes = cut(prefixes.join(owners.select("node"), "node", "left_semi").select("node", "size", "need", "indexed", "sketch", "prefix"))
     entries = nodes.select("node", F.posexplode("prefix").alias("place", "token"), (F.col("place") < F.col("indexed")).alias("indexed"))
     shared = (entries.groupBy("token").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
               .select("token", F.ceil(F.col("rows") / LIST_ROWS).cast("int").alias("parts")))
