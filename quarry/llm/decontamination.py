@@ -4,31 +4,34 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.text import document_frequency, plain, word_hashes
 from quarry.runtime import cut
 
-BUCKETS = 1 << 18
+BUCKETS = 1 << 17
 # Items are searched in passages of at most so many words, in windows of the same length.
 WINDOW_WORDS = 64
 STRIDE_WORDS = 16
 FEWEST_WORDS = 5
-# Passages that share a latent space, and spaces searched in one scan of the documents.
-# This bounds what a scan broadcasts to about 50 MB, however large the benchmark is.
-BLOCK_PASSAGES = 256
-BLOCKS_PER_SCAN = 4
-WEAKEST_DIRECTION = 0.02
-# A window is compared with passages of which it has so many rare words.
-RARE_WORDS = 3
-MIN_COSINE = 0.5
-MIN_COMMON = 0.7
+# Dimensions of the latent space, spare ones while it is computed, and products with the passages' matrix.
+RANK = 64
+OVERSAMPLE = 16
+PASSES = 4
+# Passages searched in one scan of the documents, which bounds what it broadcasts to about 50 MB.
+SCAN_PASSAGES = 1 << 15
+# Numbers that a comparison of windows holds at a time.
+PIECE_CELLS = 1 << 21
+# A window is a candidate if it points where the passage does, and reaches so far in that direction.
+MIN_COSINE = 0.4
+MIN_REACH = 0.4
+MIN_COMMON = 0.6
 MIN_ANSWER = 0.5
 
 
@@ -56,100 +59,102 @@ def answer_words(text: str) -> int:
 
 
 def passages(benchmark: DataFrame) -> DataFrame:
-    """Items as passages (block, item_id, passage, text, answer): equal parts of at most ``WINDOW_WORDS`` words.
+    """Items as passages (item, item_id, text, answer): equal parts of at most ``WINDOW_WORDS`` words.
 
     ``answer`` is the number of words at the end of a passage that belong to the
     item's last sentence.  Items of fewer than ``FEWEST_WORDS`` words, which ordinary
-    text holds by chance, and null texts have none.  Repeated items count once.  In
-    scripts without spaces each letter is a word.
+    text holds by chance, and null texts have none.  Repeated items count once;
+    different texts with one id are items of their own.  In scripts without spaces
+    each letter is a word.
     """
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for item, text in zip(batch["item_id"], batch["text"]):
+            for item, name, text in zip(batch["item"], batch["item_id"], batch["text"]):
                 words = plain(spaced(text)).decode().split()
                 if len(words) >= FEWEST_WORDS:
                     cuts = np.linspace(0, len(words), -(-len(words) // WINDOW_WORDS) + 1).astype(int)
                     first = len(words) - answer_words(text)
-                    rows += [(item, k, " ".join(words[a:b]), max(0, b - max(a, first)))
-                             for k, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist()))]
-            yield pd.DataFrame(rows, columns=["item_id", "passage", "text", "answer"])
+                    rows += [(item, name, " ".join(words[a:b]), max(0, b - max(a, first)))
+                             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+            yield pd.DataFrame(rows, columns=["item", "item_id", "text", "answer"])
 
-    cut_up = (benchmark.select(F.col("item_id").cast("bigint"), "text").dropna().distinct()
-              .mapInPandas(split, "item_id bigint, passage int, text string, answer int"))
-    total = cut(cut_up)
-    blocks = -(-total.count() // (BLOCK_PASSAGES // 2))
-    # Hashing fills blocks to a half on average; one that overflows only has more passages.
-    return total.withColumn("block", F.pmod(F.xxhash64("item_id", "passage", "text"), F.lit(max(blocks, 1))).cast("int"))
+    # Ids travel as text, since pandas would round large ones in a column with nulls.
+    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset=["text"]).distinct()
+    return (items.withColumn("item", F.xxhash64("item_id", "text"))
+            .mapInPandas(split, "item bigint, item_id string, text string, answer int"))
 
 
-def randomised_svd(matrix: np.ndarray, rank: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Leading singular values and right singular vectors, from products with random vectors."""
-    rank = min(rank, *matrix.shape)
-    sample = matrix @ np.random.default_rng(seed).standard_normal((matrix.shape[1], min(rank + 8, min(matrix.shape))))
-    for _ in range(2):
-        sample = matrix @ (matrix.T @ np.linalg.qr(sample)[0])
-    basis = np.linalg.qr(sample)[0]
-    _, strength, directions = np.linalg.svd(basis.T @ matrix, full_matrices=False)
-    return strength[:rank], directions[:rank]
+def tf_idf(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The passage's word buckets, each once, and their weights, scaled to unit length."""
+    at, counts = np.unique(buckets(text), return_counts=True)
+    weights = counts * idf[at]
+    return at, weights / np.linalg.norm(weights)
 
 
 @dataclass
 class Space:
-    """Latent space of a block: ``words[k]`` places the word bucket ``vocabulary[k]``, ``points`` the passages.
-
-    ``rare`` names the passages of which a word bucket is among the rarest words.  These are
-    so many that a text with ``MIN_COMMON`` of a passage's words has ``RARE_WORDS`` of them.
-    """
+    """Latent space of all passages: ``words[k]`` is the direction of the word bucket ``vocabulary[k]``, times its weight."""
 
     vocabulary: np.ndarray
     words: np.ndarray
-    points: np.ndarray
-    rare: dict[int, list[int]]
-    items: list[tuple[int, int, list[int], int]]
 
 
-def latent_spaces(split: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Factor the TF-IDF matrix of every block of passages, each in a task of its own.
+def latent_space(split: DataFrame, idf: np.ndarray, rank: int = RANK, seed: int = 0) -> Space:
+    """Leading right singular vectors of the passages' TF-IDF matrix A, by a distributed randomised SVD.
 
-    Returns the place of every word bucket in its block's space: block, at and vector.
+    Every pass multiplies a basis of word directions by A'A.  Tasks multiply their own
+    passages and send one row per word; Spark adds these up.  The driver only holds the
+    basis, of at most ``BUCKETS`` rows, and makes it orthonormal.
     """
+    width = rank + OVERSAMPLE
+    basis, vocabulary = np.random.default_rng(seed).standard_normal((BUCKETS, width)).astype(np.float32), np.arange(BUCKETS)
+    for _ in range(PASSES):
+        product = multiply(split, idf, vocabulary, basis)
+        if product.empty:
+            return Space(np.zeros(0, int), np.zeros((0, rank), np.float32))
+        rows = np.searchsorted(vocabulary, product["at"])
+        image = product.drop(columns="at").to_numpy(float)
+        gram = basis[rows].T @ image
+        last, vocabulary, basis = basis[rows], product["at"].to_numpy(int), np.linalg.qr(image)[0].astype(np.float32)
+    # Within the last orthonormal basis, the small matrix tells the strongest directions.
+    _, turn = np.linalg.eigh((gram + gram.T) / 2)
+    directions = last @ turn[:, ::-1][:, :rank]
+    return Space(vocabulary, (directions * idf[vocabulary, None]).astype(np.float32))
+
+
+def multiply(split: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, basis: np.ndarray) -> pd.DataFrame:
+    """A'A times ``basis``, whose rows belong to ``vocabulary``: one row per word of the passages, in order."""
+    names = [f"d{k}" for k in range(basis.shape[1])]
+
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        row_of = np.full(BUCKETS, -1, np.int32)
+        row_of[vocabulary] = np.arange(len(vocabulary))
+        for batch in batches:
+            ats, rows = [], []
+            for text in batch["text"]:
+                at, weights = tf_idf(text, idf)
+                ats.append(at)
+                rows.append(np.outer(weights, weights @ basis[row_of[at]]))
+            if ats:
+                found, where = np.unique(np.concatenate(ats), return_inverse=True)
+                total = np.zeros((len(found), len(names)))
+                np.add.at(total, where, np.concatenate(rows))
+                yield pd.DataFrame(total, columns=names).assign(at=found)
+
+    fields = ", ".join(f"{name} double" for name in names)
+    return (split.select("text").mapInPandas(part, f"{fields}, at bigint").groupBy("at")
+            .agg(*[F.sum(name).alias(name) for name in names]).toPandas().sort_values("at"))
+
 
-    def factor(block: pd.DataFrame) -> pd.DataFrame:
-        found = [buckets(text) for text in block["text"]]
-        vocabulary, column = np.unique(np.concatenate(found), return_inverse=True)
-        matrix = np.zeros((len(found), len(vocabulary)))
-        np.add.at(matrix, (np.repeat(np.arange(len(found)), [len(x) for x in found]), column), 1.0)
-        matrix *= idf[vocabulary]
-        matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
-        strength, directions = randomised_svd(matrix, BLOCK_PASSAGES)
-        directions = directions[strength >= WEAKEST_DIRECTION * strength[0]]
-        return pd.DataFrame({"block": block["block"].iloc[0], "at": vocabulary,
-                             "vector": list(directions.T.astype(np.float32))})
-
-    return split.groupBy("block").applyInPandas(factor, "block int, at bigint, vector array<float>")
-
-
-def load_space(vectors: pd.DataFrame, rows: pd.DataFrame, idf: np.ndarray) -> Space:
-    own = vectors.sort_values("at")
-    vocabulary, words = own["at"].to_numpy(int), np.stack(own["vector"].to_list())
-    items = [(int(item), int(passage), word_hashes(text).tolist(), int(answer))
-             for item, passage, text, answer in zip(rows["item_id"], rows["passage"], rows["text"], rows["answer"])]
-    found = [buckets(text) for text in rows["text"]]
-    points = np.stack([direction(np.searchsorted(vocabulary, x), words, idf[x]) for x in found])
-    rare = defaultdict(list)
-    for k, x in enumerate(found):
-        most_missing = int((1 - MIN_COMMON) * len(x) + 1e-9)
-        for bucket in np.unique(x[np.argsort(-idf[x], kind="stable")][:most_missing + RARE_WORDS]).tolist():
-            rare[bucket].append(k)
-    return Space(vocabulary, words, points, dict(rare), items)
-
-
-def direction(at: np.ndarray, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Unit vector of a bag of words in the latent space."""
-    point = weights @ words[at]
-    return point / max(np.linalg.norm(point), 1e-9)
+def unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-9)
+
+
+def enough(common: int, words: int) -> bool:
+    """Whether so many common words make a match; one more than the share, since short texts share some by chance."""
+    return common >= MIN_COMMON * words + 1
 
 
 def common_words(item: list[int], words: list[int]) -> int:
@@ -165,103 +170,117 @@ def common_words(item: list[int], words: list[int]) -> int:
     return len(item) - open_ends.bit_count()
 
 
-def windows(at: np.ndarray, space: Space, is_rare: np.ndarray) -> dict[int, set[int]]:
-    """Starts of the windows to compare, each with the passages that may be there."""
-    places: dict[int, list[int]] = defaultdict(list)
-    for k in np.flatnonzero(is_rare[at]).tolist():
-        for passage in space.rare[int(at[k])]:
-            places[passage].append(k)
-    last = max(len(at) - WINDOW_WORDS + STRIDE_WORDS - 1, 0) // STRIDE_WORDS
-    chosen: dict[int, set[int]] = defaultdict(set)
-    for passage, found in places.items():
-        for first, third in zip(found, found[RARE_WORDS - 1:]):
-            # Between the rare words of a match lie at most the words of a passage, and as many inserted ones.
-            if third - first <= 2 * WINDOW_WORDS:
-                step = first // STRIDE_WORDS
-                for k in range(max(0, step - WINDOW_WORDS // STRIDE_WORDS + 1), min(step, last) + 1):
-                    chosen[k * STRIDE_WORDS].add(passage)
-    return chosen
-
-
-def search_text(text: str | None, spaces: list[Space], tables: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray):
-    """Passages found in the text: (item_id, passage, words, common, answer, answer_common, cosine)."""
-    words = word_hashes(spaced(text))
-    at = (words & np.uint64(BUCKETS - 1)).astype(np.int64)
-    best: dict[tuple[int, int], tuple] = {}
-    for space, (table, is_rare) in zip(spaces, tables):
-        for start, passages_there in windows(at, space, is_rare).items():
-            window = at[start:start + WINDOW_WORDS]
-            window = window[table[window] >= 0]
-            here = direction(table[window], space.words, idf[window])
-            for k in passages_there:
-                cosine = float(space.points[k] @ here)
-                if cosine < MIN_COSINE:
-                    continue
-                item, passage, wanted, answer = space.items[k]
-                region = words[max(0, start - len(wanted)):start + WINDOW_WORDS + len(wanted)].tolist()
-                common = common_words(wanted, region)
-                if common >= MIN_COMMON * len(wanted) and common > best.get((item, passage), (0, 0))[1]:
-                    ending = common_words(wanted[-answer:], region) if answer else 0
-                    best[item, passage] = (len(wanted), common, answer, ending, cosine)
-    return [(*key, *found) for key, found in best.items()]
+class Search:
+    """Looks for a bounded number of passages in whole texts."""
+
+    def __init__(self, rows: pd.DataFrame, space: Space):
+        self.space = space
+        self.row_of = np.full(BUCKETS, -1, np.int32)
+        self.row_of[space.vocabulary] = np.arange(len(space.vocabulary))
+        self.wanted = [word_hashes(text).tolist() for text in rows["text"]]
+        self.answers, self.items, self.names = (rows[c].tolist() for c in ("answer", "item", "item_id"))
+        places = np.stack([space.words[self.row_of[buckets(text)]].sum(axis=0) for text in rows["text"]])
+        self.points, self.reach = unit(places), MIN_REACH * np.linalg.norm(places, axis=1)
+        # Words, and words of the last sentence, of each item.
+        self.sizes: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+        for item, words, answer in zip(self.items, self.wanted, self.answers):
+            self.sizes[item][0] += len(words)
+            self.sizes[item][1] += answer
+
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Windows (by their first word) and passages that are close in the latent space, with their cosine."""
+        at = self.row_of[(words & np.uint64(BUCKETS - 1)).astype(np.int64)]
+        span = WINDOW_WORDS // STRIDE_WORDS
+        steps = -(-len(at) // STRIDE_WORDS)
+        piece = max(1, PIECE_CELLS // max(len(self.points), RANK * STRIDE_WORDS))
+        for first in range(0, max(steps - span + 1, min(steps, 1)), piece):
+            own = at[first * STRIDE_WORDS:(first + piece + span - 1) * STRIDE_WORDS]
+            known = np.flatnonzero(own >= 0)
+            if not len(known):
+                continue
+            sums = np.zeros((max(-(-len(own) // STRIDE_WORDS), span), self.points.shape[1]), np.float32)
+            step = known // STRIDE_WORDS
+            begin = np.flatnonzero(np.diff(step, prepend=-1))
+            sums[step[begin]] = np.add.reduceat(self.space.words[own[known]], begin, axis=0)
+            windows = sum(sums[k:len(sums) - span + 1 + k] for k in range(span))
+            along = windows @ self.points.T
+            lengths = np.sqrt(np.einsum("wd,wd->w", windows, windows))
+            needed = np.maximum(self.reach, MIN_COSINE * lengths[:, None])
+            for window, passage in np.argwhere(along >= np.maximum(needed, 1e-6)).tolist():
+                yield (first + window) * STRIDE_WORDS, passage, float(along[window, passage] / lengths[window])
+
+    def __call__(self, text: str | None) -> list[tuple]:
+        """Items in the text: (item_id, common_share, answer_share, cosine)."""
+        words = word_hashes(spaced(text))
+        best: dict[int, tuple[int, int, float]] = {}
+        here, around = -1, set()
+        for start, k, cosine in self.candidates(words):
+            wanted, answer = self.wanted[k], self.answers[k]
+            if start != here:
+                here, around = start, set(words[max(0, start - WINDOW_WORDS):start + 2 * WINDOW_WORDS].tolist())
+            # Words in any order are at least as many as those in the passage's order.
+            if not enough(sum(map(around.__contains__, wanted)), len(wanted)):
+                continue
+            region = words[max(0, start - len(wanted)):start + WINDOW_WORDS + len(wanted)].tolist()
+            common = common_words(wanted, region)
+            if enough(common, len(wanted)) and common > best.get(k, (0,))[0]:
+                best[k] = common, common_words(wanted[-answer:], region) if answer else 0, cosine
+        held: dict[int, list] = {}
+        for k, (common, ending, cosine) in best.items():
+            so_far = held.setdefault(self.items[k], [self.names[k], 0, 0, 0.0])
+            so_far[1:] = so_far[1] + common, so_far[2] + ending, max(so_far[3], cosine)
+        found = []
+        for item, (name, common, ending, cosine) in held.items():
+            size, answer = self.sizes[item]
+            if enough(common, size) and ending >= MIN_ANSWER * answer:
+                found.append((name, common / size, ending / answer if answer else 1.0, cosine))
+        return found
+
+
+def searches(docs: DataFrame, benchmark: DataFrame) -> Iterator[Callable[[], Search]]:
+    """Searches for all benchmark items, for about ``SCAN_PASSAGES`` passages each, to be built in the tasks.
+
+    One scan of the documents serves each, so all but huge benchmarks need one.
+    """
+    split = cut(passages(benchmark))
+    total, seen = document_frequency(docs, buckets, BUCKETS)
+    space = latent_space(split, np.log((1 + total) / (1 + seen)) + 0.1)
+    parts = -(-split.count() // SCAN_PASSAGES)
+    for part in range(parts):
+        rows = split.filter(F.pmod("item", F.lit(parts)) == part).toPandas()
+        if len(rows):
+            yield lambda rows=rows: Search(rows, space)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, verbatim or reworded.
 
-    The benchmark's passages span latent spaces, by a randomised SVD of their TF-IDF
-    vectors; word weights come from all documents.  In every whole document, each window
-    is compared by cosine with the passages of which it has the words that no match lacks.  A
-    candidate counts if its longest common subsequence has ``MIN_COMMON`` of the
-    passage's words.  An item counts if its passages, those not found as 0, have the
-    same share of its words and ``MIN_ANSWER`` of its last sentence, so that shared
-    questions without their answer don't.
+    All passages of the benchmark span one latent space of ``RANK`` dimensions, by a
+    distributed randomised SVD of their TF-IDF vectors; word weights come from all
+    documents.  Every window of every whole document is compared with all passages by
+    their cosine there.  A candidate counts if its longest common subsequence has
+    ``MIN_COMMON`` of the passage's words, and one more.  An item counts if its passages, those not
+    found as 0, have the same share of its words and ``MIN_ANSWER`` of its last
+    sentence, so that shared questions without their answer don't.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text.  Returns doc_id,
     item_id, common_share, answer_share and cosine; documents without an item, or with
-    a null text, have no row.
+    a null text, have no row.  Ids may be null or repeat: each row of ``docs`` has rows
+    of its own.
     """
-    split = cut(passages(benchmark))
-    total, seen = document_frequency(docs, buckets, BUCKETS)
-    idf = np.log((1 + total) / (1 + seen)) + 0.1
-    numbers = sorted(row[0] for row in split.select("block").distinct().collect())
-    vectors = cut(latent_spaces(split, idf))
-    scans = [numbers[k:k + BLOCKS_PER_SCAN] for k in range(0, len(numbers), BLOCKS_PER_SCAN)] or [[]]
-    found = [scan(docs, split.filter(F.col("block").isin(part)), vectors.filter(F.col("block").isin(part)), idf)
-             for part in scans]
-    rows = found[0]
-    for more in found[1:]:
-        rows = rows.unionByName(more)
-    items = split.groupBy("item_id").agg(F.count("passage").alias("passages"), F.sum(F.size(F.split("text", " "))).alias("item_words"),
-                                         F.sum("answer").alias("item_answer"))
-    held = rows.groupBy("doc_id", "item_id").agg(*[F.sum(c).alias(c) for c in ("common", "answer_common")], F.max("cosine").alias("cosine"))
-    return (held.join(items, "item_id")
-            .withColumn("common_share", F.col("common") / F.col("item_words"))
-            .withColumn("answer_share", F.when(F.col("item_answer") > 0, F.col("answer_common") / F.col("item_answer")).otherwise(1.0))
-            .filter((F.col("common_share") >= MIN_COMMON) & (F.col("answer_share") >= MIN_ANSWER))
-            .select("doc_id", "item_id", "common_share", "answer_share", "cosine"))
-
-
-def scan(docs: DataFrame, split: DataFrame, vectors: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Passages of the given blocks in every document; the blocks' number is bounded by the caller."""
-    rows, places = split.toPandas(), vectors.toPandas()
-    spaces = [load_space(places[places["block"] == block], own, idf) for block, own in rows.groupby("block")]
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables = []
-        for space in spaces:
-            table = np.full(BUCKETS, -1, np.int32)
-            table[space.vocabulary] = np.arange(len(space.vocabulary))
-            is_rare = np.zeros(BUCKETS, bool)
-            is_rare[list(space.rare)] = True
-            tables.append((table, is_rare))
-        for batch in batches:
-            found = [(doc, *match) for doc, text in zip(batch["doc_id"], batch["text"])
-                     for match in search_text(text, spaces, tables, idf)]
-            yield pd.DataFrame(found, columns=["doc_id", "item_id", "passage", "words", "common", "answer", "answer_common", "cosine"])
+    fields = "doc_id string, item_id string, common_share double, answer_share double, cosine double"
+    rows = docs.select(F.col("doc_id").cast("string"), "text")
+    found = docs.sparkSession.createDataFrame([], fields)
+    for build in searches(docs, benchmark):
 
-    fields = "item_id bigint, passage int, words int, common int, answer int, answer_common int, cosine double"
-    return docs.select("doc_id", "text").mapInPandas(search, f"doc_id bigint, {fields}")
+        def scan(batches: Iterator[pd.DataFrame], build: Callable[[], Search] = build) -> Iterator[pd.DataFrame]:
+            search = build()
+            for batch in batches:
+                yield pd.DataFrame([(doc, *match) for doc, text in zip(batch["doc_id"], batch["text"]) for match in search(text)],
+                                   columns=["doc_id", "item_id", "common_share", "answer_share", "cosine"])
+
+        found = found.unionByName(rows.mapInPandas(scan, fields))
+    return found.withColumns({name: F.col(name).cast("bigint") for name in ("doc_id", "item_id")})
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,6 +290,22 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item, with their columns as they were."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item, with their columns as they were.
+
+    Each row is judged by its own text, so null and repeated ids don't matter.
+    """
+    for build in searches(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")):
+        docs = docs.filter(is_clean(build)("text"))
+    return docs
+
+
+def is_clean(build: Callable[[], Search]) -> Callable[[str], Column]:
+    """Whether a text holds none of the items that the search looks for."""
+
+    @F.pandas_udf("boolean")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        search = build()
+        for texts in batches:
+            yield pd.Series([not search(text) for text in texts], dtype=bool)
+
+    return clean

@@ -16,21 +16,18 @@ from quarry.runtime import cut
 SHARDS = 40
 # Rows that one task numbers, at about this many a time.
 SLOT_ROWS = 100_000
+RESULTS = ("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 @dataclass
 class Node:
-    """A region, rack or shard.  ``name`` seeds its draws; only shards have a number and weight of their own."""
+    """A region, rack or shard.  ``name`` seeds a shard's draws; only shards have a number and weight of their own."""
 
     name: int
     children: list[Node] = field(default_factory=list)
     shard: int = -1
     own_weight: float = 1.0
 
-    @property
-    def weight(self) -> float:
-        return sum(child.weight for child in self.children) if self.children else self.own_weight
-
 
 def layout(shards: int, racks: int = 2, shards_per_rack: int = 5) -> Node:
     """A tree of equal shards, ``shards_per_rack`` to a rack and ``racks`` to a region."""
@@ -45,35 +42,29 @@ def layout(shards: int, racks: int = 2, shards_per_rack: int = 5) -> Node:
     return root
 
 
-def add_shard(tree: Node, shard: int, weight: float = 1.0) -> Node:
-    """The tree with one more shard, in a region of its own, so that no old subtree changes weight."""
-    rack = Node(2_000_000 + shard, [Node(3_000_000 + shard, shard=shard, own_weight=weight)])
-    return Node(tree.name, [*tree.children, Node(1_000_000 + shard, [rack])])
+def place(keys: np.ndarray, tree: Node) -> np.ndarray:
+    """Shard of every 64-bit key: from the root down, the child with the least draw wins."""
+    return descend(keys, tree)[1]
 
 
-def place(keys: np.ndarray, tree: Node) -> np.ndarray:
-    """Shard of every 64-bit key.
+def descend(keys: np.ndarray, node: Node) -> tuple[np.ndarray, np.ndarray]:
+    """The subtree's draw for every key, and the shard that the key reaches in it.
 
-    At each level every child draws a number from the key and its name, divided
-    by its weight, and the least draw wins.  A child's draw doesn't depend on the
-    others, so a change of weight moves keys only to or from the child that changed.
+    A shard draws a number from the key and its name, divided by its weight.  A
+    region or rack draws the least of its children's numbers, which lets it win in
+    proportion to its whole weight.  No draw depends on other subtrees, so a change
+    of weight, or a new shard, moves keys only to or from the shards that changed.
     """
-    if not tree.children:
-        return np.full(len(keys), tree.shard)
-    chosen = np.zeros(len(keys), int)
-    best = np.full(len(keys), np.inf)
-    for k, child in enumerate(tree.children):
-        if child.weight > 0:
-            uniform = ((mix(keys, np.full(len(keys), child.name)) >> np.uint64(11)).astype(float) + 0.5) / 2 ** 53
-            draw = -np.log(uniform) / child.weight
-            chosen[draw < best] = k
-            best = np.minimum(best, draw)
-    shards = np.empty(len(keys), int)
-    for k, child in enumerate(tree.children):
-        mine = chosen == k
-        if mine.any():
-            shards[mine] = place(keys[mine], child)
-    return shards
+    if not node.children:
+        uniform = ((mix(keys, np.full(len(keys), node.name)) >> np.uint64(11)).astype(float) + 0.5) / 2 ** 53
+        with np.errstate(divide="ignore"):
+            return -np.log(uniform) / node.own_weight, np.full(len(keys), node.shard)
+    best, shards = descend(keys, node.children[0])
+    for child in node.children[1:]:
+        draw, inside = descend(keys, child)
+        shards = np.where(draw < best, inside, shards)
+        best = np.minimum(best, draw)
+    return best, shards
 
 
 def assign(rows: DataFrame, key: Column, tree: Node, name: str = "shard") -> DataFrame:
@@ -106,20 +97,21 @@ def number_slots(rows: DataFrame, slot_rows: int = SLOT_ROWS) -> DataFrame:
             .withColumn("slot", (F.col("_start") + F.col("_own")).cast("bigint")).drop("_bucket", "_own", "_start"))
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS, carried: tuple[str, ...] = ()) -> DataFrame:
     """Place every document by its id in one of ``shards`` shards.
 
     ``docs`` needs doc_id and text.  Returns one row per input row: doc_id, size
     (bytes of the text in UTF-8, and 16 more), text_crc32, law (``key``: only the
     id and the number of shards decide), shard, slot (position in the shard) and
-    grown_shard, the shard if there were one more.  A null text has no bytes; rows
-    without an id share a shard.
+    grown_shard, the shard if there were one more, and the columns of ``docs`` named in
+    ``carried``.  A null text has no bytes; rows without an id share a shard.
     """
     tree = layout(shards)
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
-    rows = assign(assign(rows, F.col("doc_id"), tree), F.col("doc_id"), add_shard(tree, shards), "grown_shard")
-    return number_slots(rows).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+    rows = docs.select("doc_id", *carried, (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
+    rows = assign(assign(rows, F.col("doc_id"), tree), F.col("doc_id"), layout(shards + 1), "grown_shard")
+    return number_slots(rows).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard",
+                                     *carried)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,5 +120,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Shard and slot of every document that reaches the end of the pipeline."""
-    return shard_documents(docs)
+    """Every document with its shard and slot.
+
+    Columns of the documents that are named like one of the results are replaced.
+    """
+    return shard_documents(docs, carried=tuple(name for name in docs.columns if name not in RESULTS))

@@ -98,6 +98,24 @@ def test_shards_grow_into_the_new_one_only(corpus):
     assert len(got) == len(rows) and all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_every_count_of_shards_grows_into_the_new_one_only():
+    keys = np.random.default_rng(5).integers(0, 2 ** 63, 5000).astype(np.uint64)
+    before = sharding.place(keys, sharding.layout(1))
+    for shards in range(2, 52):
+        after = sharding.place(keys, sharding.layout(shards))
+        assert set(after[after != before].tolist()) == {shards - 1}
+        before = after
+
+
+def test_shards_hold_whole_documents(spark, corpus):
+    rows, docs = corpus
+    sharded = sharding.shard_corpus(spark, docs, "")
+    assert len(set(sharded.columns)) == len(sharded.columns)
+    got = sharded.collect()
+    assert sorted((r.doc_id, r.text or "", r.source or "") for r in got) == sorted((i, t or "", s or "") for i, t, s in rows)
+    assert all(r.size == len((r.text or "").encode()) + 16 for r in got)
+
+
 def test_weights_decide_shares_and_confine_movement():
     keys = np.random.default_rng(2).integers(0, 2 ** 63, 40_000).astype(np.uint64)
     tree = sharding.layout(12)
@@ -168,6 +186,30 @@ def test_benchmark_items_are_found_also_reworded(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_with_a_third_of_their_words_replaced_are_found(spark):
+    rng = np.random.default_rng(6)
+    common, rare = [f"c{k}" for k in range(200)], [f"r{k}" for k in range(4000)]
+    fill = lambda n: " ".join(rng.choice(common, n))
+    items = [" ".join(rng.choice(rare) if rng.random() < 0.4 else rng.choice(common) for _ in range(45)) + "." for _ in range(100)]
+    reworded = [" ".join(f"other{k}" if k % 3 == 1 else w for k, w in enumerate(item.split())) for item in items[:20]]
+    docs = table(spark, [(k, f"{fill(90)} {t} {fill(70)}", "s") for k, t in enumerate(reworded)]
+                 + [(100 + k, fill(200), "s") for k in range(100)])
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found <= {(k, k) for k in range(20)} and len(found) >= 18
+
+
+def test_leaks_go_whatever_their_id(spark, tmp_path):
+    item = "which river runs past the old mill at noon. the green one."
+    spark.createDataFrame([(1, item), (None, "how many bells ring in the tall tower. seven of them.")],
+                          "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = table(spark, [(None, f"so {item} yes", "s"), (5, item, "s"), (5, "a clean text with the same id", "s"), (None, None, "s"),
+                         (6, "How many bells ring in the tall tower? Seven of them!", "s"), (7, "", None)])
+    kept = decontamination.drop_leaks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (5, "a clean text with the same id"), (7, "")]
+
+
 def test_longest_common_subsequence():
     assert decontamination.common_words([1, 2, 3, 2, 5], [9, 2, 1, 3, 2, 2, 5]) == 4
     assert decontamination.common_words([1], []) == 0
