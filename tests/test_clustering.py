@@ -36,6 +36,15 @@ def test_true_single_linkage_on_a_line(spark):
     assert labels == {1: 0, 2: 0, 3: 0, 4: 1}
 
 
+def test_distances_between_sample_clusters(spark, tables_dir):
+    # Eight pairs of neighbours, far apart along a line; each pair is a cluster.
+    rows = [(2 * k + j, 10.0 * k * k + j, 0.0) for k in range(1, 9) for j in range(2)]
+    write_table(spark, tables_dir, "point_sample", [*rows, (99, None, 1.0)])
+    got = {(r.cluster1, r.cluster2): r.distance for r in clustering.sample_cluster_link_distances(spark, tables_dir).collect()}
+    starts = [10.0 * k * k for k in range(1, 9)]
+    assert got == {(a, b): pytest.approx(starts[b] - starts[a] - 1) for a in range(8) for b in range(a + 1, 8)}
+
+
 def test_cluster_counts_match_single_runs(spark, tables_dir):
     rng = np.random.default_rng(1)
     rows = [(k, *xy) for k, xy in enumerate((rng.integers(0, 3, (40, 2)) * 10 + rng.random((40, 2))).tolist())]
