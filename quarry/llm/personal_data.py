@@ -35,6 +35,9 @@ TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 WORD = re.compile(r"\S+")
 # Shorter names are too often other words.
 FEWEST_LETTERS = 5
+# Numbers that end in so many equal digits are the same, whatever their prefix and separators.
+SAME_DIGITS = 9
+NUMBER = re.compile(r"[0-9+()./-]+")
 # Mailboxes of an office, most of them from RFC 2142, are ordinary words elsewhere in a text.
 OFFICES = frozenset("abuse admin contact hostmaster marketing office postmaster sales security support webmaster".split())
 EDGES = "\"'`()[]{}<>,;:!?.#$%&*=|"
@@ -98,14 +101,30 @@ def shape_of(word: str) -> int:
     return crc32(shape.encode()) % SHAPES
 
 
+def number_name(text: str) -> str:
+    """The last digits of a card or phone number, by which its other spellings are known; empty for short ones."""
+    numbers = re.sub(r"[^0-9]", "", text)
+    return numbers[-SAME_DIGITS:] if len(numbers) >= SAME_DIGITS else ""
+
+
+def span_name(text: str, span: Span) -> str:
+    """What repeats of a pattern's match have in common with it: an address's name, a number's last digits."""
+    start, kind, end = span
+    if KINDS[kind] == "email":
+        return text[start:end].partition("@")[0].strip(EDGES).lower()
+    return text[start:end] if KINDS[kind] == "ip" else number_name(text[start:end])
+
+
 def tokens_of(text: str, spans: list[Span]) -> Tokens:
     """Tokens with their shape, and pairs of neighbours and of tokens that repeat or contain each other's name.
 
+    A number's name is its last digits, so that a prefix or separators don't hide a repeat.
+
     Repeats are paired with one token of the same name, if possible one in a pattern.  So
     each hears of the pattern directly, and pairs grow with the text, not with its square.
     """
-    names = {a: text[a:b].partition("@")[0].strip(EDGES).lower() for a, kind, b in spans if kind == 0}
-    wanted = {name for name in names.values() if len(name) >= FEWEST_LETTERS} - OFFICES
+    names = [span_name(text, span) for span in spans]
+    wanted = {name for name, span in zip(names, spans) if span[1] == 0 and len(name) >= FEWEST_LETTERS} - OFFICES
     places, shapes, labels, neighbours, repeats = [], [], [], [], []
     named: dict[str, list[int]] = defaultdict(list)
     inside = 0
@@ -121,9 +140,11 @@ def tokens_of(text: str, spans: list[Span]) -> Tokens:
             inside += 1
         label = next((1 + kind for a, kind, b in spans[inside:inside + 4] if a < end and start < b), 0)
         own = {word.lower(), word.lower().partition("@")[0]}
+        if NUMBER.fullmatch(word):
+            own.add(number_name(word))
         at = inside
         while at < len(spans) and spans[at][0] < end:
-            own.add(names.get(spans[at][0], ""))
+            own.add(names[at])
             at += 1
         k = len(places)
         if k and text[places[-1][1]:start].isspace():

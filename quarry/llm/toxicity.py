@@ -18,6 +18,9 @@ TRAINING_ROWS = 12_000
 EPOCHS = 4
 L1 = 8.5
 STEM_BYTES = 5
+SET_ASIDE = 5
+CALIBRATION_STEPS = 50
+CALIBRATION_PRIOR = 0.1
 
 
 def features(text: str | None) -> np.ndarray:
@@ -32,11 +35,42 @@ def features(text: str | None) -> np.ndarray:
     return (np.concatenate(grams) & np.uint64(FEATURES - 1)).astype(np.int64)
 
 
+def descend(found: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Weights of all features, the bias last, after ``EPOCHS`` passes over the examples' features."""
+    model = Ftrl(FEATURES + 1, alpha=1.0, l1=L1)
+    for _ in range(EPOCHS):
+        for at, label in zip(found, labels):
+            model.learn(at, np.ones(len(at)), lambda s, y=label: sigmoid(s) - y)
+    return model.weights()[:, 0]
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def calibrate(sums: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Factor and offset that make ``sums`` the log odds of the labels, by Newton steps of a logistic regression.
+
+    Both stay near 1 and 0 where few examples speak for a change.
+    """
+    x = np.column_stack([sums, np.ones(len(sums))])
+    start = found = np.array([1.0, 0.0])
+    for _ in range(CALIBRATION_STEPS):
+        chance = sigmoid(x @ found)
+        slope = x.T @ (chance - labels) + CALIBRATION_PRIOR * (found - start)
+        curve = (x * (chance * (1 - chance))[:, None]).T @ x + CALIBRATION_PRIOR * np.eye(2)
+        found = found - np.linalg.solve(curve, slope)
+    return float(found[0]), float(found[1])
+
+
 def fit(rows: Iterable[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray, float]:
     """Learn from texts and their 0/1 labels; returns the features with a weight, the weights and the bias.
 
     An example moves a coordinate by at most 1 an epoch, so features of too few
     texts can never outweigh the L1 penalty; they are left out from the start.
+    The penalty also pulls scores towards the more frequent label.  A first model, learnt
+    without every ``SET_ASIDE``-th example, shows on these how far, and the final one,
+    learnt from all, is corrected by as much.
     """
     found, labels, seen = [], [], np.zeros(FEATURES + 1, np.int32)
     for text, label in rows:
@@ -49,13 +83,15 @@ def fit(rows: Iterable[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray, float]
     able = seen * EPOCHS > L1
     for k, at in enumerate(found):
         found[k] = np.append(at[able[at]], np.int32(FEATURES))
-    model = Ftrl(FEATURES + 1, alpha=1.0, l1=L1)
-    for _ in range(EPOCHS):
-        for at, label in zip(found, labels):
-            model.learn(at, np.ones(len(at)), lambda s, y=label: 1 / (1 + np.exp(-np.clip(s, -30, 30))) - y)
-    weights = model.weights()[:, 0]
+    truth = np.array(labels)
+    aside = np.arange(len(found)) % SET_ASIDE == 0
+    factor, offset = 1.0, 0.0
+    if len(np.unique(truth[aside])) == len(np.unique(truth[~aside])) == 2:
+        first = descend([at for at, out in zip(found, aside) if not out], truth[~aside])
+        factor, offset = calibrate(np.array([first[at].sum() for at, out in zip(found, aside) if out]), truth[aside])
+    weights = descend(found, truth) * factor
     kept = np.flatnonzero(weights[:FEATURES])
-    return kept, weights[kept], float(weights[FEATURES])
+    return kept, weights[kept], float(weights[FEATURES] + offset)
 
 
 @dataclass
@@ -111,7 +147,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             for text in texts:
                 at = features(text)
                 sums.append(table[np.unique(at[table[at] != 0])].sum() + model.bias)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, float), -30, 30))))
+            yield pd.Series(sigmoid(np.array(sums, float)))
 
     return docs.withColumn("toxicity", toxicity("text"))
 

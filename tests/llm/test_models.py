@@ -38,6 +38,14 @@ def test_toxicity_separates_held_out_texts(spark):
     assert got[90] == got[91] < 0.5
 
 
+def test_calibration_finds_the_factor_and_offset_of_the_log_odds():
+    rng = np.random.default_rng(6)
+    sums = rng.normal(0, 2, 20_000)
+    labels = rng.random(20_000) < toxicity.sigmoid(1.5 * sums + 1)
+    assert np.allclose(toxicity.calibrate(sums, labels), (1.5, 1), atol=0.1)
+    assert np.allclose(toxicity.calibrate(np.zeros(0), np.zeros(0)), (1, 0))
+
+
 def test_toxicity_without_examples_calls_nothing_toxic(spark):
     model = toxicity.train(spark.createDataFrame([], "text string, label int"))
     assert toxicity.score(spark.createDataFrame([(1, "a", "s", "x")], DOCS), model).first().toxicity < 0.01

@@ -241,6 +241,18 @@ def found_by(model, text):
     return [text[a:b] for a, _, b in personal_data.find(text, model)[1]]
 
 
+@pytest.mark.parametrize("first, later", [("+12125550134", "2125550134"), ("+1 212 555 0134", "212-555-0134"),
+                                          ("4111 1111 1111 1111", "1111-1111-1111")])
+def test_numbers_repeat_in_another_spelling(first, later):
+    """The numbers are made up for the test."""
+    shapes = np.log(np.full((personal_data.SHAPES, 5), [0.96, 0.01, 0.01, 0.01, 0.01]))
+    model = personal_data.FieldModel(shapes, 1.0, personal_data.REPEAT_LINK)
+    text = f"call {first} today or {later} later, not 987654321012 on 2026-03-01"
+    base, spans = personal_data.find(text, model)
+    assert [text[a:b] for a, _, b in base] == [first]
+    assert [text[a:b] for a, _, b in spans] == [first, later] and spans[0][1] == spans[1][1]
+
+
 def test_trained_model_labels_every_repeat(spark):
     # Made-up addresses.
     texts = [f"Ask user{k}@mail.example.org about room {k} or floor 7 in 2024." for k in range(10, 60)]
