@@ -22,7 +22,7 @@ from quarry.functions.text import (
 )
 
 MIN_FIELDS = 19
-TIME_FIELD, NAME_FIELD, USER_FIELD, VALUE_FIELD = 1, 3, 4, 18
+TIME_FIELD, NAME_FIELD, USER_FIELD, VARIANT_FIELD, VALUE_FIELD = 1, 3, 4, 13, 18
 HEADER_KEY = "event"
 
 
@@ -87,6 +87,31 @@ def event_count_avg(valid: DataFrame) -> DataFrame:
     )
 
 
+def variant_of(line_col: str = "line") -> Column:
+    """The test variant of a raw line, as written."""
+    return F.get(split_plain(line_col), F.lit(VARIANT_FIELD))
+
+
+def compare_variants(valid: DataFrame) -> DataFrame:
+    """Per cleaned name: lines and mean measure of ``variant`` A and B, and Welch's t of their difference.
+
+    Names with fewer than two lines of either variant have no row.  ``t`` is null if no
+    measure differs from others of its variant.
+    """
+    columns, errors = [], []
+    for side in ("A", "B"):
+        n, mean, spread = f"n_{side.lower()}", f"mean_{side.lower()}", f"_spread_{side.lower()}"
+        own = F.when(F.col("variant") == side, F.col("value"))
+        # Equal measures have no variance, whatever rounding makes of their squares.
+        columns += [F.count(own).alias(n), F.avg(own).alias(mean),
+                    F.when(F.min(own) < F.max(own), F.var_samp(own)).otherwise(0.0).alias(spread)]
+        errors.append(F.col(spread) / F.col(n))
+    error = errors[0] + errors[1]
+    t = F.when(error > 0, F.round((F.col("mean_b") - F.col("mean_a")) / F.sqrt(error), 6))
+    return (valid.filter(F.col("variant").isin("A", "B")).groupBy("event").agg(*columns)
+            .filter("n_a > 1 AND n_b > 1").select("event", "n_a", "n_b", "mean_a", "mean_b", t.alias("t")))
+
+
 def key_spellings(parsed: DataFrame) -> DataFrame:
     """Each distinct raw name among lines with enough fields, with its cleaned key."""
     return (

@@ -187,6 +187,19 @@ def contained_itemsets(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
     return by_item.unionByName(by_pair).drop("items")
 
 
+def apply_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each basket, the consequents it lacks of ``rules`` (antecedent, consequent, confidence) whose antecedent it holds.
+
+    Offers are grouped before the basket's own items are taken out, so each item is
+    looked up once per basket, however many rules name it.
+    """
+    held = contained_itemsets(baskets, rules.select(F.col("antecedent").alias("itemset")).distinct())
+    offers = (held.withColumnRenamed("itemset", "antecedent").join(rules, "antecedent")
+              .groupBy("basket_id", F.col("consequent").alias("item"))
+              .agg(F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("rules")))
+    return offers.join(baskets.select("basket_id", F.explode("items").alias("item")), ["basket_id", "item"], "left_anti")
+
+
 # ---------------------------------------------------------------- A-Priori
 
 def _generate(freq_prev: DataFrame, k: int) -> DataFrame:

@@ -78,6 +78,16 @@ def event_sum_average_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.event_sum_avg(valid).withColumnRenamed("n", "lines")
 
 
+def event_variant_comparison_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean measure of every event name in both test variants, and how significant the difference is.
+
+    Redelivered copies of a line count once.  The result table is written to ``out_dir``.
+    """
+    lines = read_table(spark, tables_dir, "event_lines").select("line").distinct().withColumn("variant", ev.variant_of())
+    compared = ev.compare_variants(ev.accepted(ev.parse_event_lines(lines)))
+    return save(compared, f"{out_dir or new_run_dir(spark, 'event-variants')}/result")
+
+
 def top_event_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty cleaned names with the most valid lines."""
     valid = ev.accepted(_parsed(spark, tables_dir))
@@ -255,13 +265,26 @@ SELECT event_key, count(*) AS spellings, sum(lines) AS lines,
 FROM s WHERE event_key <> '' GROUP BY event_key
 """
 
-EVENT_SUM_AVERAGE_DEDUP_SQL = _PARSED_LINES_SQL.replace(
+_DISTINCT_LINES_SQL = _PARSED_LINES_SQL.replace(
     "FROM event_lines", "FROM (SELECT DISTINCT line, 0 AS line_id, '' AS file_name, 0 AS line_no, "
-    "NULL::TIMESTAMPTZ AS ingested_at FROM event_lines)") + """
+    "NULL::TIMESTAMPTZ AS ingested_at FROM event_lines)")
+
+EVENT_SUM_AVERAGE_DEDUP_SQL = _DISTINCT_LINES_SQL + """
 SELECT event, sum(value) AS total, sum(value) / count(*) AS avg_value, count(*) AS lines
 FROM v WHERE reason IS NULL GROUP BY event
 """
 
+EVENT_VARIANT_COMPARISON_SQL = _DISTINCT_LINES_SQL + """
+, s AS (
+  SELECT event, f[14] AS variant, count(*) AS n, avg(value) AS mean,
+         CASE WHEN min(value) = max(value) THEN 0 ELSE var_samp(value) END AS spread
+  FROM v WHERE reason IS NULL AND f[14] IN ('A', 'B') GROUP BY event, variant HAVING count(*) > 1
+)
+SELECT a.event, a.n AS n_a, b.n AS n_b, a.mean AS mean_a, b.mean AS mean_b,
+       CASE WHEN a.spread + b.spread > 0 THEN round((b.mean - a.mean) / sqrt(a.spread / a.n + b.spread / b.n), 6) END AS t
+FROM s a JOIN s b ON a.event = b.event AND a.variant = 'A' AND b.variant = 'B'
+"""
+
 TOP_EVENT_KEYS_SQL = _PARSED_LINES_SQL + """
 , k AS (SELECT event, count(*) AS n, sum(value) AS total FROM v WHERE reason IS NULL GROUP BY event)
 SELECT (row_number() OVER (ORDER BY n DESC, event))::INTEGER AS place, event, n, total

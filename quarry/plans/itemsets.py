@@ -242,17 +242,37 @@ def basket_association_rules_job(spark: SparkSession, tables_dir: str, out_dir:
     Every subset of a frequent itemset is frequent too, so its support is known.
     The confidence is compared in whole numbers.
     """
-    out = out_dir or new_run_dir(spark, "rules")
+    rules, _ = _association_rules(spark, tables_dir, out_dir or new_run_dir(spark, "rules"), support, confidence)
+    return rules
+
+
+def _association_rules(spark: SparkSession, tables_dir: str, out: str, support: str,
+                       confidence: str) -> tuple[DataFrame, DataFrame]:
+    """Write the rules under ``out``; returns them and the ok baskets."""
     found, ok = _frequent_itemsets(spark, tables_dir, out, support)
     rules = (found.filter("size > 1").select("itemset", "support", F.posexplode("itemset").alias("_at", "consequent"))
              .select(F.filter("itemset", lambda x: x != F.col("consequent")).alias("antecedent"), "consequent", "support"))
     left = found.select(F.col("itemset").alias("antecedent"), F.col("support").alias("_left"))
     right = found.filter("size = 1").select(F.element_at("itemset", 1).alias("consequent"), F.col("support").alias("_right"))
     lift = F.col("support") * F.lit(float(ok.count())) / (F.col("_left") * F.col("_right"))
-    return save(rules.join(left, "antecedent").filter(F.col("support") >= it.min_count_for(confidence, "_left"))
+    kept = save(rules.join(left, "antecedent").filter(F.col("support") >= it.min_count_for(confidence, "_left"))
                 .join(right, "consequent")
                 .select("antecedent", "consequent", "support", (F.col("support") / F.col("_left")).alias("confidence"),
                         lift.alias("lift")), f"{out}/rules")
+    return kept, ok
+
+
+def basket_recommendations_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                               support: str = SUPPORT, confidence: str = CONFIDENCE) -> DataFrame:
+    """Items that go with each basket's contents, by the association rules that apply to it.
+
+    Returns every item that some rule adds to a basket without it, with the best
+    confidence and the number of such rules.  The result table is written to ``out_dir``.
+    """
+    out = out_dir or new_run_dir(spark, "recommendations")
+    rules, ok = _association_rules(spark, tables_dir, out, support, confidence)
+    baskets = ok.select("basket_id", "items")
+    return save(it.apply_rules(baskets, rules), f"{out}/result")
 
 
 def approx_frequent_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import datetime as dt
 
 from helpers import event_line, write_table
 
+from quarry.operators import events as ev
 from quarry.plans import events
 
 # Made-up log lines exercising the cleaning and validity rules.
@@ -59,3 +60,11 @@ def test_approximate_quantiles_are_observed_values(spark, small_dir):
             assert got in vs
             assert sum(v <= got for v in vs) >= (quant - 0.01) * n
             assert sum(v >= got for v in vs) >= (1 - quant - 0.01) * n
+
+
+def test_variants_without_spread_have_no_t(spark):
+    rows = [("x", "A", 0.1), ("x", "A", 0.1), ("x", "A", 0.1), ("x", "B", 0.3), ("x", "B", 0.3), ("y", "A", 1.0), ("y", "A", 3.0),
+            ("y", "B", 5.0), ("y", "B", 5.0), ("y", "b", 90.0), ("z", "A", 1.0), ("z", "B", 1.0), ("z", "B", 2.0)]
+    got = {r.event: r for r in ev.compare_variants(spark.createDataFrame(rows, "event string, variant string, value double")).collect()}
+    assert set(got) == {"x", "y"} and got["x"].t is None and (got["x"].n_a, got["x"].n_b) == (3, 2)
+    assert (got["y"].mean_a, got["y"].mean_b, got["y"].t) == (2.0, 5.0, 3.0)

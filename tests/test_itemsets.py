@@ -136,3 +136,20 @@ def test_second_bucket_filter_keeps_frequent_pairs(spark, tables_dir):
     assert {tuple(r)[:3] for r in got} <= {tuple(r) for r in first}
     assert all(r.support == pairs[r.item1, r.item2] for r in got)
     assert spark.read.parquet(f"{out}/bucket_rates").count() == 2
+
+
+def test_recommendations_match_brute_force(spark, tables_dir):
+    lines = [*BASKETS, "5,5,1", "", "9", "1,2,x"]
+    write_table(spark, tables_dir, "basket_lines", [(i + 1, 1, None, s) for i, s in enumerate(lines)])
+    baskets = {i + 1: {int(x) for x in s.split(",")} for i, s in enumerate(lines) if s and "x" not in s}
+    counts = _brute(baskets.values(), 2)
+    want = {}
+    for basket_id, items in baskets.items():
+        for itemset, support in counts.items():
+            for item in itemset:
+                left = tuple(x for x in itemset if x != item)
+                if left and 2 * support >= counts[left] and items.issuperset(left) and item not in items:
+                    want.setdefault((basket_id, item), []).append(support / counts[left])
+    got = itemsets.basket_recommendations_job(spark, tables_dir, support="0.2").collect()
+    assert len(want) > 5 and len(got) == len(want)
+    assert {(r.basket_id, r.item): (r.confidence, r.rules) for r in got} == {k: (max(v), len(v)) for k, v in want.items()}

@@ -15,6 +15,7 @@ CASES = {
     "event_key_cleaning": (events.event_key_cleaning, events.EVENT_KEY_CLEANING_SQL),
     "event_key_variants": (events.event_key_variants, events.EVENT_KEY_VARIANTS_SQL),
     "event_sum_average_dedup": (events.event_sum_average_dedup, events.EVENT_SUM_AVERAGE_DEDUP_SQL),
+    "event_variant_comparison_job": (events.event_variant_comparison_job, events.EVENT_VARIANT_COMPARISON_SQL),
     "top_event_keys": (events.top_event_keys, events.TOP_EVENT_KEYS_SQL),
     "event_daily_rollup": (events.event_daily_rollup, events.EVENT_DAILY_ROLLUP_SQL),
     "late_event_report": (events.late_event_report, events.LATE_EVENT_REPORT_SQL),
