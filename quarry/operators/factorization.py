@@ -146,9 +146,9 @@ def half_step(cells: DataFrame, fixed: DataFrame, solve_for: str, n_fixed: int,
     return normal.mapInPandas(solve_batches, "id long, features array<double>, squares double, cells long")
 
 
-def half_step_rmse(factors: DataFrame) -> float:
-    """Root mean squared error over all cells after a half-step."""
-    return float(factors.agg(F.sqrt(F.sum("squares") / F.sum("cells"))).first()[0])
+def half_step_rmse(factors: DataFrame) -> float | None:
+    """Root mean squared error over all cells after a half-step; None without cells."""
+    return factors.agg(F.sqrt(F.sum("squares") / F.sum("cells"))).first()[0]
 
 
 def als_half_step(cells: DataFrame, fixed: DataFrame, solve_for: str, n_fixed: int, reg: float,

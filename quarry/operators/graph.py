@@ -147,7 +147,8 @@ def pagerank(edges: DataFrame, rounds: int, run_dir: str, damping: float = 0.85)
     spark = edges.sparkSession
     claim_run(run_dir, edges, damping)
     nodes = cut(degree_profile(edges).select("node", "out_degree"))
-    total = nodes.count()
+    # Without nodes there is no score to work out, but the plans still divide by their number.
+    total = max(nodes.count(), 1)
     start = finished_rounds(spark, run_dir, "round", "scores", rounds)
     scores = (spark.read.parquet(f"{run_dir}/round={start}/scores") if start
               else nodes.withColumn("score", F.lit(1.0) / F.lit(total)))
@@ -155,7 +156,7 @@ def pagerank(edges: DataFrame, rounds: int, run_dir: str, damping: float = 0.85)
         sent = scores.filter("out_degree > 0").select("node", (F.col("score") / F.col("out_degree")).alias("score"))
         idle = F.broadcast(scores.agg(F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("score"))), F.lit(0.0)).alias("_idle")))
         received = _propagate(edges, sent, forward=True)
-        score = F.lit((1 - damping) / max(total, 1)) + damping * (F.coalesce("score", F.lit(0.0)) + F.col("_idle") / F.lit(total))
+        score = F.lit((1 - damping) / total) + damping * (F.coalesce("score", F.lit(0.0)) + F.col("_idle") / F.lit(total))
         scores = save(nodes.join(received, "node", "left").crossJoin(idle).select("node", "out_degree", score.alias("score")),
                       f"{run_dir}/round={r}/scores")
     return scores.select("node", "score")

@@ -312,4 +312,4 @@ def misra_gries(baskets: DataFrame, counters: int) -> DataFrame:
 
 def counters_for(total_occurrences: int, n_baskets: int, epsilon: float) -> int:
     """Slots needed so that the Misra-Gries error stays below ``epsilon * n_baskets``."""
-    return max(1, math.floor(total_occurrences / (epsilon * n_baskets)) + 1)
+    return math.floor(total_occurrences / (epsilon * max(n_baskets, 1))) + 1

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import utc_day
 from quarry.operators import events as ev
-from quarry.runtime import new_run_dir, save
+from quarry.runtime import new_run_dir, read_stored, save
 from quarry.sources import sinks
 from quarry.sources.days import changed_days, record_days, rows_of
 from quarry.sources.tables import read_table
 
 LATENESS_HOURS = 6
+PARSED_EVENTS = "line_id bigint, raw_event string, event string, value double, event_time timestamp, ingest_day date"
+DAILY_STATS = "event string, n bigint, total double, ingest_day date"
 
 
 def _parsed(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
@@ -160,7 +162,7 @@ def parsed_event_table(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out = out_dir or new_run_dir(spark, "parsed-events")
     write_parsed_events(read_table(spark, tables_dir, "event_lines"), out)
-    return spark.read.parquet(f"{out}/accepted").select(
+    return read_stored(spark, f"{out}/accepted", PARSED_EVENTS).select(
         "line_id", "ingest_day", "raw_event", "event", "value", "event_time"
     )
 
@@ -194,7 +196,7 @@ def event_stats_incremental_merge(spark: SparkSession, tables_dir: str, out_dir:
     days = changed_days(lines, day, ["line_id"], f"{out}/merged")
     if not days.isEmpty():
         write_parsed_events(rows_of(lines, day, days), f"{out}/parsed")
-        merge_event_days(rows_of(spark.read.parquet(f"{out}/parsed/accepted"), F.col("ingest_day"), days), f"{out}/store")
+        merge_event_days(rows_of(read_stored(spark, f"{out}/parsed/accepted", PARSED_EVENTS), F.col("ingest_day"), days), f"{out}/store")
         record_days(days, f"{out}/merged")
     return event_stats_table(spark, f"{out}/store")
 
@@ -210,7 +212,7 @@ def merge_event_days(accepted_lines: DataFrame, store: str) -> None:
 
 def event_stats_table(spark: SparkSession, store: str) -> DataFrame:
     """The current statistics: sums over every merged day."""
-    return spark.read.parquet(store).groupBy("event").agg(
+    return read_stored(spark, store, DAILY_STATS).groupBy("event").agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("ingest_day").alias("last_day")
     ).select("event", "n", "total", (F.col("total") / F.col("n")).alias("avg_value"), "last_day")
 

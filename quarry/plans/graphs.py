@@ -155,23 +155,25 @@ def _largest_component_graph(spark: SparkSession, tables_dir: str):
 
 
 def fiedler_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fiedler vector and λ2 of the largest friendship component."""
-    nodes, edges = _largest_component_graph(spark, tables_dir)
-    return g.fiedler_vector(nodes, edges)
+    """Fiedler vector and λ2 of the largest friendship component; no rows if nobody has a friend."""
+    return _fiedler(spark, tables_dir)
 
 
-def fiedler_vector_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fiedler vector of the normalised Laplacian, in which people with many ties weigh no more than others."""
+def _fiedler(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
     nodes, edges = _largest_component_graph(spark, tables_dir)
     if edges.isEmpty():
         return spark.createDataFrame([], "node bigint, value double, eigenvalue double")
-    return g.fiedler_vector(nodes, edges, tol=5e-9, normalised=True)
+    return g.fiedler_vector(nodes, edges, **settings)
+
+
+def fiedler_vector_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fiedler vector of the normalised Laplacian, in which people with many ties weigh no more than others."""
+    return _fiedler(spark, tables_dir, tol=5e-9, normalised=True)
 
 
 def spectral_bisection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sign split of the largest component by its Fiedler vector."""
-    nodes, edges = _largest_component_graph(spark, tables_dir)
-    return g.sign_sides(g.fiedler_vector(nodes, edges))
+    return g.sign_sides(_fiedler(spark, tables_dir))
 
 
 def spectral_partition_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

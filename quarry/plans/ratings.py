@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import utc_day
 from quarry.operators import factorization as fz
-from quarry.runtime import claim_run, cut, finished_rounds, new_run_dir, save
+from quarry.runtime import claim_run, cut, finished_rounds, new_run_dir, read_stored, save
 from quarry.sources import sinks
 from quarry.sources.days import changed_days, record_days, rows_of
 from quarry.sources.tables import read_table
@@ -28,6 +28,7 @@ UV_RANK, UV_ITERATIONS = 3, 5
 TOP_N = 10
 # Pieces into which a user's ratings are cut when items are compared.
 RATING_PIECES = 8
+DAILY_CELLS = "user_id bigint, item_id bigint, rating double, last_rating_id bigint, day date"
 
 
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,8 +72,10 @@ def _sizes(cells: DataFrame) -> tuple[int, int]:
 
 
 def _history(spark: SparkSession, run_dir: str, upto: int) -> DataFrame:
+    """The RMSE after each iteration; a fit without cells has none."""
     paths = [f"{run_dir}/iter={i}/rmse" for i in range(1, upto + 1)]
-    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], "iteration int, rmse double")
+    history = spark.read.parquet(*paths) if paths else spark.createDataFrame([], "iteration int, rmse double")
+    return history.filter(F.col("rmse").isNotNull())
 
 
 def _iterate(cells: DataFrame, run_dir: str, rank: int, iterations: int, settings: tuple, start: Callable[[], tuple],
@@ -273,7 +276,7 @@ def rating_model_comparison_job(spark: SparkSession, tables_dir: str, out_dir: s
     fits += [("uv", rank, 0.0, uv_fit(train, f"{out}/uv-{rank}", rank, iterations, zero=1e-9)) for rank in uv_ranks]
     rows = []
     for model, rank, reg, fit in fits:
-        train_rmse = fit.history.filter(F.col("iteration") == iterations).first()["rmse"]
+        train_rmse = fit.history.filter(F.col("iteration") == iterations).agg(F.max("rmse")).first()[0]
         predicted = fz.predictions(test, fit.users, fit.items, fit.n_users, fit.n_items, rank)
         rows.append((model, rank, reg, train_rmse, *fz.rmse(predicted)))
     return save(spark.createDataFrame(rows, "model string, rank int, reg double, train_rmse double, test_cells bigint, "
@@ -339,7 +342,7 @@ def merge_rating_days(valid_rows: DataFrame, store: str) -> None:
 
 def live_cells(spark: SparkSession, store: str) -> DataFrame:
     """Newest row per cell over every merged day; zero ratings delete."""
-    rows = spark.read.parquet(store)
+    rows = read_stored(spark, store, DAILY_CELLS)
     newest = rows.groupBy("user_id", "item_id").agg(
         F.max_by("rating", "last_rating_id").alias("rating"), F.max("last_rating_id").alias("last_rating_id"))
     return newest.filter(F.col("rating") != 0)

@@ -99,6 +99,13 @@ def save(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table that a job keeps at ``path``; without rows if none has been written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm
