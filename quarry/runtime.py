@@ -87,9 +87,12 @@ def join_unique(rows: DataFrame, lookup: DataFrame, on: str, how: str = "left",
     ``lookup`` is repeated once per salt, so the rows of a frequent key spread
     over that many tasks.  The salt is a hash of the row, so a task that runs again
     deals its rows out alike.  Rows with a null key find no match.
+
+    The copies grow with ``lookup`` and are many times its stored size, so they are
+    always shuffled and never gathered on the driver for a broadcast.
     """
     spread = F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int")
-    copies = lookup.withColumn("_salt", F.explode(F.array(*[F.lit(i) for i in range(salts)])))
+    copies = lookup.withColumn("_salt", F.explode(F.array(*[F.lit(i) for i in range(salts)]))).hint("merge")
     return rows.withColumn("_salt", spread).join(copies, [on, "_salt"], how).drop("_salt")
 
 

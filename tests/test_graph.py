@@ -7,6 +7,7 @@ from helpers import write_table
 from quarry.operators import graph as g
 from quarry.operators import spectral
 from quarry.plans import graphs
+from quarry.runtime import cut, join_unique
 
 
 def _edges(spark, pairs):
@@ -107,6 +108,14 @@ def test_fiedler_vector_of_a_coarsened_graph(spark, monkeypatch, normalised):
     assert np.linalg.norm(laplacian @ vector - value * vector) < 1e-6 and abs(vector @ scale) < 1e-8
 
 
+def test_salted_lookups_are_never_broadcast(spark, capsys):
+    rows, lookup = cut(spark.range(20).withColumnRenamed("id", "k")), cut(spark.range(10).selectExpr("id AS k", "id * 2 AS v"))
+    joined = join_unique(rows, lookup, "k")
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(tuple(r) for r in joined.filter("v IS NOT NULL").collect()) == [(k, 2 * k) for k in range(10)]
+
+
 def test_finished_hits_run_stays_finished(spark, tmp_path):
     edges = _edges(spark, [(1, 2), (1, 3), (2, 3), (3, 1)])
     rounds = [g.hits(edges, 200, str(tmp_path / "run"), tolerance=1e-3)[1] for _ in range(3)]
