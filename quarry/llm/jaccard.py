@@ -70,6 +70,29 @@ def close_enough(apart: np.ndarray, both: np.ndarray, percent: int) -> np.ndarra
     return apart <= both - 2 * -(-percent * both // (100 + percent))
 
 
+def shared_lists(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``entries`` of tokens that several documents hold, with their documents' size, need and sketch.
+
+    A token's list is dealt into ``parts``; ``own`` is the document's part.  Tokens with several parts are
+    at most one per ``LIST_ROWS`` entries, so they are broadcast; the others have short lists.
+    """
+    counts = cut(entries.groupBy("token").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+                 .select("token", F.ceil(F.col("rows") / LIST_ROWS).cast("int").alias("parts")))
+    known = entries.join(F.broadcast(counts.filter("parts > 1")), "token", "left")
+    short = known.filter("parts IS NULL").drop("parts").join(counts.filter("parts = 1").hint("merge"), "token")
+    found = known.filter("parts IS NOT NULL").unionByName(short).join(nodes.hint("merge"), "node")
+    lists = cut(found.withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
+    release(counts)
+    return lists
+
+
+def open_lists(placed: DataFrame) -> DataFrame:
+    """Those of the lists in ``placed`` that hold documents of different components."""
+    tokens = (placed.groupBy("token", "parts").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
+              .filter("_a <> _b").select("token", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("own")))
+    return placed.join(tokens.hint("merge"), ["token", "own"], "left_semi")
+
+
 def add_prefixes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """One row per document: its set's size, digest, sketch and prefix, rarest shingles first."""
     total, counts = document_frequency(docs, lambda text: (shingles(text, shingle_words) % BUCKETS).astype(np.int64), BUCKETS)
@@ -139,8 +162,6 @@ def candidates(lists: DataFrame, percent: int, neighbours: int | None = None) ->
     With ``neighbours``, each document meets only the next few of each list, so some pairs are missed
     and what the others share isn't fully counted; all pairs met are returned.
     """
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    lists = lists.withColumn("own", own)
     if neighbours:
         lists = lists.withColumns({"part": F.col("own"), "other": F.col("own")})
     else:
@@ -220,19 +241,15 @@ def group_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     owners = cut(prefixes.filter("size > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("owner")))
     nodes = cut(prefixes.join(owners.select("node"), "node", "left_semi").select("node", "size", "need", "indexed", "sketch", "prefix"))
     entries = nodes.select("node", F.posexplode("prefix").alias("place", "token"), (F.col("place") < F.col("indexed")).alias("indexed"))
-    shared = (entries.groupBy("token").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
-              .select("token", F.ceil(F.col("rows") / LIST_ROWS).cast("int").alias("parts")))
-    lists = cut(join_unique(entries.select("node", "token", "indexed"), cut(shared), "token", "inner")
-                .join(nodes.select("node", "size", "need", "sketch"), "node"))
+    lists = shared_lists(entries.select("node", "token", "indexed"), nodes.select("node", "size", "need", "sketch"))
 
     closest = Window.partitionBy("src").orderBy("apart", "dst")
     near = cut(candidates(lists.withColumn("component", F.col("node")), percent, NEIGHBOURS)
                .withColumn("_rank", F.row_number().over(closest)).filter(F.col("_rank") <= CLOSEST))
     links = similar(docs, prefixes, near, shingle_words, percent)
     groups = components(owners, links)
-    placed = join_unique(lists, groups, "node")
-    open_lists = placed.groupBy("token").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).filter("_a <> _b")
-    rest = cut(candidates(join_unique(placed, cut(open_lists.select("token")), "token", "inner"), percent))
+    rest = cut(candidates(open_lists(lists.join(groups.hint("merge"), "node")), percent))
+    release(nodes, lists, near)
     if not rest.isEmpty():
         groups = components(owners, links.unionByName(similar(docs, prefixes, rest, shingle_words, percent)))
 
