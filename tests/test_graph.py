@@ -108,6 +108,17 @@ def test_fiedler_vector_of_a_coarsened_graph(spark, monkeypatch, normalised):
     assert np.linalg.norm(laplacian @ vector - value * vector) < 1e-6 and abs(vector @ scale) < 1e-8
 
 
+def test_people_of_a_cell_share_a_part(spark, monkeypatch):
+    # Twenty cells of ten people each, and one that is larger than a part.
+    monkeypatch.setattr(spectral, "PART_NODES", 40)
+    people = spark.range(400).selectExpr("id AS node", "2L AS degree", "0 AS `group`", "least(id div 10, 20) AS cell")
+    nodes, ties = spectral.deal(people, _edges(spark, [(k, k + 1) for k in range(399)]))
+    placed = [(r.node, r.part) for r in nodes.collect()]
+    parts = {c: {p for n, p in placed if min(n // 10, 20) == c} for c in range(21)}
+    assert all(len(parts[c]) == 1 for c in range(20)) and len(parts[20]) > 1 and len(set().union(*parts.values())) > 2
+    assert ties.filter("to_part >= 0").count() == 2 * 399
+
+
 def test_salted_lookups_are_never_broadcast(spark, capsys):
     rows, lookup = cut(spark.range(20).withColumnRenamed("id", "k")), cut(spark.range(10).selectExpr("id AS k", "id * 2 AS v"))
     joined = join_unique(rows, lookup, "k")
