@@ -166,3 +166,21 @@ def test_normalised_fiedler_vector(spark, tables_dir):
     vector = np.array([x[k + 1][0] for k in range(12)])
     assert abs(np.linalg.eigvalsh(laplacian)[1] - x[1][1]) < 1e-9 and abs(vector @ size) < 1e-8
     assert np.linalg.norm(laplacian @ vector - x[1][1] * vector) <= 1e-8 and vector[0] > 0
+
+
+def test_fiedler_vector_of_many_weakly_tied_groups_needs_few_rounds(spark, monkeypatch):
+    # Thirty dense groups in a chain, with a few ties further along it.
+    monkeypatch.setattr(spectral, "PART_NODES", 40)
+    monkeypatch.setattr(spectral, "CELL_NODES", 10)
+    monkeypatch.setattr(spectral, "MOST_ROUNDS", 12)
+    pairs = [(c * 10 + a, c * 10 + b) for c in range(30) for a in range(10) for b in range(a)]
+    pairs += [(c * 10 + 9, c * 10 + 10) for c in range(29)] + [(c * 10 + 4, c * 10 + 35) for c in range(0, 27, 5)]
+    laplacian = np.zeros((300, 300))
+    for a, b in pairs:
+        laplacian[a, b] = laplacian[b, a] = -1
+    laplacian -= np.diag(laplacian.sum(axis=1))
+    edges = _edges(spark, pairs)
+    got = {r.node: (r.value, r.eigenvalue) for r in g.fiedler_vector(g.all_nodes(edges), edges).collect()}
+    vector, value = np.array([got[n][0] for n in range(300)]), got[0][1]
+    assert abs(np.linalg.eigvalsh(laplacian)[1] - value) < 1e-9
+    assert np.linalg.norm(laplacian @ vector - value * vector) < 1e-6
