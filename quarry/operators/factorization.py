@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.runtime import maybe_broadcast
+from quarry.runtime import BROADCAST_LIMIT_BYTES, join_kept, maybe_broadcast
 
 FEATURE_BYTES = 8
 
@@ -111,16 +111,22 @@ def rmse(predicted: DataFrame) -> tuple[int, float | None]:
 
 def half_step(cells: DataFrame, fixed: DataFrame, solve_for: str, n_fixed: int, rank: int,
               solve: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
-              start: DataFrame | None = None) -> DataFrame:
+              start: DataFrame | None = None, parts: int | None = None) -> DataFrame:
     """New factors for every id on one side, given the other side's: id, features, squares and cells.
 
     One pass over the cells sums ``y y^T``, ``r y`` and ``r^2`` per id, where ``y`` is the
     fixed side's factor.  ``solve`` turns a batch of these matrices and vectors, and the
     ids' factors in ``start``, into new factors; without ``start`` they are zeros.  The
     sums also give the squared errors over an id's ``cells``, as ``squares``.
+
+    If ``cells`` are kept by user in ``parts`` tasks, neither they nor the users' sums are
+    shuffled, only the users' factors.
     """
     other = "item_id" if solve_for == "user_id" else "user_id"
-    joined = _attach(cells, fixed, other, "y", n_fixed, rank)
+    if parts and other == "user_id" and n_fixed * (rank * FEATURE_BYTES + 16) > BROADCAST_LIMIT_BYTES:
+        joined = join_kept(cells, fixed.select(F.col("id").alias(other), F.col("features").alias("y")), other, parts)
+    else:
+        joined = _attach(cells, fixed, other, "y", n_fixed, rank)
     y = F.col("y")
     upper = [(a, b) for a in range(rank) for b in range(a, rank)]
     sums = [F.sum(y[a] * y[b]).alias(f"g{a}_{b}") for a, b in upper]
@@ -128,7 +134,8 @@ def half_step(cells: DataFrame, fixed: DataFrame, solve_for: str, n_fixed: int,
     sums += [F.sum(F.col("rating") * F.col("rating")).alias("rr"), F.count(F.lit(1)).alias("cells")]
     normal = joined.groupBy(F.col(solve_for).alias("id")).agg(*sums)
     if start is not None:
-        normal = normal.join(start.select("id", F.col("features").alias("start")), "id")
+        start = start.select("id", F.col("features").alias("start"))
+        normal = join_kept(normal, start, "id", parts) if parts and solve_for == "user_id" else normal.join(start, "id")
 
     def solve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -152,17 +159,17 @@ def half_step_rmse(factors: DataFrame) -> float | None:
 
 
 def als_half_step(cells: DataFrame, fixed: DataFrame, solve_for: str, n_fixed: int, reg: float,
-                  rank: int) -> DataFrame:
+                  rank: int, parts: int | None = None) -> DataFrame:
     """Regularised least squares for every id on one side given the other side:
     ``(sum y y^T + reg * n_fixed * I) x = sum r y`` over the id's cells, where
     ``n_fixed`` is the number of ids on the fixed side."""
     ridge = reg * n_fixed * np.eye(rank)
     return half_step(cells, fixed, solve_for, n_fixed, rank,
-                     lambda gram, target, _: np.linalg.solve(gram + ridge, target[:, :, None])[:, :, 0])
+                     lambda gram, target, _: np.linalg.solve(gram + ridge, target[:, :, None])[:, :, 0], parts=parts)
 
 
 def uv_half_step(cells: DataFrame, mine: DataFrame, fixed: DataFrame, solve_for: str, n_fixed: int, rank: int,
-                 coords: range, zero: float = 0.0) -> DataFrame:
+                 coords: range, zero: float = 0.0, parts: int | None = None) -> DataFrame:
     """Best value of each of ``coords`` in turn for every id on one side, all else fixed.
 
     Coordinate ``s`` becomes ``sum w_s e / sum w_s^2``, where ``w`` is the other side's
@@ -178,4 +185,4 @@ def uv_half_step(cells: DataFrame, mine: DataFrame, fixed: DataFrame, solve_for:
             x[:, s] = np.where(size > zero, rest / np.where(size > zero, size, 1.0), 1.0)
         return x
 
-    return half_step(cells, fixed, solve_for, n_fixed, rank, update, mine)
+    return half_step(cells, fixed, solve_for, n_fixed, rank, update, mine, parts)

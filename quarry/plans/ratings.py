@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import utc_day
 from quarry.operators import factorization as fz
-from quarry.runtime import claim_run, cut, finished_rounds, new_run_dir, read_stored, save
+from quarry.runtime import claim_run, cut, finished_rounds, keep_by, new_run_dir, read_stored, save, task_count
 from quarry.sources import sinks
 from quarry.sources.days import changed_days, record_days, rows_of
 from quarry.sources.tables import read_table
@@ -79,11 +79,11 @@ def _history(spark: SparkSession, run_dir: str, upto: int) -> DataFrame:
 
 
 def _iterate(cells: DataFrame, run_dir: str, rank: int, iterations: int, settings: tuple, start: Callable[[], tuple],
-             step: Callable[[DataFrame, DataFrame, str, int], DataFrame]) -> Fit:
+             step: Callable[[DataFrame, int, DataFrame, DataFrame, str, int], DataFrame]) -> Fit:
     """Solve users, then items, ``iterations`` times; each reads the cells twice.
 
     ``start`` gives the first user and item factors; ``step`` solves one side, given
-    its factors so far, the other side's, its id column and the other side's size.
+    the cells, kept by user, and the number of tasks that keep them, its factors so far, the other side's, its id column and the other side's size.
     Every finished iteration is written with its training RMSE.
     """
     spark = cells.sparkSession
@@ -94,11 +94,14 @@ def _iterate(cells: DataFrame, run_dir: str, rank: int, iterations: int, setting
         users, items = (spark.read.parquet(f"{run_dir}/iter={done}/{side}") for side in ("users", "items"))
     else:
         users, items = start()
+    parts = task_count(cells)
+    kept = keep_by(cells, "user_id", parts)
     for it in range(done + 1, iterations + 1):
-        users = save(step(users, items, "user_id", n_items), f"{run_dir}/iter={it}/users")
-        items = save(step(items, users, "item_id", n_users), f"{run_dir}/iter={it}/items")
+        users = save(step(kept, parts, users, items, "user_id", n_items), f"{run_dir}/iter={it}/users")
+        items = save(step(kept, parts, items, users, "item_id", n_users), f"{run_dir}/iter={it}/items")
         spark.createDataFrame([(it, fz.half_step_rmse(items))], "iteration int, rmse double").write.mode("overwrite") \
             .parquet(f"{run_dir}/iter={it}/rmse")
+    kept.unpersist()
     return Fit(users.select("id", "features"), items.select("id", "features"), _history(spark, run_dir, iterations),
                cells, n_users, n_items, rank)
 
@@ -107,7 +110,7 @@ def als_fit(cells: DataFrame, run_dir: str, rank: int = ALS_RANK, iterations: in
             reg: float = ALS_REG) -> Fit:
     """ALS from deterministic item factors, with the penalty scaled by the size of the fixed side."""
     return _iterate(cells, run_dir, rank, iterations, ("als", rank, reg), lambda: (None, fz.initial_item_factors(cells, rank)),
-                    lambda _, fixed, key, n_fixed: fz.als_half_step(cells, fixed, key, n_fixed, reg, rank))
+                    lambda kept, parts, _, fixed, key, n_fixed: fz.als_half_step(kept, fixed, key, n_fixed, reg, rank, parts))
 
 
 def uv_fit(cells: DataFrame, run_dir: str, rank: int = UV_RANK, iterations: int = UV_ITERATIONS,
@@ -120,7 +123,7 @@ def uv_fit(cells: DataFrame, run_dir: str, rank: int = UV_RANK, iterations: int
     coords = range(rank - 1 if freeze_last else rank)
     return _iterate(cells, run_dir, rank, iterations, ("uv", rank, freeze_last, zero),
                     lambda: (_ones(cells, "user_id", rank), _ones(cells, "item_id", rank)),
-                    lambda mine, fixed, key, n_fixed: fz.uv_half_step(cells, mine, fixed, key, n_fixed, rank, coords, zero))
+                    lambda kept, parts, mine, fixed, key, n_fixed: fz.uv_half_step(kept, mine, fixed, key, n_fixed, rank, coords, zero, parts))
 
 
 def _write_fit(fit: Fit, out: str) -> None:

@@ -81,6 +81,31 @@ def release(*tables: DataFrame) -> None:
             hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def keep_by(rows: DataFrame, key: str, parts: int) -> DataFrame:
+    """Keep ``rows`` on the executors, dealt by ``key`` over ``parts`` tasks and sorted by it.
+
+    A loop that joins the same rows every round then shuffles only what ``join_kept`` joins
+    to them.  The caller ends with ``unpersist``.
+    """
+    kept = rows.repartition(parts, key).sortWithinPartitions(key).persist()
+    # Plans made before the rows are stored don't know yet how they are dealt, and would shuffle them.
+    kept.count()
+    return kept
+
+
+def join_kept(kept: DataFrame, lookup: DataFrame, key: str, parts: int) -> DataFrame:
+    """Join rows from ``keep_by`` to ``lookup``, which alone is shuffled."""
+    return kept.join(lookup.repartition(parts, key).hint("merge"), key)
+
+
+def task_count(rows: DataFrame, each: int = 4_000_000) -> int:
+    """Tasks for ``keep_by``: one per core, or more if each would get over ``each`` rows.
+
+    Few tasks are best for sums by another column, since every task sends a sum for each of its values.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // each + 1)
+
+
 def join_unique(rows: DataFrame, lookup: DataFrame, on: str, how: str = "left", salts: int = 8) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one row per ``on``, without a hot task.
 

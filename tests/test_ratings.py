@@ -1,9 +1,10 @@
 import numpy as np
 
-from helpers import write_table
+from helpers import plan_text, write_table
 
 from quarry.operators import factorization as fz
 from quarry.plans import ratings
+from quarry.runtime import cut, keep_by
 
 MATRIX = [[5, 2, 4, 4, 3], [3, 1, 2, 4, 1], [2, None, 3, 1, 4], [2, 5, 4, 3, 5], [4, 4, 5, 4, None]]
 
@@ -88,3 +89,26 @@ def test_models_are_compared_on_held_out_cells(spark, tables_dir):
     assert row.test_cells == len(test) - 1 and len(got) == 2
     assert np.isclose(row.test_rmse, error([rows[k] for k in test]))
     assert np.isclose(row.train_rmse, error([r for k, r in enumerate(rows) if k not in test]))
+
+
+def test_kept_cells_and_users_sums_are_not_shuffled(spark):
+    cells = keep_by(_cells(spark), "user_id", 3)
+    items = cut(fz.initial_item_factors(_cells(spark), 2))
+    users = fz.als_half_step(cells, items, "user_id", 5, 0.01, 2, 3)
+    assert "ENSURE_REQUIREMENTS" not in plan_text(users)
+    plain = fz.als_half_step(_cells(spark), items, "user_id", 5, 0.01, 2)
+    got, want = ({r.id: np.round(r.features, 9).tolist() for r in side.collect()} for side in (users, plain))
+    assert got == want and len(got) == 5
+    cells.unpersist()
+
+
+def test_items_are_solved_alike_from_shuffled_user_factors(spark, monkeypatch):
+    cells = keep_by(_cells(spark), "user_id", 3)
+    users = cut(fz.als_half_step(cells, fz.initial_item_factors(_cells(spark), 2), "user_id", 5, 0.01, 2, 3))
+    small = fz.als_half_step(cells, users, "item_id", 5, 0.01, 2, 3).collect()
+    monkeypatch.setattr(fz, "BROADCAST_LIMIT_BYTES", 0)
+    large = fz.als_half_step(cells, users, "item_id", 5, 0.01, 2, 3)
+    assert "hashpartitioning(user_id" not in "".join(x for x in plan_text(large).splitlines() if "ENSURE_REQUIREMENTS" in x)
+    assert {r.id: np.round(r.features, 9).tolist() for r in large.collect()} == \
+        {r.id: np.round(r.features, 9).tolist() for r in small}
+    cells.unpersist()
