@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.spectral import fiedler
-from quarry.runtime import claim_run, cut, finished_rounds, join_unique, release, save
+from quarry.runtime import claim_run, cut, finished_rounds, join_kept, join_unique, keep_by, release, save, task_count
 
 # ------------------------------------------------------------------ links
 
@@ -56,11 +56,14 @@ def degree_profile(edges: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ HITS
 
-def _propagate(edges: DataFrame, scores: DataFrame, forward: bool) -> DataFrame:
-    """Send each node's whole score along its edges and sum per receiving node."""
+def _propagate(edges: DataFrame, scores: DataFrame, forward: bool, parts: int) -> DataFrame:
+    """Send each node's whole score along its edges and sum per receiving node.
+
+    ``edges`` are kept by the sending end in ``parts`` tasks, so only scores and sums are shuffled.
+    """
     send, recv = ("src", "dst") if forward else ("dst", "src")
     return (
-        edges.join(scores.withColumnRenamed("node", send), send)
+        join_kept(edges, scores.select(F.col("node").alias(send), "score"), send, parts)
         .groupBy(F.col(recv).alias("node"))
         .agg(F.sum("score").alias("score"))
     )
@@ -98,29 +101,36 @@ def hits(edges: DataFrame, rounds: int, run_dir: str, tolerance: float | None =
     # Whether the last finished round had already settled is stored with it.
     moved = spark.read.schema("round int, moved double").parquet(f"{run_dir}/round={r}/done").first()["moved"] if start else None
     converged = tolerance is not None and moved is not None and moved <= tolerance
+    parts = task_count(edges)
+    by_src, by_dst = keep_by(edges, "src", parts), keep_by(edges, "dst", parts)
     while r < rounds and not converged:
         r += 1
-        new_auth = save(max_normalise(_propagate(edges, hub, forward=True)),
+        compare = tolerance is not None and auth is not None
+        new_auth = save(_beside(max_normalise(_propagate(by_src, hub, True, parts)), auth if compare else None),
                         f"{run_dir}/round={r}/authority")
-        new_hub = save(max_normalise(_propagate(edges, new_auth, forward=False)),
+        new_hub = save(_beside(max_normalise(_propagate(by_dst, new_auth, False, parts)), hub if compare else None),
                        f"{run_dir}/round={r}/hub")
-        moved = _max_change(auth, new_auth, hub, new_hub) if tolerance is not None and auth is not None else None
+        moved = max(_max_change(new_auth), _max_change(new_hub)) if compare else None
         converged = moved is not None and moved <= tolerance
         spark.createDataFrame([(r, moved)], "round int, moved double").write.mode("overwrite").parquet(f"{run_dir}/round={r}/done")
         auth, hub = new_auth, new_hub
+    by_src.unpersist()
+    by_dst.unpersist()
+    auth, hub = auth.select("node", "score"), hub.select("node", "score")
     scores = auth.withColumn("role", F.lit("authority")).unionByName(hub.withColumn("role", F.lit("hub")))
     return scores.select("node", "role", "score"), r
 
 
-def _max_change(a0: DataFrame, a1: DataFrame, h0: DataFrame, h1: DataFrame) -> float:
-    def tagged(df, role, tag):
-        return df.select("node", F.lit(role).alias("role"), F.col("score").alias(tag))
+def _beside(scores: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Scores with those of the round before, if given; every round scores the same nodes."""
+    if before is None:
+        return scores
+    return scores.join(before.select("node", F.col("score").alias("before")).hint("merge"), "node", "left")
+
 
-    old = tagged(a0, "a", "s0").unionByName(tagged(h0, "h", "s0"))
-    new = tagged(a1, "a", "s1").unionByName(tagged(h1, "h", "s1"))
-    both = old.join(new, ["node", "role"], "full_outer")
-    change = F.abs(F.coalesce("s1", F.lit(0.0)) - F.coalesce("s0", F.lit(0.0)))
-    return float(both.agg(F.max(change)).first()[0] or 0.0)
+def _max_change(scores: DataFrame) -> float:
+    change = F.abs(F.col("score") - F.coalesce("before", F.lit(0.0)))
+    return float(scores.agg(F.max(change)).first()[0] or 0.0)
 
 
 def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -152,13 +162,16 @@ def pagerank(edges: DataFrame, rounds: int, run_dir: str, damping: float = 0.85)
     start = finished_rounds(spark, run_dir, "round", "scores", rounds)
     scores = (spark.read.parquet(f"{run_dir}/round={start}/scores") if start
               else nodes.withColumn("score", F.lit(1.0) / F.lit(total)))
+    parts = task_count(edges)
+    by_src = keep_by(edges, "src", parts)
     for r in range(start + 1, rounds + 1):
         sent = scores.filter("out_degree > 0").select("node", (F.col("score") / F.col("out_degree")).alias("score"))
         idle = F.broadcast(scores.agg(F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("score"))), F.lit(0.0)).alias("_idle")))
-        received = _propagate(edges, sent, forward=True)
+        received = _propagate(by_src, sent, True, parts)
         score = F.lit((1 - damping) / total) + damping * (F.coalesce("score", F.lit(0.0)) + F.col("_idle") / F.lit(total))
         scores = save(nodes.join(received, "node", "left").crossJoin(idle).select("node", "out_degree", score.alias("score")),
                       f"{run_dir}/round={r}/scores")
+    by_src.unpersist()
     return scores.select("node", "score")
 
 

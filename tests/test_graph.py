@@ -2,12 +2,12 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from helpers import write_table
+from helpers import plan_text, write_table
 
 from quarry.operators import graph as g
 from quarry.operators import spectral
 from quarry.plans import graphs
-from quarry.runtime import cut, join_unique
+from quarry.runtime import cut, join_unique, keep_by
 
 
 def _edges(spark, pairs):
@@ -27,6 +27,16 @@ def test_hits_fixture(spark, tmp_path):
     assert got[(5, "authority")] == 0.1 and got[(2, "hub")] == 0.41379 and got[(3, "hub")] == 0.03448
 
 
+def test_kept_edges_are_not_shuffled_again(spark):
+    edges = keep_by(_edges(spark, [(1, 2), (1, 3), (2, 3), (3, 1)]), "src", 3)
+    scores = cut(spark.createDataFrame([(1, 1.0), (2, 0.5), (3, 0.25)], "node long, score double"))
+    sums = g._propagate(edges, scores, True, 3)
+    added = [line for line in plan_text(sums).splitlines() if "ENSURE_REQUIREMENTS" in line]
+    assert len(added) == 1 and "hashpartitioning(dst" in added[0]
+    assert {r.node: r.score for r in sums.collect()} == {1: 0.25, 2: 1.0, 3: 1.5}
+    edges.unpersist()
+
+
 def test_hits_resumes(spark, tmp_path):
     edges = _edges(spark, [(1, 2), (2, 3), (3, 1), (1, 3)])
     run = str(tmp_path / "run")
