@@ -70,7 +70,10 @@ def _propagate(edges: DataFrame, scores: DataFrame, forward: bool, parts: int) -
 
 
 def max_normalise(scores: DataFrame) -> DataFrame:
-    """Divide every score by the largest (a one-row broadcast)."""
+    """Divide every score by the largest (a one-row broadcast).
+
+    ``scores`` are read twice, so sums should be persisted first.
+    """
     top = F.broadcast(scores.agg(F.max("score").alias("_top")))
     return scores.crossJoin(top).select("node", (F.col("score") / F.col("_top")).alias("score"))
 
@@ -106,10 +109,8 @@ def hits(edges: DataFrame, rounds: int, run_dir: str, tolerance: float | None =
     while r < rounds and not converged:
         r += 1
         compare = tolerance is not None and auth is not None
-        new_auth = save(_beside(max_normalise(_propagate(by_src, hub, True, parts)), auth if compare else None),
-                        f"{run_dir}/round={r}/authority")
-        new_hub = save(_beside(max_normalise(_propagate(by_dst, new_auth, False, parts)), hub if compare else None),
-                       f"{run_dir}/round={r}/hub")
+        new_auth = _score(by_src, hub, True, parts, auth if compare else None, f"{run_dir}/round={r}/authority")
+        new_hub = _score(by_dst, new_auth, False, parts, hub if compare else None, f"{run_dir}/round={r}/hub")
         moved = max(_max_change(new_auth), _max_change(new_hub)) if compare else None
         converged = moved is not None and moved <= tolerance
         spark.createDataFrame([(r, moved)], "round int, moved double").write.mode("overwrite").parquet(f"{run_dir}/round={r}/done")
@@ -121,6 +122,14 @@ def hits(edges: DataFrame, rounds: int, run_dir: str, tolerance: float | None =
     return scores.select("node", "role", "score"), r
 
 
+def _score(edges: DataFrame, scores: DataFrame, forward: bool, parts: int, before: DataFrame | None, path: str) -> DataFrame:
+    """Write the normalised scores that ``scores`` give to the other role; their sums are shuffled once."""
+    sums = _propagate(edges, scores, forward, parts).persist()
+    found = save(_beside(max_normalise(sums), before), path)
+    sums.unpersist()
+    return found
+
+
 def _beside(scores: DataFrame, before: DataFrame | None) -> DataFrame:
     """Scores with those of the round before, if given; every round scores the same nodes."""
     if before is None:

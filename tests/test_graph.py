@@ -37,6 +37,13 @@ def test_kept_edges_are_not_shuffled_again(spark):
     edges.unpersist()
 
 
+def test_link_sums_are_shuffled_once(spark, tmp_path, monkeypatch):
+    kept, divide = [], g.max_normalise
+    monkeypatch.setattr(g, "max_normalise", lambda sums: kept.append(sums.is_cached) or divide(sums))
+    g.hits(_edges(spark, [(1, 2), (2, 3), (3, 1), (1, 3)]), 2, str(tmp_path / "run"))
+    assert kept == [True] * 4
+
+
 def test_hits_resumes(spark, tmp_path):
     edges = _edges(spark, [(1, 2), (2, 3), (3, 1), (1, 3)])
     run = str(tmp_path / "run")
