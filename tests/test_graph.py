@@ -125,6 +125,16 @@ def test_fiedler_vector_of_a_coarsened_graph(spark, monkeypatch, normalised):
     assert np.linalg.norm(laplacian @ vector - value * vector) < 1e-6 and abs(vector @ scale) < 1e-8
 
 
+def test_rounds_of_a_fiedler_vector_are_read_in_one_job(spark, monkeypatch):
+    monkeypatch.setattr(spectral, "PART_NODES", 10)
+    monkeypatch.setattr(spectral, "PART_VECTORS", 3)
+    edges = _edges(spark, [(k, k + 1) for k in range(1, 30)])
+    reads = []
+    monkeypatch.setattr(type(edges), "toPandas", lambda self: reads.append(self))
+    found = g.fiedler_vector(g.all_nodes(edges), edges).first()
+    assert not reads and abs(found.eigenvalue - (2 - 2 * np.cos(np.pi / 30))) < 1e-9
+
+
 def test_people_of_a_cell_share_a_part(spark, monkeypatch):
     # Twenty cells of ten people each, and one that is larger than a part.
     monkeypatch.setattr(spectral, "PART_NODES", 40)
